@@ -41,7 +41,7 @@ def encode_envelope(name: str, schema: T.StructType) -> Column:
     NULL columns are kept as JSON null (``ignoreNullFields`` off), so decoding the
     payload gives the row back exactly.
     """
-    payload = F.to_json(F.struct(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
+    payload = F.to_json(F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]),
                         {"ignoreNullFields": "false"})
     return F.concat(F.lit('{"schema":' + envelope_schema_json(name, schema) + ',"payload":'),
                     payload, F.lit("}"))

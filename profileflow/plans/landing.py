@@ -75,7 +75,7 @@ def fetch_retry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
               .otherwise(0)).alias("_failed"))
     return per_req.select(
         "req_id", "attempts", "last_attempt", "final_status",
-        ((F.col("final_status") == 200) & (F.col("_failed") == 1)).alias("recovered"))
+        F.coalesce((F.col("final_status") == 200) & (F.col("_failed") == 1), F.lit(False)).alias("recovered"))
 
 
 def requests_without_response(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,3 +248,90 @@ def ingest_per_minute(responses: DataFrame) -> DataFrame:
     return (judged.where(F.col("reject_reason").isNull())
             .groupBy(utc_minute(F.col("fetched_at")).alias("minute"))
             .agg(F.count(F.lit(1)).alias("accepted")))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests to check the jobs above.
+FETCH_STATUS_BY_HOUR_SQL = """
+SELECT date_trunc('hour', fetched_at) AS hour, status,
+       count(DISTINCT resp_id) AS attempts, count(DISTINCT req_id) AS requests
+FROM api_responses GROUP BY ALL
+"""
+
+FETCH_RETRY_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT resp_id, req_id, attempt, status FROM api_responses)
+SELECT req_id, count(*) AS attempts, max(attempt) AS last_attempt,
+       arg_max_null(status, (attempt, resp_id)) AS final_status,
+       coalesce(arg_max_null(status, (attempt, resp_id)) = 200, false)
+         AND bool_or(coalesce(status <> 200, false)) AS recovered
+FROM r GROUP BY req_id
+"""
+
+REQUESTS_WITHOUT_RESPONSE_SQL = """
+SELECT req_id, url, scheduled_at FROM fetch_requests
+WHERE req_id NOT IN (SELECT req_id FROM api_responses)
+"""
+
+LANDING_DUPLICATES_SQL = """
+SELECT resp_id, count(*) AS copies FROM api_responses GROUP BY resp_id HAVING count(*) >= 2
+"""
+
+DEDUPED_LANDING_SQL = "SELECT DISTINCT * FROM api_responses"
+
+LATE_LANDINGS_SQL = """
+SELECT DISTINCT resp_id, fetched_at, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM api_responses WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000
+"""
+
+FETCH_DELAY_BY_DAY_SQL = """
+WITH ok AS (SELECT req_id, min(fetched_at) AS first_ok FROM api_responses WHERE status = 200 GROUP BY req_id),
+d AS (SELECT CAST(r.scheduled_at AS DATE) AS day,
+             (epoch_us(ok.first_ok) - epoch_us(r.scheduled_at)) / 1000000.0 AS delay
+      FROM fetch_requests r LEFT JOIN ok USING (req_id))
+SELECT day, count(*) AS requests, count(delay) AS answered, avg(delay) AS mean_delay_s,
+       max(delay) AS max_delay_s FROM d GROUP BY day
+"""
+
+SCHEDULE_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT CAST(floor(epoch_us(scheduled_at) / 60000000) AS BIGINT) AS m FROM fetch_requests),
+n AS (SELECT m, lead(m) OVER (ORDER BY m) AS nxt FROM m)
+SELECT make_timestamptz((m + 1) * 60000000) AS gap_start, make_timestamptz((nxt - 1) * 60000000) AS gap_end,
+       nxt - m - 1 AS minutes
+FROM n WHERE nxt > m + 1
+"""
+
+ASSIGN_PROFILE_IDS_SQL = """
+SELECT resp_id, 1000 + row_number() OVER (ORDER BY resp_id) AS id
+FROM (SELECT DISTINCT resp_id FROM api_responses)
+"""
+
+PICK_CONSISTENCY_SQL = """
+WITH ok AS (SELECT DISTINCT resp_id, url, body FROM api_responses WHERE status = 200),
+p AS (SELECT CASE WHEN regexp_matches(url, '[?&]pick=') THEN regexp_extract(url, '[?&]pick=([^&]*)', 1) END AS pick,
+             resp_id, body FROM ok)
+SELECT pick, count(*) AS responses, count(DISTINCT body) AS distinct_bodies,
+       count(*) / (SELECT count(*) FROM ok) AS share
+FROM p WHERE pick IS NOT NULL GROUP BY pick
+"""
+
+# A body is accepted when it is one JSON object whose first result has all fourteen leaves
+# (parents being objects) and a text street name and city.
+VALIDATE_PROFILES_SQL = """
+WITH c AS (SELECT DISTINCT resp_id, body FROM api_responses WHERE status = 200),
+v AS (SELECT resp_id, CASE WHEN coalesce(json_valid(body), false) THEN body END AS body FROM c),
+j AS (SELECT resp_id, body, coalesce(json_type(body) = 'OBJECT', false) AS ok FROM v)
+SELECT resp_id, CASE
+  WHEN NOT ok THEN 'bad_json'
+  WHEN json_type(body, '$.results') IS DISTINCT FROM 'ARRAY' OR json_array_length(body, '$.results') = 0 THEN 'no_result'
+  WHEN json_type(body, '$.results[0].gender') IS NULL OR json_type(body, '$.results[0].name.first') IS NULL
+    OR json_type(body, '$.results[0].name.last') IS NULL OR json_type(body, '$.results[0].location.street.number') IS NULL
+    OR json_type(body, '$.results[0].location.street.name') IS NULL OR json_type(body, '$.results[0].location.city') IS NULL
+    OR json_type(body, '$.results[0].location.state') IS NULL OR json_type(body, '$.results[0].location.country') IS NULL
+    OR json_type(body, '$.results[0].location.timezone.offset') IS NULL OR json_type(body, '$.results[0].email') IS NULL
+    OR json_type(body, '$.results[0].dob.date') IS NULL OR json_type(body, '$.results[0].dob.age') IS NULL
+    OR json_type(body, '$.results[0].phone') IS NULL OR json_type(body, '$.results[0].cell') IS NULL THEN 'missing_field'
+  WHEN json_type(body, '$.results[0].location.street.name') <> 'VARCHAR'
+    OR json_type(body, '$.results[0].location.city') <> 'VARCHAR' THEN 'bad_street'
+  END AS reject_reason
+FROM j
+"""

@@ -231,3 +231,69 @@ def encode_decode_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select(*USER_COLUMNS)
 
 
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests to check the jobs above.
+ALL_USERS_SQL = "SELECT * FROM user_rows"
+
+OVERSIZE_FIELDS_SQL = """
+SELECT id, column_name, chars FROM (
+  SELECT id, 'full_name' AS column_name, length(full_name) AS chars, 255 AS lim FROM user_rows
+  UNION ALL SELECT id, 'gender', length(gender), 50 FROM user_rows
+  UNION ALL SELECT id, 'street', length(street), 255 FROM user_rows
+  UNION ALL SELECT id, 'state', length(state), 255 FROM user_rows
+  UNION ALL SELECT id, 'country', length(country), 255 FROM user_rows
+  UNION ALL SELECT id, 'timezone', length(timezone), 50 FROM user_rows
+  UNION ALL SELECT id, 'email', length(email), 255 FROM user_rows
+  UNION ALL SELECT id, 'dob', length(dob), 50 FROM user_rows
+  UNION ALL SELECT id, 'phone', length(phone), 50 FROM user_rows
+  UNION ALL SELECT id, 'cell', length(cell), 50 FROM user_rows) t
+WHERE chars > lim
+"""
+
+NONE_TEXT_ARTIFACTS_SQL = """
+SELECT id, 'full_name' AS column_name FROM user_rows
+WHERE starts_with(full_name, 'None ') OR ends_with(full_name, ' None')
+UNION ALL
+SELECT id, 'street' FROM user_rows WHERE starts_with(street, 'None ')
+"""
+
+TIMEZONE_OFFSET_MINUTES_SQL = """
+SELECT id, timezone,
+  CASE WHEN regexp_full_match(timezone, '[+-]?[0-9]{1,2}:[0-5][0-9]')
+        AND CAST(regexp_extract(timezone, '([0-9]{1,2}):', 1) AS INT) <= 14
+  THEN CAST((CASE WHEN starts_with(timezone, '-') THEN -1 ELSE 1 END)
+       * (CAST(regexp_extract(timezone, '([0-9]{1,2}):', 1) AS INT) * 60
+          + CAST(regexp_extract(timezone, ':([0-9]{2})', 1) AS INT)) AS INT) END AS offset_minutes
+FROM user_rows
+"""
+
+USERS_BY_COUNTRY_STATE_SQL = """
+SELECT country, state, count(*) AS users FROM user_rows GROUP BY country, state
+"""
+
+AGE_BAND_COUNTS_SQL = """
+SELECT country, CAST(floor(age / 10) * 10 AS INT) AS band, count(*) AS users
+FROM user_rows GROUP BY ALL
+"""
+
+USER_ID_GAPS_SQL = """
+SELECT id + 1 AS gap_start, nxt - 1 AS gap_end, nxt - id - 1 AS missing
+FROM (SELECT id, lead(id) OVER (ORDER BY id) AS nxt FROM (SELECT DISTINCT id FROM user_rows))
+WHERE nxt > id + 1
+"""
+
+REPAIR_SWAPPED_LOCATION_SQL = """
+WITH cut AS (SELECT percentile_disc(0.5) WITHIN GROUP (ORDER BY id) AS c FROM user_rows)
+SELECT id, full_name, gender, street,
+       CASE WHEN id <= c THEN country ELSE state END AS state,
+       CASE WHEN id <= c THEN state ELSE country END AS country,
+       timezone, email, dob, age, phone, cell
+FROM user_rows, cut
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = """
+WITH e AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e FROM user_rows)
+SELECT regexp_extract(e, '@([^@]*)$', 1) AS domain, count(*) AS users, count(DISTINCT e) AS distinct_emails
+FROM e WHERE contains(e, '@') GROUP BY 1
+"""

@@ -7,6 +7,7 @@ Each table is one ``<name>.parquet`` under a base folder. Reads go through
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,3 +94,26 @@ def read_jdbc_after(spark: SparkSession, url: str, table: str, after: int | None
     return scan_after(reader.load(), after, id_col)
 
 
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the rows of the Parquet table at ``path`` with ``df`` in one commit.
+
+    The new rows are written next to the table first; only after that write
+    succeeds is the old folder swapped for the new one by two renames, so
+    readers see either the old or the new table, never a partly written one.
+    The previous rows are kept in a ``<path>.replaced-<id>`` folder.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    staged = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".replacing")
+    retired = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".replaced-" + uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(staged.toString())
+    if fs.exists(target) and not fs.rename(target, retired):
+        raise RuntimeError(f"could not move {path} aside")
+    if not fs.rename(staged, target):
+        fs.rename(retired, target)
+        raise RuntimeError(f"could not publish the new rows of {path}")
+    return spark.read.parquet(path)
