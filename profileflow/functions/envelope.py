@@ -98,7 +98,9 @@ def envelope_reject_reason(value: Column, doc: Column, payload: Column,
 
 
 def _parsed(records: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
-    parsed = records.select(*keep, F.col("value").alias("_value"),
+    from profileflow.functions.profile import spread
+
+    parsed = spread(records).select(*keep, F.col("value").alias("_value"),
                             complete_json_object(value_text(F.col("value"))).alias("_doc"))
     return parsed.select(*keep, "_value", "_doc",
                          payload_members(F.col("_doc"), schema).alias("_payload"))

@@ -38,6 +38,8 @@ def with_bucket(df: DataFrame, key: str, buckets: int | None = None) -> DataFram
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         edges = sorted(set(keyed.approxQuantile("_order_key", probs, 1.0 / (4 * buckets))))
+    if not edges:
+        return keyed.withColumn("_bucket", F.lit(0.0)).drop("_order_key")
     splits = [float("-inf")] + edges + [float("inf")]
     return (Bucketizer(splits=splits, inputCol="_order_key", outputCol="_bucket",
                        handleInvalid="keep").transform(keyed).drop("_order_key"))
