@@ -297,3 +297,45 @@ WITH e AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e FROM
 SELECT regexp_extract(e, '@([^@]*)$', 1) AS domain, count(*) AS users, count(DISTINCT e) AS distinct_emails
 FROM e WHERE contains(e, '@') GROUP BY 1
 """
+
+
+def upsert_latest_profiles(spark: SparkSession, table_path: str, users: DataFrame,
+                           answers: DataFrame) -> DataFrame:
+    """Merge accepted answers into the profile table at ``table_path``, keyed by email_norm.
+
+    Existing keys take the newer version, new keys are inserted, and the table is
+    replaced in one commit. A rerun with the same input writes the same rows.
+    When the table does not exist yet it is built from ``users`` (the stored rows).
+    """
+    if _table_exists(spark, table_path):
+        old = spark.read.parquet(table_path).select(
+            F.col("source_id").alias("id"), *PROFILE_COLUMNS, "source", F.col("_at").alias("fetched_at"))
+    else:
+        old = users.select("id", *PROFILE_COLUMNS, F.lit("table").alias("source"),
+                           F.lit(None).cast("timestamp").alias("fetched_at"))
+    merged = _merge_versions(old, answers)
+    return tables.replace_table(spark, merged.checkpoint(eager=True), table_path)
+
+
+def _merge_versions(stored: DataFrame, answers: DataFrame) -> DataFrame:
+    """Newest per email_norm between stored versions (with their source) and new answers."""
+    body = F.struct("source", "source_id", *PROFILE_COLUMNS, "_at")
+    old_v = _with_email_norm(stored).select(
+        "email_norm", "source", F.col("id").alias("source_id"), *PROFILE_COLUMNS,
+        F.col("fetched_at").alias("_at"),
+        F.struct(F.when(F.col("source") == "answer", 1).otherwise(0).alias("tier"),
+                 F.col("fetched_at").alias("at"), F.col("id").alias("n")).alias("_version"))
+    new_v = _with_email_norm(answers).select(
+        "email_norm", F.lit("answer").alias("source"), F.col("resp_id").alias("source_id"),
+        *PROFILE_COLUMNS, F.col("fetched_at").alias("_at"),
+        F.struct(F.lit(1).alias("tier"), F.col("fetched_at").alias("at"),
+                 F.col("resp_id").alias("n")).alias("_version"))
+    versions = old_v.unionByName(new_v).where(F.col("email_norm").isNotNull())
+    newest = versions.groupBy("email_norm").agg(F.max_by(body, "_version").alias("v"))
+    return newest.select("email_norm", "v.*")
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -152,3 +152,14 @@ def test_restore_gender_and_latest_state(spark, tiny):
                 newest[r.id] = ((r.partition, r.offset), tuple(r[c] for c in USER_COLUMNS))
     got = canon(spark_rows(topic.topic_latest_state(spark, tiny)))
     assert got == canon(v for _, v in newest.values())
+
+
+def test_upsert_latest_profiles_is_idempotent(spark, tiny):
+    answers = landing.accepted_profiles(landing.tables.api_responses(spark, tiny), ["resp_id", "fetched_at"])
+    table = os.path.join(tempfile.mkdtemp(prefix="profiles-"), "profiles")
+    first = users.upsert_latest_profiles(spark, table, _users(spark, tiny), answers)
+    expected = users.latest_profile_per_email(spark, tiny)
+    cols = expected.columns
+    assert canon(spark_rows(first.select(*cols))) == canon(spark_rows(expected))
+    again = users.upsert_latest_profiles(spark, table, _users(spark, tiny), answers)
+    assert canon(spark_rows(again.select(*cols))) == canon(spark_rows(expected))
