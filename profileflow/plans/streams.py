@@ -94,10 +94,20 @@ def dedupe_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | None
 
 
 def unanswered_requests_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Requests without a good answer within ten minutes, as far as the watermark has passed."""
+    """Requests without a good answer within ten minutes of their tick.
+
+    The streaming join emits alerts as the watermark passes; since the landed
+    tables are a bounded input, the requests still held back at its end are
+    drained once afterwards.
+    """
     work_dir = work_dir or scratch_dir(spark, "unanswered")
     out = os.path.join(work_dir, "alerts")
     jobs.unanswered_requests_stream(_landed(spark, base_dir, "fetch_requests", FETCH_REQUEST_SCHEMA),
                                     _landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA),
                                     out, os.path.join(work_dir, "checkpoint"))
-    return spark.read.schema(FETCH_REQUEST_SCHEMA).parquet(out).select("req_id", "url", "scheduled_at")
+    jobs.drain_unanswered(spark.read.parquet(os.path.join(base_dir, "fetch_requests.parquet")),
+                          spark.read.parquet(os.path.join(base_dir, "api_responses.parquet")), out)
+    cols = ["req_id", "url", "scheduled_at"]
+    streamed = spark.read.schema(FETCH_REQUEST_SCHEMA).parquet(out).select(*cols)
+    drained = spark.read.schema(FETCH_REQUEST_SCHEMA).parquet(out + "-drained").select(*cols)
+    return streamed.unionByName(drained)

@@ -247,6 +247,32 @@ def accepted_answers_stream(responses: DataFrame, lateness: str = "49 hours") ->
     return judged.where(F.col("reject_reason").isNull())
 
 
+def unanswered_requests(requests: DataFrame, responses: DataFrame, window_s: int = 600) -> DataFrame:
+    """Requests with no status-200 answer fetched within ``window_s`` seconds of their tick."""
+    ok = responses.where(F.col("status") == 200).select("req_id", "fetched_at")
+    r, a = requests.alias("r"), ok.alias("a")
+    cond = ((F.col("r.req_id") == F.col("a.req_id"))
+            & (F.col("a.fetched_at") >= F.col("r.scheduled_at"))
+            & (F.col("a.fetched_at") <= F.col("r.scheduled_at") + F.expr(f"INTERVAL {window_s} SECONDS")))
+    return r.join(a, cond, "left_anti").select("req_id", "url", "scheduled_at")
+
+
+def drain_unanswered(requests: DataFrame, responses: DataFrame, output: str, window_s: int = 600) -> None:
+    """At the end of a bounded input, emit the unanswered requests the watermark still holds.
+
+    The streaming join only emits a request once the watermark has passed its
+    window plus the allowed lateness; when the input is known to be complete,
+    the remaining ones are found in one batch pass and written to
+    ``<output>-drained``, each once.
+    """
+    spark = requests.sparkSession
+    missing = unanswered_requests(requests, responses, window_s)
+    if _folder_has_files(spark, output):
+        emitted = spark.read.parquet(output).select("req_id")
+        missing = missing.join(emitted, "req_id", "left_anti")
+    missing.write.mode("append").parquet(output.rstrip("/") + "-drained")
+
+
 def unanswered_requests_stream(requests: DataFrame, responses: DataFrame, output: str, checkpoint: str,
                                window_s: int = 600, lateness: str = "49 hours",
                                available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:

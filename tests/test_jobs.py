@@ -163,3 +163,14 @@ def test_upsert_latest_profiles_is_idempotent(spark, tiny):
     assert canon(spark_rows(first.select(*cols))) == canon(spark_rows(expected))
     again = users.upsert_latest_profiles(spark, table, _users(spark, tiny), answers)
     assert canon(spark_rows(again.select(*cols))) == canon(spark_rows(expected))
+
+
+def test_unanswered_requests_stream_equals_batch(spark, sf001):
+    from profileflow.streaming.jobs import unanswered_requests
+
+    requests = spark.read.parquet(os.path.join(sf001, "fetch_requests.parquet"))
+    answers = spark.read.parquet(os.path.join(sf001, "api_responses.parquet"))
+    exact = canon(spark_rows(unanswered_requests(requests.select("req_id", "url", "scheduled_at"), answers)))
+    streamed = spark_rows(streams.unanswered_requests_stream(spark, sf001))
+    assert len({r[0] for r in streamed}) == len(streamed)
+    assert canon(streamed) == exact
