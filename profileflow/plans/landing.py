@@ -90,9 +90,8 @@ def schedule_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     minutes = tables.fetch_requests(spark, base_dir).select(
         F.floor(F.unix_micros("scheduled_at") / F.lit(60_000_000)).alias("m"))
     runs = missing_runs(minutes, "m")
-    to_ts = lambda c: F.timestamp_micros(c * F.lit(60_000_000))
-    return runs.select(to_ts(F.col("gap_start")).alias("gap_start"),
-                       to_ts(F.col("gap_end")).alias("gap_end"),
+    return runs.select(F.timestamp_micros(F.col("gap_start") * F.lit(60_000_000)).alias("gap_start"),
+                       F.timestamp_micros(F.col("gap_end") * F.lit(60_000_000)).alias("gap_end"),
                        F.col("missing").alias("minutes"))
 
 
