@@ -313,24 +313,103 @@ SELECT pick, count(*) AS responses, count(DISTINCT body) AS distinct_bodies,
 FROM p WHERE pick IS NOT NULL GROUP BY pick
 """
 
-# A body is accepted when it is one JSON object whose first result has all fourteen leaves
-# (parents being objects) and a text street name and city.
-VALIDATE_PROFILES_SQL = """
-WITH c AS (SELECT DISTINCT resp_id, body FROM api_responses WHERE status = 200),
-v AS (SELECT resp_id, CASE WHEN coalesce(json_valid(body), false) THEN body END AS body FROM c),
-j AS (SELECT resp_id, body, coalesce(json_type(body) = 'OBJECT', false) AS ok FROM v)
-SELECT resp_id, CASE
-  WHEN NOT ok THEN 'bad_json'
-  WHEN json_type(body, '$.results') IS DISTINCT FROM 'ARRAY' OR json_array_length(body, '$.results') = 0 THEN 'no_result'
-  WHEN json_type(body, '$.results[0].gender') IS NULL OR json_type(body, '$.results[0].name.first') IS NULL
-    OR json_type(body, '$.results[0].name.last') IS NULL OR json_type(body, '$.results[0].location.street.number') IS NULL
-    OR json_type(body, '$.results[0].location.street.name') IS NULL OR json_type(body, '$.results[0].location.city') IS NULL
-    OR json_type(body, '$.results[0].location.state') IS NULL OR json_type(body, '$.results[0].location.country') IS NULL
-    OR json_type(body, '$.results[0].location.timezone.offset') IS NULL OR json_type(body, '$.results[0].email') IS NULL
-    OR json_type(body, '$.results[0].dob.date') IS NULL OR json_type(body, '$.results[0].dob.age') IS NULL
-    OR json_type(body, '$.results[0].phone') IS NULL OR json_type(body, '$.results[0].cell') IS NULL THEN 'missing_field'
+# Leaves of the first profile whose absence rejects an answer, as DuckDB JSON paths.
+_LEAF_PATHS = ["gender", "name.first", "name.last", "location.street.number", "location.street.name",
+               "location.city", "location.state", "location.country", "location.timezone.offset",
+               "email", "dob.date", "dob.age", "phone", "cell"]
+
+
+def _judged_sql(extra: str = "") -> str:
+    """DuckDB SQL: status-200 answers once each, the body when it is one JSON object, and the reason."""
+    missing = " OR ".join(f"json_type(body, '$.results[0].{p}') IS NULL" for p in _LEAF_PATHS)
+    return f"""
+WITH c AS (SELECT DISTINCT resp_id, fetched_at, body AS raw FROM api_responses WHERE status = 200),
+v AS (SELECT resp_id, fetched_at, CASE WHEN coalesce(try(json_valid(raw)), false) THEN raw END AS jv FROM c),
+j AS (SELECT resp_id, fetched_at, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS body FROM v)
+SELECT resp_id, fetched_at, body{extra}, CASE
+  WHEN body IS NULL THEN 'bad_json'
+  WHEN json_type(body, '$.results') IS DISTINCT FROM 'ARRAY' OR json_array_length(body, '$.results') = 0
+    THEN 'no_result'
+  WHEN {missing} THEN 'missing_field'
   WHEN json_type(body, '$.results[0].location.street.name') <> 'VARCHAR'
     OR json_type(body, '$.results[0].location.city') <> 'VARCHAR' THEN 'bad_street'
   END AS reject_reason
+FROM j"""
+
+
+def _profile_sql(prefix: str, compat: bool = False) -> str:
+    """DuckDB SQL for the eleven profile columns of the profile at JSON path ``prefix``."""
+    def leaf(p):
+        return f"json_extract_string(body, '{prefix}.{p}')"
+
+    first, last, number = leaf("name.first"), leaf("name.last"), leaf("location.street.number")
+    state, country = leaf("location.state"), leaf("location.country")
+    if compat:
+        first, last, number = (f"coalesce({first}, 'None')", f"coalesce({last}, 'None')",
+                               f"coalesce({number}, 'None')")
+        state, country = country, state
+    age_kind = f"json_type(body, '{prefix}.dob.age')"
+    return ", ".join([
+        f"{first} || ' ' || {last} AS full_name", f"{leaf('gender')} AS gender",
+        f"{number} || ' ' || {leaf('location.street.name')} || ', ' || {leaf('location.city')} AS street",
+        f"{state} AS state", f"{country} AS country", f"{leaf('location.timezone.offset')} AS timezone",
+        f"{leaf('email')} AS email", f"{leaf('dob.date')} AS dob",
+        f"CASE WHEN {age_kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({leaf('dob.age')} AS INT) END AS age",
+        f"{leaf('phone')} AS phone", f"{leaf('cell')} AS cell"])
+
+
+VALIDATE_PROFILES_SQL = f"SELECT resp_id, reject_reason FROM ({_judged_sql()})"
+
+FLATTEN_PROFILES_SQL = f"""
+SELECT resp_id, {_profile_sql('$.results[0]')} FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+"""
+
+FLATTEN_ALL_RESULTS_SQL = f"""
+WITH a AS (SELECT resp_id, body FROM ({_judged_sql()}) WHERE reject_reason IS NULL),
+e AS (SELECT resp_id, CAST(pos AS INT) AS position, json_extract(body, '$.results[' || pos || ']') AS body
+      FROM a, range(CAST(json_array_length(body, '$.results') AS BIGINT)) r(pos))
+SELECT resp_id, position, {_profile_sql('$')} FROM e
+"""
+
+PARSE_RESPONSES_SQL = """
+WITH c AS (SELECT DISTINCT resp_id, status, body AS raw FROM api_responses),
+v AS (SELECT resp_id, status, CASE WHEN coalesce(try(json_valid(raw)), false) THEN raw END AS jv FROM c),
+j AS (SELECT resp_id, status, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS body FROM v)
+SELECT resp_id, status, body IS NOT NULL AS is_json,
+       CASE WHEN json_type(body, '$.results') = 'ARRAY' THEN CAST(json_array_length(body, '$.results') AS INT) END
+         AS results
 FROM j
 """
+
+MULTI_RESULT_RESPONSES_SQL = f"""
+SELECT resp_id, CAST(json_array_length(body, '$.results') AS INT) AS results,
+       CAST(json_array_length(body, '$.results') - 1 AS INT) AS dropped
+FROM ({_judged_sql()}) WHERE reject_reason IS NULL AND json_array_length(body, '$.results') > 1
+"""
+
+REJECT_REPORT_BY_DAY_SQL = f"""
+WITH d AS (SELECT CAST(fetched_at AS DATE) AS day, reject_reason FROM ({_judged_sql()}))
+SELECT day, reject_reason, count(*) AS rejects,
+       (SELECT count(*) FROM d d2 WHERE d2.day = d.day) AS candidates
+FROM d WHERE reject_reason IS NOT NULL GROUP BY day, reject_reason
+"""
+
+INGEST_LANDED_RESPONSES_SQL = f"""
+SELECT row_number() OVER (ORDER BY resp_id) AS id, resp_id, {_profile_sql('$.results[0]')}
+FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+"""
+
+INGEST_LANDED_RESPONSES_COMPAT_SQL = f"""
+SELECT row_number() OVER (ORDER BY resp_id) AS id, resp_id, {_profile_sql('$.results[0]', compat=True)}
+FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+"""
+
+_TRIMMED = ", ".join(f"trim({c}, ' ') AS {c}" if c != "age" else c for c in
+                     ["full_name", "gender", "street", "state", "country", "timezone", "email", "dob",
+                      "age", "phone", "cell"])
+
+RESPONSES_TO_CSV_END_TO_END_SQL = f"SELECT id, {_TRIMMED} FROM ({INGEST_LANDED_RESPONSES_SQL})"
+
+RESPONSES_TO_CSV_COMPAT_SQL = (
+    f"SELECT CAST(id AS INT) AS id, full_name, CAST(NULL AS INT) AS gender, street, state, country, "
+    f"timezone, email, dob, age, phone, cell FROM (SELECT id, {_TRIMMED} FROM ({INGEST_LANDED_RESPONSES_COMPAT_SQL}))")

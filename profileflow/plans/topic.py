@@ -13,7 +13,7 @@ from profileflow.functions.envelope import (
 from profileflow.functions.json import complete_json_object, is_json_integer
 from profileflow.operators.ordered import missing_runs, with_prior_max
 from profileflow.schemas import (
-    DEVICES_SCHEMA, DEVICES_TOPIC, LEGACY_USERS_SCHEMA, TOPIC_PREFIX, USER_COLUMNS, USERS_SCHEMA,
+    DEVICES_SCHEMA, DEVICES_TOPIC, LEGACY_INTEGER_COLUMNS, LEGACY_USERS_SCHEMA, TOPIC_PREFIX, USER_COLUMNS, USERS_SCHEMA,
     USERS_TOPIC,
 )
 from profileflow.session import scratch_dir
@@ -294,3 +294,132 @@ FROM topic_records GROUP BY topic, "partition"
 """
 
 ROUTE_TABLES_TO_TOPICS_SQL = "SELECT 'sqlite-users' AS topic, count(*) AS records FROM user_rows"
+
+
+def _decode_sql(source: str, keys: str, text: str, empty: str, schema, legacy: bool = False) -> str:
+    """DuckDB SQL decoding envelopes from ``source`` by the rules of ``decode_records``.
+
+    ``text`` is the value as text and ``empty`` the test for an empty value. With
+    ``legacy`` it follows ``decode_records_legacy`` instead: nothing is rejected and
+    integer columns keep only JSON integers within 32 bits.
+    """
+    def kind(c):
+        return f"json_type(j, '$.payload.{c}')"
+
+    def value(c):
+        return f"json_extract_string(j, '$.payload.{c}')"
+
+    def fits(f):
+        k, v = kind(f.name), value(f.name)
+        if f.dataType.simpleString() == "bigint":
+            return (f"({k} = 'BIGINT' OR ({k} = 'UBIGINT' AND TRY_CAST({v} AS HUGEINT) "
+                    f"<= 9223372036854775807))")
+        if f.dataType.simpleString() == "int":
+            return (f"({k} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({v} AS HUGEINT) "
+                    f"BETWEEN -2147483648 AND 2147483647)")
+        return f"{k} = 'VARCHAR'"
+
+    mismatch = " OR ".join(f"coalesce({kind(f.name)} <> 'NULL' AND NOT {fits(f)}, false)"
+                           for f in schema.fields)
+    reason = f"""CASE WHEN {empty} THEN 'empty_value' WHEN j IS NULL THEN 'bad_json'
+      WHEN coalesce(json_type(j, '$.payload'), '') <> 'OBJECT' THEN 'no_payload'
+      WHEN {mismatch} THEN 'type_mismatch' END"""
+    if legacy:
+        cols = ", ".join(
+            f"CASE WHEN coalesce({fits(f)}, false) THEN TRY_CAST({value(f.name)} AS INT) END AS {f.name}"
+            if f.name in LEGACY_INTEGER_COLUMNS else f"{value(f.name)} AS {f.name}"
+            for f in schema.fields)
+        return f"""
+WITH t AS (SELECT {keys}, {text} AS txt FROM {source}),
+v AS (SELECT {keys}, CASE WHEN coalesce(try(json_valid(txt)), false) THEN txt END AS jv FROM t),
+w AS (SELECT {keys}, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS j0 FROM v),
+x AS (SELECT {keys}, CASE WHEN json_type(j0, '$.payload') = 'OBJECT' THEN j0 END AS j FROM w)
+SELECT {keys}, {cols} FROM x"""
+    cols = ", ".join(
+        (f"CASE WHEN reject_reason IS NULL THEN TRY_CAST({value(f.name)} AS "
+         f"{'BIGINT' if f.dataType.simpleString() == 'bigint' else 'INT'}) END AS {f.name}")
+        if f.dataType.simpleString() in ("bigint", "int")
+        else f"CASE WHEN reject_reason IS NULL THEN {value(f.name)} END AS {f.name}"
+        for f in schema.fields)
+    return f"""
+WITH t AS (SELECT {keys}, {text} AS txt, {empty} AS is_empty FROM {source}),
+v AS (SELECT {keys}, is_empty, CASE WHEN coalesce(try(json_valid(txt)), false) THEN txt END AS jv FROM t),
+w AS (SELECT {keys}, is_empty, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS j FROM v),
+k AS (SELECT {keys}, j, {reason.replace(empty, 'is_empty')} AS reject_reason FROM w)
+SELECT {keys}, {cols}, reject_reason FROM k"""
+
+
+_USERS_RECORDS = "(SELECT * FROM topic_records WHERE topic = 'sqlite-users')"
+_VALUE_TEXT = "CASE WHEN octet_length(value) > 0 THEN decode(value) END"
+_VALUE_EMPTY = "(value IS NULL OR octet_length(value) = 0)"
+_POSITION = '"partition", "offset"'
+
+DECODE_TOPIC_RECORDS_SQL = _decode_sql(_USERS_RECORDS, _POSITION, _VALUE_TEXT, _VALUE_EMPTY, USERS_SCHEMA)
+
+DECODE_TOPIC_RECORDS_COMPAT_SQL = _decode_sql(_USERS_RECORDS, _POSITION, _VALUE_TEXT, _VALUE_EMPTY,
+                                              LEGACY_USERS_SCHEMA, legacy=True)
+
+DECODE_DEVICES_TOPIC_SQL = """
+SELECT "partition", "offset", id, user_id, model, reject_reason FROM (""" + _decode_sql(
+    "(SELECT * FROM topic_records WHERE topic = 'sqlite-devices')", _POSITION, _VALUE_TEXT,
+    _VALUE_EMPTY, DEVICES_SCHEMA) + ")"
+
+EXPORT_REJECTS_BY_REASON_SQL = f"""
+SELECT reject_reason, count(*) AS records FROM ({DECODE_TOPIC_RECORDS_SQL})
+WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+"""
+
+_NEWEST_COLUMNS = ", ".join(f'arg_max_null({c}, ("partition", "offset")) AS {c}' for c in USER_COLUMNS[1:])
+TOPIC_LATEST_STATE_SQL = f"""
+SELECT id, {_NEWEST_COLUMNS}
+FROM ({DECODE_TOPIC_RECORDS_SQL}) WHERE reject_reason IS NULL AND id IS NOT NULL GROUP BY id
+"""
+
+CONSOLE_ROUNDTRIP_DECODE_SQL = "SELECT line_no, reject_reason, " + ", ".join(USER_COLUMNS) + " FROM (" + _decode_sql(
+    "console_lines", "line_no", "CASE WHEN octet_length(encode(line)) > 0 THEN line END",
+    "(line IS NULL OR line = '')", USERS_SCHEMA) + ")"
+
+RESTORE_GENDER_FROM_TABLE_SQL = f"""
+SELECT d."partition", d."offset", CAST(d.id AS BIGINT) AS id, u.gender, u.id IS NOT NULL AS found
+FROM ({DECODE_TOPIC_RECORDS_COMPAT_SQL}) d LEFT JOIN user_rows u ON u.id = CAST(d.id AS BIGINT)
+WHERE d.id IS NOT NULL
+"""
+
+_PUBLISHED_IDS_SQL = f"""
+SELECT "offset", value, timestamp, TRY_CAST(json_extract_string(j, '$.payload.id') AS BIGINT) AS id
+FROM (SELECT "offset", value, timestamp,
+        CASE WHEN coalesce(try(json_valid({_VALUE_TEXT})), false) THEN {_VALUE_TEXT} END AS jv
+      FROM {_USERS_RECORDS}) v, LATERAL (SELECT CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS j)
+WHERE json_type(j, '$.payload') = 'OBJECT'
+  AND (json_type(j, '$.payload.id') = 'BIGINT'
+       OR (json_type(j, '$.payload.id') = 'UBIGINT'
+           AND TRY_CAST(json_extract_string(j, '$.payload.id') AS HUGEINT) <= 9223372036854775807))
+"""
+
+CAPTURE_LAG_SQL = f"""
+WITH c AS (SELECT DISTINCT id FROM ({_PUBLISHED_IDS_SQL})),
+j AS (SELECT u.id, c.id IS NOT NULL AS captured FROM user_rows u LEFT JOIN c ON u.id = c.id)
+SELECT count(*) AS users, count(*) FILTER (WHERE captured) AS captured,
+       count(*) - count(*) FILTER (WHERE captured) AS missing, max(id) AS max_user_id,
+       max(id) FILTER (WHERE captured) AS max_captured_id FROM j
+"""
+
+CAPTURE_REDELIVERIES_SQL = f"""
+SELECT id, count(*) AS copies, count(DISTINCT value) AS distinct_values,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM ({_PUBLISHED_IDS_SQL}) GROUP BY id HAVING count(*) >= 2
+"""
+
+RECONCILE_USERS_TOPIC_SQL = f"""
+WITH p AS (SELECT DISTINCT {", ".join(USER_COLUMNS)} FROM ({DECODE_TOPIC_RECORDS_SQL})
+           WHERE reject_reason IS NULL AND id IS NOT NULL),
+pair AS (SELECT coalesce(u.id, p.id) AS id, u.id IS NOT NULL AS in_table, p.id IS NOT NULL AS published,
+                u.id IS NOT NULL AND p.id IS NOT NULL AND NOT ({" AND ".join(
+                    f"u.{c} IS NOT DISTINCT FROM p.{c}" for c in USER_COLUMNS[1:])}) AS differs
+         FROM user_rows u FULL OUTER JOIN p ON u.id = p.id),
+g AS (SELECT id, bool_or(in_table) AS in_table, bool_or(published) AS published, bool_or(differs) AS differs
+      FROM pair GROUP BY id)
+SELECT id, CASE WHEN NOT published THEN 'not_published' WHEN NOT in_table THEN 'not_in_table'
+                WHEN differs THEN 'differs' END AS status
+FROM g WHERE NOT published OR NOT in_table OR differs
+"""
