@@ -413,3 +413,53 @@ RESPONSES_TO_CSV_END_TO_END_SQL = f"SELECT id, {_TRIMMED} FROM ({INGEST_LANDED_R
 RESPONSES_TO_CSV_COMPAT_SQL = (
     f"SELECT CAST(id AS INT) AS id, full_name, CAST(NULL AS INT) AS gender, street, state, country, "
     f"timezone, email, dob, age, phone, cell FROM (SELECT id, {_TRIMMED} FROM ({INGEST_LANDED_RESPONSES_COMPAT_SQL}))")
+
+INGEST_RATE_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', fetched_at) AS minute, count(*) AS accepted
+FROM ({_judged_sql()}) WHERE reject_reason IS NULL GROUP BY 1
+"""
+
+UNANSWERED_REQUESTS_SQL = """
+SELECT r.req_id, r.url, r.scheduled_at FROM fetch_requests r
+WHERE NOT EXISTS (SELECT 1 FROM api_responses a WHERE a.req_id = r.req_id AND a.status = 200
+                  AND a.fetched_at >= r.scheduled_at AND a.fetched_at <= r.scheduled_at + INTERVAL 600 SECOND)
+"""
+
+# Normalized email in DuckDB: surrounding white space removed, NFC, lower case.
+_EMAIL_NORM_SQL = "lower(nfc_normalize(regexp_replace(email, '^\\s+|\\s+$', '', 'g')))"
+
+TOP_REPEATED_PROFILES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY answers DESC, email_norm) AS INT) AS rank, email_norm, answers FROM (
+  SELECT {_EMAIL_NORM_SQL} AS email_norm, count(*) AS answers
+  FROM (SELECT {_profile_sql('$.results[0]')} FROM ({_judged_sql()}) WHERE reject_reason IS NULL)
+  WHERE email IS NOT NULL GROUP BY 1)
+ORDER BY answers DESC, email_norm LIMIT 10
+"""
+
+_ACCEPTED_SQL = f"""
+SELECT resp_id, fetched_at, {_profile_sql('$.results[0]')} FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+"""
+
+_PROFILE_LIST = "full_name, gender, street, state, country, timezone, email, dob, age, phone, cell"
+_NEWEST = ", ".join(f"arg_max_null({c}, v) AS {c}" for c in
+                    ["source", "source_id"] + _PROFILE_LIST.split(", "))
+
+LATEST_PROFILE_PER_EMAIL_SQL = f"""
+WITH v AS (
+  SELECT {_EMAIL_NORM_SQL} AS email_norm, 'table' AS source, id AS source_id, {_PROFILE_LIST},
+         (0, TIMESTAMPTZ '1970-01-01 00:00:00+00', id) AS v FROM user_rows
+  UNION ALL
+  SELECT {_EMAIL_NORM_SQL}, 'answer', resp_id, {_PROFILE_LIST}, (1, fetched_at, resp_id) FROM ({_ACCEPTED_SQL}))
+SELECT email_norm, {_NEWEST} FROM v WHERE email_norm IS NOT NULL GROUP BY email_norm
+"""
+
+AGE_DOB_MISMATCH_SQL = f"""
+WITH a AS (SELECT resp_id, dob, age, fetched_at,
+                  CASE WHEN regexp_full_match(dob, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?Z')
+                       THEN TRY_CAST(dob AS TIMESTAMPTZ) END AS born
+           FROM ({_ACCEPTED_SQL}) WHERE age IS NOT NULL),
+y AS (SELECT *, year(fetched_at) - year(born) AS n0 FROM a WHERE born IS NOT NULL)
+SELECT resp_id, dob, age, CAST(CASE WHEN born + to_years(CAST(n0 AS INT)) <= fetched_at THEN n0 ELSE n0 - 1 END AS INT)
+  AS computed_age
+FROM y WHERE age <> CASE WHEN born + to_years(CAST(n0 AS INT)) <= fetched_at THEN n0 ELSE n0 - 1 END
+"""

@@ -423,3 +423,28 @@ SELECT id, CASE WHEN NOT published THEN 'not_published' WHEN NOT in_table THEN '
                 WHEN differs THEN 'differs' END AS status
 FROM g WHERE NOT published OR NOT in_table OR differs
 """
+
+PUBLISH_CONSOLE_LINES_SQL = """
+SELECT line_no, 'sqlite-users' AS topic, CAST(NULL AS BLOB) AS key, encode(line) AS value FROM console_lines
+"""
+
+WRITE_TOPIC_RECORDS_SQL = "SELECT topic, key, value FROM topic_records"
+
+READ_TOPIC_STREAM_SQL = "SELECT * FROM topic_records WHERE topic = 'sqlite-users'"
+
+_ACCEPTED_COLUMNS = ", ".join(USER_COLUMNS)
+DEDUPE_TOPIC_STREAM_SQL = f"""
+SELECT "partition", "offset", {_ACCEPTED_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "partition", "offset") AS n
+  FROM ({DECODE_TOPIC_RECORDS_SQL}) WHERE reject_reason IS NULL AND id IS NOT NULL)
+WHERE n = 1
+"""
+
+EXPORT_TOPIC_CSV_STREAM_SQL = "SELECT id, " + ", ".join(
+    f"trim({c}, ' ') AS {c}" if c != "age" else c for c in USER_COLUMNS[1:]) + f"""
+FROM ({DECODE_TOPIC_RECORDS_SQL}) WHERE reject_reason IS NULL
+"""
+
+TOPIC_RECORDS_PER_MINUTE_SQL = """
+SELECT topic, date_trunc('minute', timestamp) AS minute, count(*) AS records FROM topic_records GROUP BY ALL
+"""

@@ -339,3 +339,44 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+# Normalized email in DuckDB: surrounding white space removed, NFC, lower case.
+_EMAIL_NORM_SQL = "lower(nfc_normalize(regexp_replace(email, '^\\s+|\\s+$', '', 'g')))"
+
+REPEATED_PROFILES_SQL = f"""
+SELECT {_EMAIL_NORM_SQL} AS email_norm, count(*) AS rows, min(id) AS first_id, max(id) AS last_id
+FROM user_rows WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DEDUPE_USERS_BY_EMAIL_SQL = f"""
+SELECT * FROM user_rows WHERE email IS NULL
+   OR id IN (SELECT min(id) FROM user_rows WHERE email IS NOT NULL GROUP BY {_EMAIL_NORM_SQL})
+"""
+
+INVALID_EMAILS_SQL = """
+WITH t AS (SELECT id, email, regexp_replace(email, '^\\s+|\\s+$', '', 'g') AS t FROM user_rows
+           WHERE email IS NOT NULL),
+p AS (SELECT id, email, CASE
+  WHEN NOT contains(t, '@') THEN 'no_at'
+  WHEN length(t) - length(replace(t, '@', '')) > 1 THEN 'many_at'
+  WHEN starts_with(t, '@') OR ends_with(t, '@') THEN 'empty_part'
+  WHEN NOT contains(split_part(t, '@', 2), '.') OR starts_with(split_part(t, '@', 2), '.')
+       OR ends_with(split_part(t, '@', 2), '.') THEN 'bad_domain'
+  WHEN regexp_matches(t, '\\s') THEN 'inner_space'
+  WHEN email <> t THEN 'surrounding_space' END AS problem FROM t)
+SELECT id, email, problem FROM p WHERE problem IS NOT NULL
+"""
+
+_DIGITS_SQL = "CASE WHEN length(regexp_replace({c}, '[^0-9]', '', 'g')) >= 7 THEN regexp_replace({c}, '[^0-9]', '', 'g') END"
+
+# Connected components by repeated relabelling over all linked pairs; fine for checking, not for scale.
+PROFILE_CLUSTERS_SQL = f"""
+WITH RECURSIVE n AS (
+  SELECT id, {_EMAIL_NORM_SQL} AS e, {_DIGITS_SQL.format(c='phone')} AS p, {_DIGITS_SQL.format(c='cell')} AS c
+  FROM user_rows),
+edges AS (SELECT a.id AS src, b.id AS dst FROM n a JOIN n b
+          ON a.e = b.e OR a.p = b.p OR a.c = b.c),
+reach(id, label) AS (SELECT id, id FROM n UNION SELECT e.dst, r.label FROM reach r JOIN edges e ON r.id = e.src),
+lab AS (SELECT id, min(label) AS cluster_id FROM reach GROUP BY id)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab
+"""
