@@ -15,6 +15,8 @@ tolerate records that expired before they were read (``failOnDataLoss`` off).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,10 @@ def read_topic(spark: SparkSession, topics: str | list[str], *, log_path: str |
     return records.where(F.col("topic").isin(wanted)).select(*RECORD_COLUMNS)
 
 
-def _next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
+OFFSETS_FOLDER = "_offsets"
+
+
+def _scan_next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
     try:
         existing = spark.read.schema(TOPIC_RECORD_SCHEMA).option("basePath", log_path).parquet(log_path)
         return existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_start"))
@@ -62,6 +67,14 @@ def _next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
         raise
 
 
+def _next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """Next free offset per (topic, partition): from the small offsets table, else from the log."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(log_path, OFFSETS_FOLDER))
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.read.parquet(hpath.toString())
+    return _scan_next_offsets(spark, log_path)
+
+
 def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str | None = None,
                 order_by: str | list[str] | None = None, partitions: int = 1) -> None:
     """Append ``records`` (topic, key, value) to the log, each to the topic its row names.
@@ -69,6 +82,9 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
     With Kafka the broker assigns partitions and offsets. With the file log,
     records go to partition ``pmod(hash(key), partitions)`` (0 when the key is NULL)
     and get dense offsets in ``order_by`` order after the partition's last offset.
+    The next offset of every partition is kept in a small table inside the log
+    (one row per topic partition, hidden from readers), so a write never scans
+    the log itself. A single writer per log is assumed.
     """
     if servers is not None:
         (records.select("topic", "key", "value").write.format("kafka")
@@ -77,23 +93,34 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
     if log_path is None:
         raise ValueError("write_topic needs either servers (Kafka) or log_path (files)")
     spark = records.sparkSession
+    order = [] if order_by is None else ([order_by] if isinstance(order_by, str) else list(order_by))
     part = (F.when(F.col("key").isNull(), F.lit(0))
             .otherwise(F.pmod(F.hash("key"), F.lit(partitions))).cast("int"))
-    keyed = records.select("topic", "key", "value", *([] if order_by is None else
-                                                    ([order_by] if isinstance(order_by, str) else order_by)),
-                           part.alias("partition"))
-    if order_by is None:
+    keyed = records.select("topic", "key", "value", *order, part.alias("partition"))
+    if not order:
         keyed = keyed.withColumn("_order", F.monotonically_increasing_id())
-        order_by = "_order"
-    numbered = assign_ids(keyed, order_by, after=-1, id_col="offset", groups=["topic", "partition"])
+        order = ["_order"]
+    # Numbering reads its input several times; evaluate it once.
+    keyed = keyed.checkpoint(eager=True)
     starts = _next_offsets(spark, log_path)
-    if starts is not None:
-        numbered = (numbered.join(starts, ["topic", "partition"], "left")
-                    .withColumn("offset", F.col("offset") + F.coalesce("_start", F.lit(0))))
+    if starts is None:
+        starts = spark.createDataFrame([], "topic string, partition int, _start bigint")
+    starts = starts.checkpoint(eager=True)
+    numbered = (assign_ids(keyed, order, after=-1, id_col="offset", groups=["topic", "partition"])
+                .join(F.broadcast(starts), ["topic", "partition"], "left")
+                .withColumn("offset", F.col("offset") + F.coalesce("_start", F.lit(0))))
     out = numbered.select("key", "value", "topic", "partition", "offset",
                           F.current_timestamp().alias("timestamp"),
                           F.lit(1).alias("timestampType"))
     out.write.mode("append").partitionBy("topic").parquet(log_path)
+    counts = keyed.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n"))
+    nexts = counts.join(starts, ["topic", "partition"], "full_outer").select(
+        "topic", "partition",
+        (F.coalesce("_start", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("_start"))
+    # One row per topic partition: small enough to rebuild in one piece.
+    rows = nexts.collect()
+    (spark.createDataFrame(rows, "topic string, partition int, _start bigint").coalesce(1)
+     .write.mode("overwrite").parquet(os.path.join(log_path, OFFSETS_FOLDER)))
 
 
 def lines_as_records(lines: DataFrame, topic: str, line_col: str = "line") -> DataFrame:

@@ -105,12 +105,40 @@ def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoi
     return [_finish(q, available_now) for q in queries]
 
 
+# Largest batch key set broadcast when probing history; larger batches are joined by shuffle.
+BROADCAST_KEYS = 5_000_000
+
+
 def _committed(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """Rows written by batches before ``before`` (folders ``batch=<id>``), None when there are none."""
     if not _folder_has_files(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch") < before)
 
 
+def _seen(history: DataFrame | None, keys: DataFrame, key: str) -> DataFrame | None:
+    """The keys of this batch that history already holds.
+
+    History only grows, so it is probed with the batch's own keys (a semi-join,
+    broadcasting them when the batch is small) instead of being shuffled whole.
+    """
+    if history is None:
+        return None
+    probe = keys.select(key).distinct()
+    if probe.count() <= BROADCAST_KEYS:
+        probe = F.broadcast(probe)
+    return history.select(key).join(probe, key, "left_semi")
+
+
+def _last_id(spark: SparkSession, commits_path: str, before: int) -> int:
+    """The largest id handed out by batches before ``before``, from one row per batch."""
+    commits = _committed(spark, commits_path, before)
+    if commits is None:
+        return 0
+    row = commits.agg(F.max("last_id").alias("m")).first()
+    return 0 if row["m"] is None else int(row["m"])
+
+
 def ingest_stream(responses: DataFrame, users_path: str, quarantine_path: str, ledger_path: str,
                   checkpoint: str, available_now: bool = True, interval: str = "1 minute",
                   compat: bool = False) -> StreamingQuery:
@@ -118,32 +146,34 @@ def ingest_stream(responses: DataFrame, users_path: str, quarantine_path: str, l
 
     Each micro-batch: status-200 answers once per resp_id, minus those already
     ingested by earlier batches (the ledger of resp_id and id); the rest is
-    validated, flattened and numbered after the largest id of earlier batches.
-    Rows, rejects and ledger entries are written to ``batch=<id>`` folders with
-    overwrite, so a replayed batch rewrites the same rows with the same ids.
+    validated, flattened and numbered after the largest id of earlier batches,
+    which a one-row-per-batch commit table keeps. Rows, rejects, ledger entries
+    and the commit row are written to ``batch=<id>`` folders with overwrite, so a
+    replayed batch rewrites the same rows with the same ids.
     """
     spark = responses.sparkSession
+    commits_path = ledger_path.rstrip("/") + "-commits"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = _committed(spark, ledger_path, batch_id)
         fresh = batch.where(F.col("status") == 200).dropDuplicates(["resp_id"])
-        if ledger is not None:
-            fresh = fresh.join(ledger.select("resp_id"), "resp_id", "left_anti")
+        seen = _seen(_committed(spark, ledger_path, batch_id), fresh, "resp_id")
+        if seen is not None:
+            fresh = fresh.join(seen, "resp_id", "left_anti")
         judged = judge(fresh, ["resp_id"], compat=compat).checkpoint(eager=True)
-        after = 0
-        if ledger is not None:
-            row = ledger.agg(F.max("id").alias("m")).first()
-            after = 0 if row["m"] is None else int(row["m"])
+        after = _last_id(spark, commits_path, batch_id)
         numbered = number_accepted(judged, after).checkpoint(eager=True)
         target = f"batch={batch_id}"
         numbered.select(*USER_COLUMNS).write.mode("overwrite").parquet(os.path.join(users_path, target))
         (judged.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
          .write.mode("overwrite").parquet(os.path.join(quarantine_path, target)))
-        # The ledger goes last: a batch counts as done once its entries exist.
+        # The ledger and the commit row go last: a batch counts as done once they exist.
         entries = numbered.select("resp_id", "id").unionByName(
             judged.where(F.col("reject_reason").isNotNull())
             .select("resp_id", F.lit(None).cast("bigint").alias("id")))
         entries.write.mode("overwrite").parquet(os.path.join(ledger_path, target))
+        (numbered.agg(F.max("id").alias("last_id"))
+         .select(F.coalesce("last_id", F.lit(after).cast("bigint")).alias("last_id"))
+         .write.mode("overwrite").parquet(os.path.join(commits_path, target)))
 
     writer = responses.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
@@ -197,9 +227,9 @@ def dedupe_topic_stream(records: DataFrame, output: str, checkpoint: str, availa
         cols = ["partition", "offset", *USER_COLUMNS[1:]]
         first = (batch.groupBy("id").agg(F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("r"))
                  .select("id", "r.*"))
-        seen = _committed(spark, output, batch_id)
+        seen = _seen(_committed(spark, output, batch_id), first, "id")
         if seen is not None:
-            first = first.join(seen.select("id"), "id", "left_anti")
+            first = first.join(seen, "id", "left_anti")
         first.select("partition", "offset", *USER_COLUMNS).write.mode("overwrite").parquet(
             os.path.join(output, f"batch={batch_id}"))
 
