@@ -174,3 +174,19 @@ def test_unanswered_requests_stream_equals_batch(spark, sf001):
     streamed = spark_rows(streams.unanswered_requests_stream(spark, sf001))
     assert len({r[0] for r in streamed}) == len(streamed)
     assert canon(streamed) == exact
+
+
+def test_age_quantiles_within_rank_error(spark, sf001):
+    ages = {}
+    for r in _users(spark, sf001).where(F.col("age").isNotNull()).select("country", "age").collect():
+        ages.setdefault(r.country, []).append(r.age)
+    got = {r.country: r for r in users.approx_age_quantiles_by_country(spark, sf001).collect()}
+    assert set(got) == set(ages)
+    for country, values in ages.items():
+        values.sort()
+        n = len(values)
+        assert got[country].users == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            v = got[country][col]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(0.01 * n, 1)
