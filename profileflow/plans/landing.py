@@ -249,6 +249,30 @@ def ingest_per_minute(responses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("accepted")))
 
 
+def ingest_funnel_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where landed answers are lost on the way to the users table, per UTC day of fetch time.
+
+    attempts: distinct landed answers; transport_failures: no HTTP status;
+    not_ok: an HTTP status other than 200; candidates: status 200; accepted and
+    rejected: candidates passing or failing validation. Each answer counts once,
+    and only status-200 bodies are parsed.
+    """
+    answers = _answers(spark, base_dir)
+    landed = (_once(answers.select("resp_id", "status", "fetched_at"))
+              .groupBy(utc_day(F.col("fetched_at")).alias("day"))
+              .agg(F.count(F.lit(1)).alias("attempts"),
+                   F.count(F.when(F.col("status").isNull(), 1)).alias("transport_failures"),
+                   F.count(F.when(F.col("status") != 200, 1)).alias("not_ok"),
+                   F.count(F.when(F.col("status") == 200, 1)).alias("candidates")))
+    judged = (validated(answers, ["resp_id", "fetched_at"])
+              .groupBy(utc_day(F.col("fetched_at")).alias("day"))
+              .agg(F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("accepted"),
+                   F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejected")))
+    return (landed.join(judged, "day", "left")
+            .select("day", "attempts", "transport_failures", "not_ok", "candidates",
+                    F.coalesce("accepted", F.lit(0)).alias("accepted"),
+                    F.coalesce("rejected", F.lit(0)).alias("rejected")))
+
 # Reference SQL (DuckDB) over the landed tables, used by the tests to check the jobs above.
 FETCH_STATUS_BY_HOUR_SQL = """
 SELECT date_trunc('hour', fetched_at) AS hour, status,
@@ -463,3 +487,17 @@ SELECT resp_id, dob, age, CAST(CASE WHEN born + to_years(CAST(n0 AS INT)) <= fet
   AS computed_age
 FROM y WHERE age <> CASE WHEN born + to_years(CAST(n0 AS INT)) <= fetched_at THEN n0 ELSE n0 - 1 END
 """
+
+
+INGEST_FUNNEL_BY_DAY_SQL = f"""
+WITH l AS (SELECT DISTINCT resp_id, status, fetched_at FROM api_responses),
+d AS (SELECT CAST(fetched_at AS DATE) AS day, count(*) AS attempts,
+             count(*) FILTER (WHERE status IS NULL) AS transport_failures,
+             count(*) FILTER (WHERE status <> 200) AS not_ok,
+             count(*) FILTER (WHERE status = 200) AS candidates FROM l GROUP BY 1),
+j AS (SELECT CAST(fetched_at AS DATE) AS day, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+             count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected FROM ({_judged_sql()}) GROUP BY 1)
+SELECT d.day, attempts, transport_failures, not_ok, candidates, coalesce(accepted, 0) AS accepted,
+       coalesce(rejected, 0) AS rejected
+FROM d LEFT JOIN j USING (day)
+"""
