@@ -1,11 +1,11 @@
 """Connected components of rows linked by shared keys.
 
 Rows that share a key value are linked. Instead of emitting every pair within a
-key group, each row is linked to a label per key (a star), and labels are
-propagated to a fixed point: every round, each key group takes the smallest
-label of its rows and each row the smallest label of its groups. Per-key minima
-are partial aggregations, so a key shared by a large share of rows costs no more
-than any other. The label table is checkpointed every round to cut lineage.
+key group, each row is linked to its key groups (a star per group), and labels
+are propagated to a fixed point: every round, each key group takes the smallest
+label of its rows and each row the smallest label of its groups. Per-group
+minima are partial aggregations, so a key shared by a large share of rows costs
+no more than any other. Labels are checkpointed every round to cut lineage.
 """
 
 from __future__ import annotations
@@ -21,26 +21,32 @@ def connected_components(df: DataFrame, id_col: str, key_cols: list[str],
     """Add ``cluster_id`` (smallest ``id_col`` of the component) to each row of ``df``.
 
     ``df`` holds one row per ``id_col`` with the linking keys; a NULL key never
-    links. Rounds continue until no label changes; ``max_rounds`` exists only as
-    a guard for callers and is unset by default.
+    links, and each key column only links to the same column. Rounds continue
+    until no label changes; ``max_rounds`` exists only as a guard for callers and
+    is unset by default.
     """
-    nodes = df.select(id_col, *key_cols)
+    # The rows and their keys are read every round: evaluate them once.
+    nodes = df.select(id_col, *key_cols).checkpoint(eager=True)
+    members = reduce(DataFrame.unionByName, [
+        nodes.where(F.col(key).isNotNull())
+        .select(id_col, F.concat(F.lit(f"{i}:"), F.col(key).cast("string")).alias("_key"))
+        for i, key in enumerate(key_cols)]).checkpoint(eager=True)
     labels = nodes.select(id_col, F.col(id_col).alias("label"))
     rounds = 0
     while True:
         rounds += 1
-        with_keys = nodes.join(labels, id_col)
-        proposals = [with_keys.select(id_col, "label")]
-        for key in key_cols:
-            linked = with_keys.where(F.col(key).isNotNull())
-            key_min = linked.groupBy(key).agg(F.min("label").alias("_key_label"))
-            proposals.append(linked.join(key_min, key).select(id_col, F.col("_key_label").alias("label")))
-        new_labels = (reduce(DataFrame.unionByName, proposals)
-                      .groupBy(id_col).agg(F.min("label").alias("label")))
-        new_labels = new_labels.checkpoint(eager=True)
-        changed = (new_labels.alias("n").join(labels.alias("o"), id_col)
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        group_min = (members.join(labels, id_col).groupBy("_key")
+                     .agg(F.min("label").alias("_group_label")))
+        offered = (members.join(group_min, "_key").groupBy(id_col)
+                   .agg(F.min("_group_label").alias("_offered")))
+        updated = labels.join(offered, id_col, "left").select(
+            id_col,
+            F.least("label", F.coalesce("_offered", "label")).alias("label"),
+            (F.coalesce("_offered", "label") < F.col("label")).alias("_changed"),
+        ).checkpoint(eager=True)
+        labels = updated.select(id_col, "label")
+        if updated.where("_changed").limit(1).count() == 0:
+            break
+        if max_rounds is not None and rounds >= max_rounds:
             break
     return df.join(labels.withColumnRenamed("label", "cluster_id"), id_col)
