@@ -137,10 +137,12 @@ def pick_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     per_pick = picked.groupBy("pick").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_distinct(F.when(F.col("pick").isNotNull(), F.col("body"))).alias("distinct_bodies"))
-    total = F.sum("responses").over(Window.partitionBy())
-    return (per_pick.select("pick", "responses", "distinct_bodies",
-                            (F.col("responses") / total).alias("share"))
-            .where(F.col("pick").isNotNull()))
+    per_pick = per_pick.checkpoint(eager=True)
+    # The denominator is one number: sum it once rather than windowing every pick into one task.
+    total = per_pick.agg(F.sum("responses")).first()[0] or 0
+    return (per_pick.where(F.col("pick").isNotNull())
+            .select("pick", "responses", "distinct_bodies",
+                    (F.col("responses") / F.lit(float(total) if total else None)).alias("share")))
 
 
 # An ISO-8601 instant in UTC, such as 1987-06-02T11:23:45.123Z.

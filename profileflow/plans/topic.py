@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.functions.envelope import (
     decode_records, decode_records_legacy, encode_envelope, payload_members,
 )
 from profileflow.functions.json import complete_json_object, is_json_integer
-from profileflow.operators.ordered import missing_runs, with_prior_max
+from profileflow.operators.ordered import assign_ids, missing_runs, with_prior_max
 from profileflow.schemas import (
     DEVICES_SCHEMA, DEVICES_TOPIC, LEGACY_INTEGER_COLUMNS, LEGACY_USERS_SCHEMA, TOPIC_PREFIX, USER_COLUMNS, USERS_SCHEMA,
     USERS_TOPIC,
@@ -181,14 +181,23 @@ def write_topic_records(spark: SparkSession, base_dir: str, log_path: str | None
 
 
 def publish_lines(spark: SparkSession, lines: DataFrame, topic: str, log_path: str) -> DataFrame:
-    """Publish text lines in ``line_no`` order as bare records; returns them with their offsets."""
+    """Publish text lines in ``line_no`` order as bare records; returns them with their offsets.
+
+    The n-th line gets the n-th new offset of the topic, so lines and read-back
+    records are matched by rank; both ranks come from the bucketed id operator,
+    never from a window over the whole input.
+    """
+    starts = topics.next_offsets(spark, log_path, topic)
     records = topics.lines_as_records(lines, topic)
     topics.write_topic(records.select("topic", "key", "value", "line_no"), log_path=log_path,
                        order_by="line_no")
     published = topics.read_topic(spark, topic, log_path=log_path)
-    # Offsets follow line_no order, so the n-th offset is the n-th line.
-    offsets = published.select("offset", F.row_number().over(Window.orderBy("offset")).alias("_n"))
-    numbered = lines.select("line_no", F.row_number().over(Window.orderBy("line_no")).alias("_n"))
+    fresh = F.lit(True)
+    for partition, start in starts.items():
+        fresh = fresh & ((F.col("partition") != partition) | (F.col("offset") >= start))
+    published = published.where(fresh)
+    offsets = assign_ids(published.select("offset"), "offset", id_col="_n")
+    numbered = assign_ids(lines.select("line_no"), "line_no", id_col="_n")
     return numbered.join(offsets, "_n").join(published, "offset").select(
         "line_no", "topic", "key", "value", "partition", "offset")
 

@@ -75,6 +75,18 @@ def _next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
     return _scan_next_offsets(spark, log_path)
 
 
+def next_offsets(spark: SparkSession, log_path: str, topic: str) -> dict[int, int]:
+    """Next free offset of each partition of ``topic`` in the file log (empty for a new topic)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return {}
+    starts = _next_offsets(spark, log_path)
+    if starts is None:
+        return {}
+    # One row per partition of one topic.
+    return {r["partition"]: r["_start"] for r in starts.where(F.col("topic") == topic).collect()}
+
+
 def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str | None = None,
                 order_by: str | list[str] | None = None, partitions: int = 1) -> None:
     """Append ``records`` (topic, key, value) to the log, each to the topic its row names.

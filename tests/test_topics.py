@@ -35,3 +35,15 @@ def test_kafka_options():
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "sqlite-users",
                     "startingOffsets": "earliest", "failOnDataLoss": "false"}
     assert topics.kafka_read_options("b:1", "t", ending="latest")["endingOffsets"] == "latest"
+
+
+def test_publish_lines_twice_returns_each_runs_records(spark):
+    from profileflow.plans.topic import publish_lines
+
+    log = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
+    # Made up for the test: typed lines, including an empty one and a repeat.
+    lines = spark.createDataFrame([(1, "a"), (2, ""), (3, "a"), (4, " x\\t")], "line_no long, line string")
+    first = {r.line_no: (r.offset, bytes(r.value)) for r in publish_lines(spark, lines, "t", log).collect()}
+    assert first == {1: (0, b"a"), 2: (1, b""), 3: (2, b"a"), 4: (3, b" x\\t")}
+    second = {r.line_no: r.offset for r in publish_lines(spark, lines, "t", log).collect()}
+    assert second == {1: 4, 2: 5, 3: 6, 4: 7}
