@@ -81,6 +81,24 @@ def reject_reason(doc: Column, p: Column) -> Column:
     )
 
 
+def full_name(first: Column, last: Column, compat: bool = False) -> Column:
+    """First name, one space, last name; NULL if either part is NULL.
+
+    With ``compat`` a missing part is written as the text ``None``, as the legacy
+    loader's string formatting did. No trimming or case change either way.
+    """
+    if compat:
+        first, last = F.coalesce(first, F.lit("None")), F.coalesce(last, F.lit("None"))
+    return F.concat(first, F.lit(" "), last)
+
+
+def street_address(number: Column, name: Column, city: Column, compat: bool = False) -> Column:
+    """``<number> <street name>, <city>``; NULL if any part is NULL (``None`` for the number with ``compat``)."""
+    if compat:
+        number = F.coalesce(number, F.lit("None"))
+    return F.concat(number, F.lit(" "), name, F.lit(", "), city)
+
+
 def profile_columns(p: Column, compat: bool = False) -> list[Column]:
     """The eleven profile columns of one profile struct, in table order.
 
@@ -91,18 +109,14 @@ def profile_columns(p: Column, compat: bool = False) -> list[Column]:
     def text(path: str) -> Column:
         return as_text(_leaf(p, path))
 
-    first, last, number = text("name.first"), text("name.last"), text("location.street.number")
     state, country = text("location.state"), text("location.country")
     if compat:
-        none = F.lit("None")
-        first, last, number = (F.coalesce(first, none), F.coalesce(last, none),
-                               F.coalesce(number, none))
         state, country = country, state
     return [
-        F.concat(first, F.lit(" "), last).alias("full_name"),
+        full_name(text("name.first"), text("name.last"), compat).alias("full_name"),
         text("gender").alias("gender"),
-        F.concat(number, F.lit(" "), text("location.street.name"), F.lit(", "),
-                 text("location.city")).alias("street"),
+        street_address(text("location.street.number"), text("location.street.name"),
+                       text("location.city"), compat).alias("street"),
         state.alias("state"),
         country.alias("country"),
         text("location.timezone.offset").alias("timezone"),

@@ -75,6 +75,15 @@ def scan_after(df: DataFrame, after: int | None, id_col: str = "id") -> DataFram
     return df.where(F.col(id_col) > F.lit(after))
 
 
+def scan_incremental(table: DataFrame, id_col: str, after: int | None) -> DataFrame:
+    """Every column of the rows whose ``id_col`` exceeds ``after``: one capture poll's read.
+
+    Updates and deletes of rows at or below ``after`` are invisible to it, so it
+    relies on an insert-only table with rising ids.
+    """
+    return scan_after(table, after, id_col)
+
+
 def scan_users_after(spark: SparkSession, path: str, after: int | None) -> DataFrame:
     users = spark.read.parquet(path).select(*USER_COLUMNS)
     return scan_after(users, after)

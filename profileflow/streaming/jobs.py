@@ -81,6 +81,19 @@ def mirror_topic(records: DataFrame, output: str, checkpoint: str, available_now
     return _finish(_trigger(writer, available_now, interval).start(output), available_now)
 
 
+def write_csv_stream(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                     interval: str = "10 seconds") -> StreamingQuery:
+    """Append each micro-batch of ``rows`` as headerless CSV part files under ``path``.
+
+    The export dialect is Spark's CSV default. Refuses a new checkpoint over a
+    folder that already holds output.
+    """
+    refuse_stale_output(rows.sparkSession, path, checkpoint)
+    writer = (rows.writeStream.format("csv").option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _finish(_trigger(writer, available_now, interval).start(path), available_now)
+
+
 def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoint: str,
                   available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
     """The export job: decode users-topic records and append accepted rows as CSV.
@@ -95,14 +108,12 @@ def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoi
     accepted_cp, rejects_cp = os.path.join(checkpoint, "rows"), os.path.join(checkpoint, "rejects")
     refuse_stale_output(spark, csv_path, accepted_cp)
     refuse_stale_output(spark, rejects_path, rejects_cp)
-    rows = (decoded.where(F.col("reject_reason").isNull()).select(*USER_COLUMNS).writeStream
-            .format("csv").option("checkpointLocation", accepted_cp).outputMode("append"))
     rejects = (decoded.where(F.col("reject_reason").isNotNull())
                .select("partition", "offset", "reject_reason").writeStream
                .format("parquet").option("checkpointLocation", rejects_cp).outputMode("append"))
-    queries = [_trigger(rows, available_now, interval).start(csv_path),
-               _trigger(rejects, available_now, interval).start(rejects_path)]
-    return [_finish(q, available_now) for q in queries]
+    rows = write_csv_stream(decoded.where(F.col("reject_reason").isNull()).select(*USER_COLUMNS),
+                            csv_path, accepted_cp, available_now, interval)
+    return [rows, _finish(_trigger(rejects, available_now, interval).start(rejects_path), available_now)]
 
 
 # Largest batch key set broadcast when probing history; larger batches are joined by shuffle.
