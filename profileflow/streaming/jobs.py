@@ -150,41 +150,50 @@ def _last_id(spark: SparkSession, commits_path: str, before: int) -> int:
     return 0 if row["m"] is None else int(row["m"])
 
 
+def ingest_batch(batch: DataFrame, batch_id: int, users_path: str, quarantine_path: str,
+                 ledger_path: str, compat: bool = False) -> None:
+    """Ingest one micro-batch of landed answers; running it again rewrites the same rows.
+
+    Status-200 answers once per resp_id, minus those already ingested by earlier
+    batches (the ledger of resp_id and id), are validated, flattened and numbered
+    after the largest id of earlier batches, which a one-row-per-batch commit table
+    keeps. Rows, rejects, ledger entries and the commit row are written to
+    ``batch=<id>`` folders with overwrite, computed only from batches before this
+    one, so a replay gives the same rows with the same ids.
+    """
+    spark = batch.sparkSession
+    commits_path = ledger_path.rstrip("/") + "-commits"
+    fresh = batch.where(F.col("status") == 200).dropDuplicates(["resp_id"])
+    seen = _seen(_committed(spark, ledger_path, batch_id), fresh, "resp_id")
+    if seen is not None:
+        fresh = fresh.join(seen, "resp_id", "left_anti")
+    judged = judge(fresh, ["resp_id"], compat=compat).checkpoint(eager=True)
+    after = _last_id(spark, commits_path, batch_id)
+    numbered = number_accepted(judged, after).checkpoint(eager=True)
+    target = f"batch={batch_id}"
+    numbered.select(*USER_COLUMNS).write.mode("overwrite").parquet(os.path.join(users_path, target))
+    (judged.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
+     .write.mode("overwrite").parquet(os.path.join(quarantine_path, target)))
+    # The ledger and the commit row go last: a batch counts as done once they exist.
+    entries = numbered.select("resp_id", "id").unionByName(
+        judged.where(F.col("reject_reason").isNotNull())
+        .select("resp_id", F.lit(None).cast("bigint").alias("id")))
+    entries.write.mode("overwrite").parquet(os.path.join(ledger_path, target))
+    (numbered.agg(F.max("id").alias("last_id"))
+     .select(F.coalesce("last_id", F.lit(after).cast("bigint")).alias("last_id"))
+     .write.mode("overwrite").parquet(os.path.join(commits_path, target)))
+
+
 def ingest_stream(responses: DataFrame, users_path: str, quarantine_path: str, ledger_path: str,
                   checkpoint: str, available_now: bool = True, interval: str = "1 minute",
                   compat: bool = False) -> StreamingQuery:
-    """Continuous ingest of newly landed answers into the users table.
-
-    Each micro-batch: status-200 answers once per resp_id, minus those already
-    ingested by earlier batches (the ledger of resp_id and id); the rest is
-    validated, flattened and numbered after the largest id of earlier batches,
-    which a one-row-per-batch commit table keeps. Rows, rejects, ledger entries
-    and the commit row are written to ``batch=<id>`` folders with overwrite, so a
-    replayed batch rewrites the same rows with the same ids.
-    """
-    spark = responses.sparkSession
-    commits_path = ledger_path.rstrip("/") + "-commits"
+    """Continuous ingest of newly landed answers into the users table (see ``ingest_batch``).
 
+    Progress through the landed files is kept in ``checkpoint``; a restart resumes
+    after the last completed micro-batch and a replayed one changes nothing.
+    """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("status") == 200).dropDuplicates(["resp_id"])
-        seen = _seen(_committed(spark, ledger_path, batch_id), fresh, "resp_id")
-        if seen is not None:
-            fresh = fresh.join(seen, "resp_id", "left_anti")
-        judged = judge(fresh, ["resp_id"], compat=compat).checkpoint(eager=True)
-        after = _last_id(spark, commits_path, batch_id)
-        numbered = number_accepted(judged, after).checkpoint(eager=True)
-        target = f"batch={batch_id}"
-        numbered.select(*USER_COLUMNS).write.mode("overwrite").parquet(os.path.join(users_path, target))
-        (judged.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
-         .write.mode("overwrite").parquet(os.path.join(quarantine_path, target)))
-        # The ledger and the commit row go last: a batch counts as done once they exist.
-        entries = numbered.select("resp_id", "id").unionByName(
-            judged.where(F.col("reject_reason").isNotNull())
-            .select("resp_id", F.lit(None).cast("bigint").alias("id")))
-        entries.write.mode("overwrite").parquet(os.path.join(ledger_path, target))
-        (numbered.agg(F.max("id").alias("last_id"))
-         .select(F.coalesce("last_id", F.lit(after).cast("bigint")).alias("last_id"))
-         .write.mode("overwrite").parquet(os.path.join(commits_path, target)))
+        ingest_batch(batch, batch_id, users_path, quarantine_path, ledger_path, compat)
 
     writer = responses.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)

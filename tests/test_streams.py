@@ -90,3 +90,27 @@ def test_export_refuses_new_checkpoint_over_old_output(spark, tiny):
     before = spark.read.text(csv_path).count()
     jobs.export_stream(records, csv_path, rejects, os.path.join(work, "cp1"))
     assert spark.read.text(csv_path).count() == before
+
+
+def test_replayed_ingest_batches_change_nothing(spark, tiny):
+    answers = spark.read.parquet(os.path.join(tiny, "api_responses.parquet"))
+    ids = sorted(r.resp_id for r in answers.select("resp_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    first, second = answers.where(F.col("resp_id") <= cut), answers.where(F.col("resp_id") > cut)
+    work = tempfile.mkdtemp(prefix="ingest-replay-")
+    paths_ = [os.path.join(work, n) for n in ("users", "quarantine", "ledger")]
+
+    def table():
+        return canon(spark_rows(spark.read.parquet(paths_[0]).select(*USER_COLUMNS)))
+
+    jobs.ingest_batch(first, 0, *paths_)
+    jobs.ingest_batch(second, 1, *paths_)
+    before = table()
+    jobs.ingest_batch(second, 1, *paths_)
+    assert table() == before
+    jobs.ingest_batch(first, 0, *paths_)
+    assert table() == before
+    # A later batch carrying copies of answers already ingested adds nothing.
+    jobs.ingest_batch(first, 2, *paths_)
+    assert table() == before
+    assert sorted(r[0] for r in before) == list(range(1, len(before) + 1))
