@@ -57,29 +57,27 @@ def read_topic(spark: SparkSession, topics: str | list[str], *, log_path: str |
 OFFSETS_FOLDER = "_offsets"
 
 
-def _scan_next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
-    try:
-        existing = spark.read.schema(TOPIC_RECORD_SCHEMA).option("basePath", log_path).parquet(log_path)
-        return existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_start"))
-    except Exception as exc:  # an absent folder means an empty log
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def _next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """Next free offset per (topic, partition): from the small offsets table, else from the log."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(log_path, OFFSETS_FOLDER))
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.read.parquet(hpath.toString())
-    return _scan_next_offsets(spark, log_path)
+    """Next free offset per (topic, partition): from the small offsets table, else from the log.
+
+    None for a log that does not exist yet.
+    """
+    if not _exists(spark, log_path):
+        return None
+    offsets = os.path.join(log_path, OFFSETS_FOLDER)
+    if _exists(spark, offsets):
+        return spark.read.parquet(offsets)
+    existing = spark.read.schema(TOPIC_RECORD_SCHEMA).option("basePath", log_path).parquet(log_path)
+    return existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_start"))
 
 
 def next_offsets(spark: SparkSession, log_path: str, topic: str) -> dict[int, int]:
     """Next free offset of each partition of ``topic`` in the file log (empty for a new topic)."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return {}
     starts = _next_offsets(spark, log_path)
     if starts is None:
         return {}
