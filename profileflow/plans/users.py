@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from profileflow.functions.text import digits, email_norm, offset_minutes, trim_
 from profileflow.operators.clusters import connected_components
 from profileflow.operators.ordered import missing_runs
 from profileflow.schemas import DECLARED_LENGTHS, PROFILE_COLUMNS, USER_COLUMNS, USERS_SCHEMA
+from profileflow.session import scratch_dir
 from profileflow.sources import tables
 
 
@@ -189,11 +192,16 @@ def latest_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
     return newest.select("email_norm", "v.*")
 
 
-def latest_profile_per_email(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile table keyed by normalized email: stored rows merged with accepted answers."""
-    old = _users(spark, base_dir)
+def latest_profile_per_email(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Profile table keyed by normalized email: stored rows merged with accepted answers.
+
+    The merge is upserted into the profile table at ``table_path`` (a fresh one under
+    the checkpoint folder by default), which is returned.
+    """
+    table_path = table_path or os.path.join(scratch_dir(spark, "profiles"), "profiles")
     new = accepted_profiles(tables.api_responses(spark, base_dir), ["resp_id", "fetched_at"])
-    return latest_profiles(old, new)
+    table = upsert_latest_profiles(spark, table_path, _users(spark, base_dir), new)
+    return table.select("email_norm", "source", "source_id", *PROFILE_COLUMNS)
 
 
 def profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ def test_upsert_latest_profiles_is_idempotent(spark, tiny):
     answers = landing.accepted_profiles(landing.tables.api_responses(spark, tiny), ["resp_id", "fetched_at"])
     table = os.path.join(tempfile.mkdtemp(prefix="profiles-"), "profiles")
     first = users.upsert_latest_profiles(spark, table, _users(spark, tiny), answers)
-    expected = users.latest_profile_per_email(spark, tiny)
+    expected = users.latest_profiles(_users(spark, tiny), answers)
     cols = expected.columns
     assert canon(spark_rows(first.select(*cols))) == canon(spark_rows(expected))
     again = users.upsert_latest_profiles(spark, table, _users(spark, tiny), answers)
