@@ -4,8 +4,10 @@ Rows that share a key value are linked. Instead of emitting every pair within a
 key group, each row is linked to its key groups (a star per group), and labels
 are propagated to a fixed point: every round, each key group takes the smallest
 label of its rows and each row the smallest label of its groups. Per-group
-minima are partial aggregations, so a key shared by a large share of rows costs
-no more than any other. Labels are checkpointed every round to cut lineage.
+minima are partial aggregations. Returning a group's minimum to its rows is a
+join on the key, so groups with many rows (one email shared by a large share of
+rows) are salted: their rows are spread over ``salts`` sub-groups and only their
+minima are replicated. Labels are checkpointed every round to cut lineage.
 """
 
 from __future__ import annotations
@@ -17,27 +19,46 @@ from pyspark.sql import functions as F
 
 
 def connected_components(df: DataFrame, id_col: str, key_cols: list[str],
-                         max_rounds: int | None = None) -> DataFrame:
+                         max_rounds: int | None = None, hot_key_rows: int | None = None,
+                         salts: int = 32) -> DataFrame:
     """Add ``cluster_id`` (smallest ``id_col`` of the component) to each row of ``df``.
 
     ``df`` holds one row per ``id_col`` with the linking keys; a NULL key never
-    links, and each key column only links to the same column. Rounds continue
-    until no label changes; ``max_rounds`` exists only as a guard for callers and
-    is unset by default.
+    links, and each key column only links to the same column. A key with more
+    than ``hot_key_rows`` rows (by default a quarter of an even shuffle
+    partition's share) is salted. Rounds continue until no label changes;
+    ``max_rounds`` exists only as a guard for callers and is unset by default.
     """
+    spark = df.sparkSession
     # The rows and their keys are read every round: evaluate them once.
     nodes = df.select(id_col, *key_cols).checkpoint(eager=True)
     members = reduce(DataFrame.unionByName, [
         nodes.where(F.col(key).isNotNull())
         .select(id_col, F.concat(F.lit(f"{i}:"), F.col(key).cast("string")).alias("_key"))
-        for i, key in enumerate(key_cols)]).checkpoint(eager=True)
+        for i, key in enumerate(key_cols)])
+    sizes = members.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
+    if hot_key_rows is None:
+        total = sizes.agg(F.sum("_rows")).first()[0] or 0
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot_key_rows = max(1000, total // (4 * partitions))
+    # At most total / hot_key_rows keys can be hot, so this list has a known bound.
+    hot = sizes.where(F.col("_rows") > hot_key_rows).select("_key", F.lit(True).alias("_hot"))
+    members = (members.join(F.broadcast(hot), "_key", "left")
+               .select(id_col, "_key", F.when(F.col("_hot"), F.pmod(F.hash(id_col), F.lit(salts)))
+                       .otherwise(F.lit(0)).alias("_salt"))
+               .checkpoint(eager=True))
+    salt_range = F.array(*[F.lit(i) for i in range(salts)])
     labels = nodes.select(id_col, F.col(id_col).alias("label"))
     rounds = 0
     while True:
         rounds += 1
         group_min = (members.join(labels, id_col).groupBy("_key")
                      .agg(F.min("label").alias("_group_label")))
-        offered = (members.join(group_min, "_key").groupBy(id_col)
+        fanned = (group_min.join(F.broadcast(hot), "_key", "left")
+                  .select("_key", "_group_label",
+                          F.explode(F.when(F.col("_hot"), salt_range).otherwise(F.array(F.lit(0))))
+                          .alias("_salt")))
+        offered = (members.join(fanned, ["_key", "_salt"]).groupBy(id_col)
                    .agg(F.min("_group_label").alias("_offered")))
         updated = labels.join(offered, id_col, "left").select(
             id_col,

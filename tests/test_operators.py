@@ -87,3 +87,6 @@ def test_connected_components_matches_union_find(spark):
     df = spark.createDataFrame(rows, "id long, e string, p string, c string")
     got = {r.id: r.cluster_id for r in connected_components(df, "id", ["e", "p", "c"]).collect()}
     assert got == expected
+    # Every key with more than two rows salted: the same components.
+    salted = connected_components(df, "id", ["e", "p", "c"], hot_key_rows=2, salts=4)
+    assert {r.id: r.cluster_id for r in salted.collect()} == expected
