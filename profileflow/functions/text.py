@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 @F.pandas_udf(T.StringType())
 def _nfc_lower(s: pd.Series) -> pd.Series:
-    # Spark has no Unicode normalization function; this vectorized helper does
-    # NFC composition and lower-casing per Arrow batch.
+    # Used only when ICU is not on the classpath: NFC composition and lower-casing
+    # per Arrow batch in Python.
     return s.map(lambda x: None if x is None else unicodedata.normalize("NFC", x).lower())
 
 
+@functools.lru_cache(maxsize=1)
+def _icu_available() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("com.ibm.icu.text.Normalizer")
+        return True
+    except Exception:  # no ICU on the classpath: fall back to Python
+        return False
+
+
+def nfc(c: Column) -> Column:
+    """Unicode NFC composition of a text column, on the JVM.
+
+    Spark has no normalization function, but it ships ICU (used for collations),
+    whose static ``Normalizer.compose(text, false)`` is NFC; ``reflect`` calls it.
+    Only values with non-ASCII characters are passed to it, as ASCII text is
+    already in NFC.
+    """
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(c.rlike(r"[^\x00-\x7F]"), composed).otherwise(c)
+
+
 def trim_white(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks, Unicode spaces)."""
     return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
 
 
 def email_norm(email: Column) -> Column:
-    """Email without surrounding white space, in NFC form, lower-cased; NULL stays NULL.
-
-    Plain ASCII addresses are handled on the JVM; only addresses with other
-    characters go through the Python normalizer.
-    """
+    """Email without surrounding white space, in NFC form, lower-cased; NULL stays NULL."""
     t = trim_white(email)
+    if _icu_available():
+        return F.lower(nfc(t))
     return F.when(t.rlike(r"[^\x00-\x7F]"), _nfc_lower(t)).otherwise(F.lower(t))
 
 

@@ -114,3 +114,19 @@ def test_envelope_decoding_rules(spark):
     assert (legacy[2].id, legacy[2].age) == (None, 30)
     assert (legacy[3].id, legacy[3].age) == (1, None)
     assert all(legacy[i].id is None for i in (4, 5, 6, 7, 8, 9))
+
+
+def test_email_norm_paths_agree(spark, monkeypatch):
+    import unicodedata
+
+    from profileflow.functions import text
+
+    # Made up for the test: addresses in composed and decomposed form, with spaces and case.
+    emails = ["  Zoë@Example.com ", "Zoë@example.com", "plain@x.org", None, "\tÅSA@x.se",
+              "한@x.kr", "한@x.kr"]
+    df = spark.createDataFrame([(e,) for e in emails], "email string")
+    expected = [None if e is None else unicodedata.normalize("NFC", e.strip()).lower() for e in emails]
+    jvm = [r.n for r in df.select(text.email_norm(F.col("email")).alias("n")).collect()]
+    monkeypatch.setattr(text, "_icu_available", lambda: False)
+    python = [r.n for r in df.select(text.email_norm(F.col("email")).alias("n")).collect()]
+    assert jvm == expected and python == expected
