@@ -82,16 +82,18 @@ def mirror_topic(records: DataFrame, output: str, checkpoint: str, available_now
 
 
 def write_csv_stream(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                     interval: str = "10 seconds") -> StreamingQuery:
+                     interval: str = "10 seconds", wait: bool = True) -> StreamingQuery:
     """Append each micro-batch of ``rows`` as headerless CSV part files under ``path``.
 
     The export dialect is Spark's CSV default. Refuses a new checkpoint over a
-    folder that already holds output.
+    folder that already holds output. With ``wait`` off the query is returned
+    running, so several sinks can progress together.
     """
     refuse_stale_output(rows.sparkSession, path, checkpoint)
     writer = (rows.writeStream.format("csv").option("checkpointLocation", checkpoint)
               .outputMode("append"))
-    return _finish(_trigger(writer, available_now, interval).start(path), available_now)
+    query = _trigger(writer, available_now, interval).start(path)
+    return _finish(query, available_now) if wait else query
 
 
 def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoint: str,
@@ -111,9 +113,11 @@ def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoi
     rejects = (decoded.where(F.col("reject_reason").isNotNull())
                .select("partition", "offset", "reject_reason").writeStream
                .format("parquet").option("checkpointLocation", rejects_cp).outputMode("append"))
-    rows = write_csv_stream(decoded.where(F.col("reject_reason").isNull()).select(*USER_COLUMNS),
-                            csv_path, accepted_cp, available_now, interval)
-    return [rows, _finish(_trigger(rejects, available_now, interval).start(rejects_path), available_now)]
+    queries = [write_csv_stream(decoded.where(F.col("reject_reason").isNull()).select(*USER_COLUMNS),
+                                csv_path, accepted_cp, available_now, interval, wait=False),
+               _trigger(rejects, available_now, interval).start(rejects_path)]
+    # Both sinks run side by side; a bounded run returns once both have finished.
+    return [_finish(q, available_now) for q in queries]
 
 
 # Largest batch key set broadcast when probing history; larger batches are joined by shuffle.
