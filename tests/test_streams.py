@@ -114,3 +114,32 @@ def test_replayed_ingest_batches_change_nothing(spark, tiny):
     jobs.ingest_batch(first, 2, *paths_)
     assert table() == before
     assert sorted(r[0] for r in before) == list(range(1, len(before) + 1))
+
+
+def test_capture_stream_restarts_and_ignores_edits(spark, tiny):
+    from profileflow.schemas import USERS_SCHEMA, USERS_TOPIC
+    from profileflow.sources import topics
+
+    users = spark.read.parquet(os.path.join(tiny, "user_rows.parquet")).select(*USER_COLUMNS)
+    ids = sorted(r.id for r in users.select("id").collect())[:8]
+    work = tempfile.mkdtemp(prefix="capture-")
+    table, log, state, cp = (os.path.join(work, n) for n in ("users", "log", "state", "checkpoint"))
+
+    def run():
+        stream = spark.readStream.schema(USERS_SCHEMA).parquet(table)
+        jobs.capture_stream(stream, log, state, cp)
+        records = topics.read_topic(spark, USERS_TOPIC, log_path=log)
+        return records.select(F.get_json_object(F.col("value").cast("string"), "$.payload.id")
+                              .cast("bigint").alias("id"), "offset").collect()
+
+    users.where(F.col("id").isin(ids[:5])).write.mode("append").parquet(table)
+    assert sorted(r.id for r in run()) == ids[:5]
+    users.where(F.col("id").isin(ids[5:8])).write.mode("append").parquet(table)
+    after_two = run()
+    assert sorted(r.id for r in after_two) == ids[:8]
+    assert [r.id for r in sorted(after_two, key=lambda r: r.offset)] == ids[:8]
+    assert len(run()) == 8
+    # An edited copy of an already captured row is not published again.
+    users.where(F.col("id") == ids[0]).withColumn("full_name", F.lit("Edited")) \
+        .write.mode("append").parquet(table)
+    assert len(run()) == 8
