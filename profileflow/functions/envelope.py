@@ -117,11 +117,11 @@ def decode_records(records: DataFrame, schema: T.StructType, keep: list[str]) ->
     parsed = _parsed(records, keep, schema)
     payload = F.col("_payload")
     reason = envelope_reject_reason(F.col("_value"), F.col("_doc"), payload, schema)
-    judged = parsed.select(*keep, "_payload", reason.alias("reject_reason"))
+    classified = parsed.select(*keep, "_payload", reason.alias("reject_reason"))
     accepted = F.col("reject_reason").isNull()
     cols = [F.when(accepted, _typed(payload.getField(f.name), f.dataType)).alias(f.name)
             for f in schema.fields]
-    return judged.select(*keep, F.inline(F.array(F.struct(*cols, "reject_reason"))))
+    return classified.select(*keep, F.inline(F.array(F.struct(*cols, "reject_reason"))))
 
 
 def decode_records_legacy(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:

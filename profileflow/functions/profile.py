@@ -142,9 +142,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def judge(responses: DataFrame, keep: list[str] | None = None, compat: bool = False,
+def classify_answers(responses: DataFrame, keep: list[str] | None = None, compat: bool = False,
           columns: bool = True, extra: list[Column] | None = None) -> DataFrame:
-    """Parse and judge status-200 answers in one pass.
+    """Parse and classify status-200 answers in one pass.
 
     Output: ``keep`` columns, ``reject_reason`` and (with ``columns``) the eleven
     profile columns, one row per input row. The derived columns come out of a
@@ -164,29 +164,29 @@ def judge(responses: DataFrame, keep: list[str] | None = None, compat: bool = Fa
     return profiled.select(*keep, F.inline(F.array(F.struct(*derived))))
 
 
-def once_per_answer(judged: DataFrame, key: str = "resp_id") -> DataFrame:
+def once_per_answer(classified: DataFrame, key: str = "resp_id") -> DataFrame:
     """One row per answer: repeated landings are identical copies, so any copy will do."""
-    return judged.dropDuplicates([key])
+    return classified.dropDuplicates([key])
 
 
 def validated(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``resp_id`` (and ``keep``) with ``reject_reason`` for every status-200 answer, once each."""
     keep = keep or ["resp_id"]
-    return once_per_answer(judge(responses, keep, columns=False))
+    return once_per_answer(classify_answers(responses, keep, columns=False))
 
 
 def accepted_profiles(responses: DataFrame, keep: list[str] | None = None,
                       compat: bool = False) -> DataFrame:
     """Accepted answers, once per ``resp_id``, flattened from their first profile."""
     keep = keep or ["resp_id"]
-    judged = once_per_answer(judge(responses, keep, compat=compat))
-    return judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    classified = once_per_answer(classify_answers(responses, keep, compat=compat))
+    return classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def every_result(responses: DataFrame) -> DataFrame:
     """Every element of ``results`` of accepted answers, flattened, with its 0-based position."""
-    judged = once_per_answer(judge(responses, ["resp_id", "body"], columns=False))
-    accepted = judged.where(F.col("reject_reason").isNull())
+    classified = once_per_answer(classify_answers(responses, ["resp_id", "body"], columns=False))
+    accepted = classified.where(F.col("reject_reason").isNull())
     doc = parsed_body(F.col("body"))
     elements = accepted.select(
         "resp_id", F.posexplode(F.try_variant_get(doc, "$.results", "array<variant>"))

@@ -3,7 +3,7 @@
 Status-200 answers are taken once per ``resp_id``, validated and flattened in
 one pass over the bodies. Accepted answers are numbered after the table's
 largest id in ``resp_id`` order and appended; rejects go to a quarantine table
-with their reason. The judged answers are checkpointed once, so numbering,
+with their reason. The classified answers are checkpointed once, so numbering,
 appending and quarantining do not parse the bodies again, and a lost executor
 recomputes nothing upstream of the checkpoint.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.functions.profile import judge, once_per_answer
+from profileflow.functions.profile import classify_answers, once_per_answer
 from profileflow.operators.ordered import assign_ids
 from profileflow.schemas import PROFILE_COLUMNS, USER_COLUMNS
 from profileflow.sources import tables
@@ -25,14 +25,14 @@ def max_id(spark: SparkSession, users_path: str) -> int:
     return 0 if row is None or row["m"] is None else int(row["m"])
 
 
-def judged_answers(responses: DataFrame, compat: bool = False) -> DataFrame:
+def classified_answers(responses: DataFrame, compat: bool = False) -> DataFrame:
     """Status-200 answers once per resp_id with reject reason and profile columns."""
-    return once_per_answer(judge(responses, ["resp_id"], compat=compat))
+    return once_per_answer(classify_answers(responses, ["resp_id"], compat=compat))
 
 
-def number_accepted(judged: DataFrame, after: int) -> DataFrame:
+def number_accepted(classified: DataFrame, after: int) -> DataFrame:
     """Accepted answers with ids ``after`` + 1, + 2, ... in resp_id order."""
-    accepted = judged.where(F.col("reject_reason").isNull())
+    accepted = classified.where(F.col("reject_reason").isNull())
     numbered = assign_ids(accepted, "resp_id", after=after)
     return numbered.select("id", "resp_id", *PROFILE_COLUMNS)
 
@@ -48,9 +48,9 @@ def ingest(responses: DataFrame, users_path: str, quarantine_path: str,
     """
     spark = responses.sparkSession
     tables.ensure_table(spark, users_path)
-    judged = judged_answers(responses, compat).checkpoint(eager=True)
-    numbered = number_accepted(judged, max_id(spark, users_path)).checkpoint(eager=True)
+    classified = classified_answers(responses, compat).checkpoint(eager=True)
+    numbered = number_accepted(classified, max_id(spark, users_path)).checkpoint(eager=True)
     tables.append_rows(numbered.select(*USER_COLUMNS), users_path)
-    (judged.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
+    (classified.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
      .write.mode("append").parquet(quarantine_path))
     return numbered

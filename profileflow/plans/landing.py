@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profileflow.functions.profile import (
-    accepted_profiles, every_result, judge, once_per_answer, parsed_body, results_count, spread,
-    validated,
+    accepted_profiles, classify_answers, every_result, once_per_answer, parsed_body, results_count,
+    spread, validated,
 )
 from profileflow.functions.text import email_norm, utc_day, utc_hour, utc_minute
 from profileflow.operators.ordered import assign_ids, missing_runs
@@ -48,9 +48,9 @@ def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_result_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted answers holding more than one profile, and how many profiles are dropped."""
-    judged = once_per_answer(judge(_answers(spark, base_dir), ["resp_id"], columns=False,
+    classified = once_per_answer(classify_answers(_answers(spark, base_dir), ["resp_id"], columns=False,
                                    extra=[results_count(F.col("_doc")).alias("results")]))
-    multi = judged.where(F.col("reject_reason").isNull() & (F.col("results") > 1))
+    multi = classified.where(F.col("reject_reason").isNull() & (F.col("results") > 1))
     return multi.select("resp_id", F.col("results").cast("int").alias("results"),
                         (F.col("results") - 1).cast("int").alias("dropped"))
 
@@ -116,8 +116,8 @@ def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_report_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily rejected answers by reason, with the day's candidate count."""
-    judged = validated(_answers(spark, base_dir), ["resp_id", "fetched_at"])
-    daily = judged.select(utc_day(F.col("fetched_at")).alias("day"), "reject_reason")
+    classified = validated(_answers(spark, base_dir), ["resp_id", "fetched_at"])
+    daily = classified.select(utc_day(F.col("fetched_at")).alias("day"), "reject_reason")
     per_reason = daily.groupBy("day", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
     totals = per_reason.select(
         "day", "reject_reason", "n",
@@ -245,8 +245,8 @@ def assign_profile_ids(spark: SparkSession, base_dir: str, after: int = 1000) ->
 
 def ingest_per_minute(responses: DataFrame) -> DataFrame:
     """Accepted answers per UTC minute of fetch time (the batch form of the streaming count)."""
-    judged = validated(responses, ["resp_id", "fetched_at"])
-    return (judged.where(F.col("reject_reason").isNull())
+    classified = validated(responses, ["resp_id", "fetched_at"])
+    return (classified.where(F.col("reject_reason").isNull())
             .groupBy(utc_minute(F.col("fetched_at")).alias("minute"))
             .agg(F.count(F.lit(1)).alias("accepted")))
 
@@ -266,11 +266,11 @@ def ingest_funnel_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.count(F.when(F.col("status").isNull(), 1)).alias("transport_failures"),
                    F.count(F.when(F.col("status") != 200, 1)).alias("not_ok"),
                    F.count(F.when(F.col("status") == 200, 1)).alias("candidates")))
-    judged = (validated(answers, ["resp_id", "fetched_at"])
+    classified = (validated(answers, ["resp_id", "fetched_at"])
               .groupBy(utc_day(F.col("fetched_at")).alias("day"))
               .agg(F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("accepted"),
                    F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejected")))
-    return (landed.join(judged, "day", "left")
+    return (landed.join(classified, "day", "left")
             .select("day", "attempts", "transport_failures", "not_ok", "candidates",
                     F.coalesce("accepted", F.lit(0)).alias("accepted"),
                     F.coalesce("rejected", F.lit(0)).alias("rejected")))
@@ -345,7 +345,7 @@ _LEAF_PATHS = ["gender", "name.first", "name.last", "location.street.number", "l
                "email", "dob.date", "dob.age", "phone", "cell"]
 
 
-def _judged_sql(extra: str = "") -> str:
+def _classified_sql(extra: str = "") -> str:
     """DuckDB SQL: status-200 answers once each, the body when it is one JSON object, and the reason."""
     missing = " OR ".join(f"json_type(body, '$.results[0].{p}') IS NULL" for p in _LEAF_PATHS)
     return f"""
@@ -384,14 +384,14 @@ def _profile_sql(prefix: str, compat: bool = False) -> str:
         f"{leaf('phone')} AS phone", f"{leaf('cell')} AS cell"])
 
 
-VALIDATE_PROFILES_SQL = f"SELECT resp_id, reject_reason FROM ({_judged_sql()})"
+VALIDATE_PROFILES_SQL = f"SELECT resp_id, reject_reason FROM ({_classified_sql()})"
 
 FLATTEN_PROFILES_SQL = f"""
-SELECT resp_id, {_profile_sql('$.results[0]')} FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+SELECT resp_id, {_profile_sql('$.results[0]')} FROM ({_classified_sql()}) WHERE reject_reason IS NULL
 """
 
 FLATTEN_ALL_RESULTS_SQL = f"""
-WITH a AS (SELECT resp_id, body FROM ({_judged_sql()}) WHERE reject_reason IS NULL),
+WITH a AS (SELECT resp_id, body FROM ({_classified_sql()}) WHERE reject_reason IS NULL),
 e AS (SELECT resp_id, CAST(pos AS INT) AS position, json_extract(body, '$.results[' || pos || ']') AS body
       FROM a, range(CAST(json_array_length(body, '$.results') AS BIGINT)) r(pos))
 SELECT resp_id, position, {_profile_sql('$')} FROM e
@@ -410,11 +410,11 @@ FROM j
 MULTI_RESULT_RESPONSES_SQL = f"""
 SELECT resp_id, CAST(json_array_length(body, '$.results') AS INT) AS results,
        CAST(json_array_length(body, '$.results') - 1 AS INT) AS dropped
-FROM ({_judged_sql()}) WHERE reject_reason IS NULL AND json_array_length(body, '$.results') > 1
+FROM ({_classified_sql()}) WHERE reject_reason IS NULL AND json_array_length(body, '$.results') > 1
 """
 
 REJECT_REPORT_BY_DAY_SQL = f"""
-WITH d AS (SELECT CAST(fetched_at AS DATE) AS day, reject_reason FROM ({_judged_sql()}))
+WITH d AS (SELECT CAST(fetched_at AS DATE) AS day, reject_reason FROM ({_classified_sql()}))
 SELECT day, reject_reason, count(*) AS rejects,
        (SELECT count(*) FROM d d2 WHERE d2.day = d.day) AS candidates
 FROM d WHERE reject_reason IS NOT NULL GROUP BY day, reject_reason
@@ -422,12 +422,12 @@ FROM d WHERE reject_reason IS NOT NULL GROUP BY day, reject_reason
 
 INGEST_LANDED_RESPONSES_SQL = f"""
 SELECT row_number() OVER (ORDER BY resp_id) AS id, resp_id, {_profile_sql('$.results[0]')}
-FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+FROM ({_classified_sql()}) WHERE reject_reason IS NULL
 """
 
 INGEST_LANDED_RESPONSES_COMPAT_SQL = f"""
 SELECT row_number() OVER (ORDER BY resp_id) AS id, resp_id, {_profile_sql('$.results[0]', compat=True)}
-FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+FROM ({_classified_sql()}) WHERE reject_reason IS NULL
 """
 
 _TRIMMED = ", ".join(f"trim({c}, ' ') AS {c}" if c != "age" else c for c in
@@ -442,7 +442,7 @@ RESPONSES_TO_CSV_COMPAT_SQL = (
 
 INGEST_RATE_PER_MINUTE_SQL = f"""
 SELECT date_trunc('minute', fetched_at) AS minute, count(*) AS accepted
-FROM ({_judged_sql()}) WHERE reject_reason IS NULL GROUP BY 1
+FROM ({_classified_sql()}) WHERE reject_reason IS NULL GROUP BY 1
 """
 
 UNANSWERED_REQUESTS_SQL = """
@@ -457,13 +457,13 @@ _EMAIL_NORM_SQL = "lower(nfc_normalize(regexp_replace(email, '^\\s+|\\s+$', '',
 TOP_REPEATED_PROFILES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY answers DESC, email_norm) AS INT) AS rank, email_norm, answers FROM (
   SELECT {_EMAIL_NORM_SQL} AS email_norm, count(*) AS answers
-  FROM (SELECT {_profile_sql('$.results[0]')} FROM ({_judged_sql()}) WHERE reject_reason IS NULL)
+  FROM (SELECT {_profile_sql('$.results[0]')} FROM ({_classified_sql()}) WHERE reject_reason IS NULL)
   WHERE email IS NOT NULL GROUP BY 1)
 ORDER BY answers DESC, email_norm LIMIT 10
 """
 
 _ACCEPTED_SQL = f"""
-SELECT resp_id, fetched_at, {_profile_sql('$.results[0]')} FROM ({_judged_sql()}) WHERE reject_reason IS NULL
+SELECT resp_id, fetched_at, {_profile_sql('$.results[0]')} FROM ({_classified_sql()}) WHERE reject_reason IS NULL
 """
 
 _PROFILE_LIST = "full_name, gender, street, state, country, timezone, email, dob, age, phone, cell"
@@ -498,7 +498,7 @@ d AS (SELECT CAST(fetched_at AS DATE) AS day, count(*) AS attempts,
              count(*) FILTER (WHERE status <> 200) AS not_ok,
              count(*) FILTER (WHERE status = 200) AS candidates FROM l GROUP BY 1),
 j AS (SELECT CAST(fetched_at AS DATE) AS day, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
-             count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected FROM ({_judged_sql()}) GROUP BY 1)
+             count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected FROM ({_classified_sql()}) GROUP BY 1)
 SELECT d.day, attempts, transport_failures, not_ok, candidates, coalesce(accepted, 0) AS accepted,
        coalesce(rejected, 0) AS rejected
 FROM d LEFT JOIN j USING (day)

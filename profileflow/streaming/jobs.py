@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from profileflow.functions.envelope import decode_records, encode_envelope
-from profileflow.functions.profile import judge
+from profileflow.functions.profile import classify_answers
 from profileflow.functions.text import utc_minute
 from profileflow.operators.ingest import number_accepted
 from profileflow.schemas import USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
@@ -171,16 +171,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, users_path: str, quarantine_pa
     seen = _seen(_committed(spark, ledger_path, batch_id), fresh, "resp_id")
     if seen is not None:
         fresh = fresh.join(seen, "resp_id", "left_anti")
-    judged = judge(fresh, ["resp_id"], compat=compat).checkpoint(eager=True)
+    classified = classify_answers(fresh, ["resp_id"], compat=compat).checkpoint(eager=True)
     after = _last_id(spark, commits_path, batch_id)
-    numbered = number_accepted(judged, after).checkpoint(eager=True)
+    numbered = number_accepted(classified, after).checkpoint(eager=True)
     target = f"batch={batch_id}"
     numbered.select(*USER_COLUMNS).write.mode("overwrite").parquet(os.path.join(users_path, target))
-    (judged.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
+    (classified.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
      .write.mode("overwrite").parquet(os.path.join(quarantine_path, target)))
     # The ledger and the commit row go last: a batch counts as done once they exist.
     entries = numbered.select("resp_id", "id").unionByName(
-        judged.where(F.col("reject_reason").isNotNull())
+        classified.where(F.col("reject_reason").isNotNull())
         .select("resp_id", F.lit(None).cast("bigint").alias("id")))
     entries.write.mode("overwrite").parquet(os.path.join(ledger_path, target))
     (numbered.agg(F.max("id").alias("last_id"))
@@ -297,8 +297,8 @@ def accepted_answers_stream(responses: DataFrame, lateness: str = "49 hours") ->
     """Accepted status-200 answers from a landed-answer stream, a repeated landing dropped."""
     once = (responses.where(F.col("status") == 200).withWatermark("fetched_at", lateness)
             .dropDuplicatesWithinWatermark(["resp_id"]))
-    judged = judge(once, ["resp_id", "fetched_at"], columns=False)
-    return judged.where(F.col("reject_reason").isNull())
+    classified = classify_answers(once, ["resp_id", "fetched_at"], columns=False)
+    return classified.where(F.col("reject_reason").isNull())
 
 
 def unanswered_requests(requests: DataFrame, responses: DataFrame, window_s: int = 600) -> DataFrame:
