@@ -22,6 +22,12 @@ from profileflow.streaming import jobs
 
 
 def _landed(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    """A landed table as a file stream: its folder of part files, or a single file by name."""
+    path = os.path.join(base_dir, f"{name}.parquet")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return jobs.stream_files(spark, path, schema)
     return jobs.stream_files(spark, base_dir, schema, name_glob=f"{name}.parquet")
 
 

@@ -23,6 +23,7 @@ from profileflow.functions.text import utc_minute
 from profileflow.operators.ingest import number_accepted
 from profileflow.schemas import USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
 from profileflow.sources import topics
+from profileflow.sources.csv import write_csv
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, name_glob: str | None = None,
@@ -97,27 +98,35 @@ def write_csv_stream(rows: DataFrame, path: str, checkpoint: str, available_now:
 
 
 def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoint: str,
-                  available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
+                  available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """The export job: decode users-topic records and append accepted rows as CSV.
 
-    Rejected records go with partition, offset and reason to ``rejects_path``.
-    Each sink has its own checkpoint under ``checkpoint``; both refuse to start
-    fresh over a folder that already holds output.
+    Each micro-batch is decoded once; accepted rows are written as headerless CSV
+    part files under ``csv_path/batch=<id>`` and rejected records, with partition,
+    offset and reason, under ``rejects_path/batch=<id>``. Both are overwritten when
+    a batch is replayed, so a restart loses and repeats nothing. Refuses a new
+    checkpoint over output folders that already hold files.
     """
     spark = records.sparkSession
-    users = subscribe(records, USERS_TOPIC)
-    decoded = decode_records(users, USERS_SCHEMA, ["partition", "offset"])
-    accepted_cp, rejects_cp = os.path.join(checkpoint, "rows"), os.path.join(checkpoint, "rejects")
-    refuse_stale_output(spark, csv_path, accepted_cp)
-    refuse_stale_output(spark, rejects_path, rejects_cp)
-    rejects = (decoded.where(F.col("reject_reason").isNotNull())
-               .select("partition", "offset", "reject_reason").writeStream
-               .format("parquet").option("checkpointLocation", rejects_cp).outputMode("append"))
-    queries = [write_csv_stream(decoded.where(F.col("reject_reason").isNull()).select(*USER_COLUMNS),
-                                csv_path, accepted_cp, available_now, interval, wait=False),
-               _trigger(rejects, available_now, interval).start(rejects_path)]
-    # Both sinks run side by side; a bounded run returns once both have finished.
-    return [_finish(q, available_now) for q in queries]
+    refuse_stale_output(spark, csv_path, checkpoint)
+    refuse_stale_output(spark, rejects_path, checkpoint)
+    decoded = decode_records(subscribe(records, USERS_TOPIC), USERS_SCHEMA, ["partition", "offset"])
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # Kept for the two writes below; a lost block is recomputed from the replayable source.
+        batch.persist()
+        try:
+            target = f"batch={batch_id}"
+            write_csv(batch.where(F.col("reject_reason").isNull()).select(*USER_COLUMNS),
+                      os.path.join(csv_path, target), mode="overwrite")
+            (batch.where(F.col("reject_reason").isNotNull())
+             .select("partition", "offset", "reject_reason")
+             .write.mode("overwrite").parquet(os.path.join(rejects_path, target)))
+        finally:
+            batch.unpersist()
+
+    writer = decoded.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
 # Largest batch key set broadcast when probing history; larger batches are joined by shuffle.
