@@ -184,13 +184,16 @@ def accepted_profiles(responses: DataFrame, keep: list[str] | None = None,
 
 
 def every_result(responses: DataFrame) -> DataFrame:
-    """Every element of ``results`` of accepted answers, flattened, with its 0-based position."""
-    classified = once_per_answer(classify_answers(responses, ["resp_id", "body"], columns=False))
+    """Every element of ``results`` of accepted answers, flattened, with its 0-based position.
+
+    Answers are taken once per resp_id before parsing, so each body is parsed
+    once: the same pass yields the reject reason and the ``results`` array.
+    """
+    once = once_per_answer(responses.where(F.col("status") == 200).select("resp_id", "status", "body"))
+    results = F.try_variant_get(F.col("_doc"), "$.results", "array<variant>").alias("_results")
+    classified = classify_answers(once, ["resp_id"], columns=False, extra=[results])
     accepted = classified.where(F.col("reject_reason").isNull())
-    doc = parsed_body(F.col("body"))
-    elements = accepted.select(
-        "resp_id", F.posexplode(F.try_variant_get(doc, "$.results", "array<variant>"))
-        .alias("position", "_e"))
+    elements = accepted.select("resp_id", F.posexplode("_results").alias("position", "_e"))
     profiles = elements.select("resp_id", "position",
                                F.try_variant_get(F.col("_e"), "$", PROFILE_LEAVES_TYPE).alias("_p"))
     return profiles.select("resp_id", F.col("position").cast("int").alias("position"),
