@@ -71,7 +71,8 @@ def fetch_retry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.max("attempt").alias("last_attempt"),
         F.max_by("status", F.struct("attempt", "resp_id")).alias("final_status"),
-        F.max(F.when(F.col("status").isNotNull() & (F.col("status") != 200), 1)
+        # A failed attempt: an HTTP status other than 200, or none at all (transport failure).
+        F.max(F.when(F.col("status").isNull() | (F.col("status") != 200), 1)
               .otherwise(0)).alias("_failed"))
     return per_req.select(
         "req_id", "attempts", "last_attempt", "final_status",
@@ -287,7 +288,7 @@ WITH r AS (SELECT DISTINCT resp_id, req_id, attempt, status FROM api_responses)
 SELECT req_id, count(*) AS attempts, max(attempt) AS last_attempt,
        arg_max_null(status, (attempt, resp_id)) AS final_status,
        coalesce(arg_max_null(status, (attempt, resp_id)) = 200, false)
-         AND bool_or(coalesce(status <> 200, false)) AS recovered
+         AND bool_or(status IS NULL OR status <> 200) AS recovered
 FROM r GROUP BY req_id
 """
 
