@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from profileflow.functions.json import (
     as_text, complete_json_object, is_json_int32, is_json_integer, is_json_null, is_json_string,
 )
+from profileflow.operators.spread import spread
 
 # Field type names used in the envelope's schema member.
 _TYPE_NAMES = {
@@ -98,8 +99,6 @@ def envelope_reject_reason(value: Column, doc: Column, payload: Column,
 
 
 def _parsed(records: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
-    from profileflow.functions.profile import spread
-
     parsed = spread(records).select(*keep, F.col("value").alias("_value"),
                             complete_json_object(value_text(F.col("value"))).alias("_doc"))
     return parsed.select(*keep, "_value", "_doc",

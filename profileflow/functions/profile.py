@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from profileflow.functions.json import (
     array_length, as_text, complete_json_object, is_json_string, json_int, member,
 )
+from profileflow.operators.spread import spread
 
 # The fourteen leaves that must be present in the first profile.
 REQUIRED_LEAVES = [
@@ -128,20 +129,6 @@ def profile_columns(p: Column, compat: bool = False) -> list[Column]:
     ]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned batch input over all cores before CPU-heavy parsing.
-
-    Large inputs already arrive in many splits and are left as they are; only a
-    scan with fewer partitions than the default parallelism is redistributed.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classify_answers(responses: DataFrame, keep: list[str] | None = None, compat: bool = False,
           columns: bool = True, extra: list[Column] | None = None) -> DataFrame:
     """Parse and classify status-200 answers in one pass.

@@ -1,0 +1,20 @@
+"""Spreading under-partitioned inputs before CPU-heavy work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned batch input over all cores before CPU-heavy parsing.
+
+    Large inputs already arrive in many splits and are left as they are; only a
+    scan with fewer partitions than the default parallelism (a single small
+    file, say) is redistributed round-robin. Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from profileflow.functions.profile import (
     accepted_profiles, classify_answers, every_result, once_per_answer, parsed_body, results_count,
-    spread, validated,
+    validated,
 )
 from profileflow.functions.text import email_norm, utc_day, utc_hour, utc_minute
 from profileflow.operators.ordered import assign_ids, missing_runs
+from profileflow.operators.spread import spread
 from profileflow.sources import tables
 
 
