@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profileflow.session import checkpoint
+
 
 def connected_components(df: DataFrame, id_col: str, key_cols: list[str],
                          max_rounds: int | None = None, hot_key_rows: int | None = None,
@@ -31,22 +33,21 @@ def connected_components(df: DataFrame, id_col: str, key_cols: list[str],
     """
     spark = df.sparkSession
     # The rows and their keys are read every round: evaluate them once.
-    nodes = df.select(id_col, *key_cols).checkpoint(eager=True)
+    nodes = checkpoint(df.select(id_col, *key_cols))
     members = reduce(DataFrame.unionByName, [
         nodes.where(F.col(key).isNotNull())
         .select(id_col, F.concat(F.lit(f"{i}:"), F.col(key).cast("string")).alias("_key"))
         for i, key in enumerate(key_cols)])
-    sizes = members.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
+    sizes = checkpoint(members.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows")))
     if hot_key_rows is None:
         total = sizes.agg(F.sum("_rows")).first()[0] or 0
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         hot_key_rows = max(1000, total // (4 * partitions))
     # At most total / hot_key_rows keys can be hot, so this list has a known bound.
     hot = sizes.where(F.col("_rows") > hot_key_rows).select("_key", F.lit(True).alias("_hot"))
-    members = (members.join(F.broadcast(hot), "_key", "left")
-               .select(id_col, "_key", F.when(F.col("_hot"), F.pmod(F.hash(id_col), F.lit(salts)))
-                       .otherwise(F.lit(0)).alias("_salt"))
-               .checkpoint(eager=True))
+    members = checkpoint(members.join(F.broadcast(hot), "_key", "left")
+                         .select(id_col, "_key", F.when(F.col("_hot"), F.pmod(F.hash(id_col), F.lit(salts)))
+                                 .otherwise(F.lit(0)).alias("_salt")))
     salt_range = F.array(*[F.lit(i) for i in range(salts)])
     labels = nodes.select(id_col, F.col(id_col).alias("label"))
     rounds = 0
@@ -60,11 +61,11 @@ def connected_components(df: DataFrame, id_col: str, key_cols: list[str],
                           .alias("_salt")))
         offered = (members.join(fanned, ["_key", "_salt"]).groupBy(id_col)
                    .agg(F.min("_group_label").alias("_offered")))
-        updated = labels.join(offered, id_col, "left").select(
+        updated = checkpoint(labels.join(offered, id_col, "left").select(
             id_col,
             F.least("label", F.coalesce("_offered", "label")).alias("label"),
             (F.coalesce("_offered", "label") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
+        ))
         labels = updated.select(id_col, "label")
         if updated.where("_changed").limit(1).count() == 0:
             break

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from profileflow.functions.profile import classify_answers, once_per_answer
 from profileflow.operators.ordered import assign_ids
 from profileflow.schemas import PROFILE_COLUMNS, USER_COLUMNS
+from profileflow.session import checkpoint
 from profileflow.sources import tables
 
 
@@ -48,8 +49,8 @@ def ingest(responses: DataFrame, users_path: str, quarantine_path: str,
     """
     spark = responses.sparkSession
     tables.ensure_table(spark, users_path)
-    classified = classified_answers(responses, compat).checkpoint(eager=True)
-    numbered = number_accepted(classified, max_id(spark, users_path)).checkpoint(eager=True)
+    classified = checkpoint(classified_answers(responses, compat))
+    numbered = checkpoint(number_accepted(classified, max_id(spark, users_path)))
     tables.append_rows(numbered.select(*USER_COLUMNS), users_path)
     (classified.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
      .write.mode("append").parquet(quarantine_path))

@@ -12,6 +12,7 @@ from profileflow.functions.profile import (
 from profileflow.functions.text import email_norm, utc_day, utc_hour, utc_minute
 from profileflow.operators.ordered import assign_ids, missing_runs
 from profileflow.operators.spread import spread
+from profileflow.session import checkpoint
 from profileflow.sources import tables
 
 
@@ -139,7 +140,7 @@ def pick_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     per_pick = picked.groupBy("pick").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_distinct(F.when(F.col("pick").isNotNull(), F.col("body"))).alias("distinct_bodies"))
-    per_pick = per_pick.checkpoint(eager=True)
+    per_pick = checkpoint(per_pick)
     # The denominator is one number: sum it once rather than windowing every pick into one task.
     total = per_pick.agg(F.sum("responses")).first()[0] or 0
     return (per_pick.where(F.col("pick").isNotNull())

@@ -14,7 +14,7 @@ from profileflow.functions.text import digits, email_norm, offset_minutes, trim_
 from profileflow.operators.clusters import connected_components
 from profileflow.operators.ordered import missing_runs
 from profileflow.schemas import DECLARED_LENGTHS, PROFILE_COLUMNS, USER_COLUMNS, USERS_SCHEMA
-from profileflow.session import scratch_dir
+from profileflow.session import checkpoint, scratch_dir
 from profileflow.sources import tables
 
 
@@ -322,7 +322,7 @@ def upsert_latest_profiles(spark: SparkSession, table_path: str, users: DataFram
         old = users.select("id", *PROFILE_COLUMNS, F.lit("table").alias("source"),
                            F.lit(None).cast("timestamp").alias("fetched_at"))
     merged = _merge_versions(old, answers)
-    return tables.replace_table(spark, merged.checkpoint(eager=True), table_path)
+    return tables.replace_table(spark, checkpoint(merged), table_path)
 
 
 def _merge_versions(stored: DataFrame, answers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "profileflow",
@@ -37,16 +37,23 @@ def build_session(master: str = "local[*]", app_name: str = "profileflow",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if none is set."""
+    """Return the shared checkpoint folder, creating a local one only if none is set.
+
+    The cluster names its shared folder in ``spark.checkpoint.dir``; that is used
+    as it is. A session without one (a laptop or a unit test) gets a fresh local
+    folder through ``SparkContext.setCheckpointDir``.
+    """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="profileflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+    if base:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(base)
+        return base
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="profileflow-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -55,3 +62,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"profileflow-{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder now, cutting its lineage.
+
+    Used where a result feeds several writes or rounds: it is computed once, and a
+    lost executor re-reads it instead of recomputing everything before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from profileflow.operators.ordered import assign_ids
 from profileflow.schemas import TOPIC_RECORD_SCHEMA
+from profileflow.session import checkpoint
 
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
 
@@ -111,11 +112,11 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
         keyed = keyed.withColumn("_order", F.monotonically_increasing_id())
         order = ["_order"]
     # Numbering reads its input several times; evaluate it once.
-    keyed = keyed.checkpoint(eager=True)
+    keyed = checkpoint(keyed)
     starts = _next_offsets(spark, log_path)
     if starts is None:
         starts = spark.createDataFrame([], "topic string, partition int, _start bigint")
-    starts = starts.checkpoint(eager=True)
+    starts = checkpoint(starts)
     numbered = (assign_ids(keyed, order, after=-1, id_col="offset", groups=["topic", "partition"])
                 .join(F.broadcast(starts), ["topic", "partition"], "left")
                 .withColumn("offset", F.col("offset") + F.coalesce("_start", F.lit(0))))

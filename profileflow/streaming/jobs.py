@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from profileflow import session
 from profileflow.functions.envelope import decode_records, encode_envelope
 from profileflow.functions.profile import classify_answers
 from profileflow.functions.text import utc_minute
@@ -180,9 +181,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, users_path: str, quarantine_pa
     seen = _seen(_committed(spark, ledger_path, batch_id), fresh, "resp_id")
     if seen is not None:
         fresh = fresh.join(seen, "resp_id", "left_anti")
-    classified = classify_answers(fresh, ["resp_id"], compat=compat).checkpoint(eager=True)
+    classified = session.checkpoint(classify_answers(fresh, ["resp_id"], compat=compat))
     after = _last_id(spark, commits_path, batch_id)
-    numbered = number_accepted(classified, after).checkpoint(eager=True)
+    numbered = session.checkpoint(number_accepted(classified, after))
     target = f"batch={batch_id}"
     numbered.select(*USER_COLUMNS).write.mode("overwrite").parquet(os.path.join(users_path, target))
     (classified.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
@@ -233,7 +234,7 @@ def capture_stream(users: DataFrame, log_path: str, state_path: str, checkpoint:
         if _folder_has_files(spark, state_path):
             last = spark.read.parquet(state_path).agg(F.max("last_id")).first()[0]
         fresh = batch if last is None else batch.where(F.col("id") > F.lit(last))
-        fresh = fresh.checkpoint(eager=True)
+        fresh = session.checkpoint(fresh)
         records = fresh.select(F.lit(USERS_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
                                encode_envelope("users", USERS_SCHEMA).cast("binary").alias("value"), "id")
         topics.write_topic(records, log_path=log_path, order_by="id")
