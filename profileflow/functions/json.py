@@ -41,6 +41,7 @@ def json_kind(v: Column) -> Column:
 
 
 def is_json_null(v: Column) -> Column:
+    """True for an explicit JSON null (an absent member is SQL NULL and gives False)."""
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
@@ -50,15 +51,18 @@ def is_json_integer(v: Column) -> Column:
 
 
 def is_json_int32(v: Column) -> Column:
+    """True for a JSON integer that fits 32 bits."""
     as_long = F.try_variant_get(v, "$", "bigint")
     return is_json_integer(v) & as_long.between(-(2 ** 31), 2 ** 31 - 1)
 
 
 def is_json_string(v: Column) -> Column:
+    """True for a JSON string."""
     return F.coalesce(json_kind(v) == "STRING", F.lit(False))
 
 
 def is_json_object(v: Column) -> Column:
+    """True for a JSON object."""
     return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
 
 

@@ -82,6 +82,7 @@ def utc_hour(ts: Column) -> Column:
 
 
 def utc_minute(ts: Column) -> Column:
+    """Timestamp truncated to the UTC minute, whatever the session time zone."""
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(60_000_000)))
 

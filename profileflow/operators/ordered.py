@@ -23,6 +23,7 @@ MAX_BUCKETS = 100_000
 
 
 def default_buckets(df: DataFrame) -> int:
+    """The session's shuffle partition count, used as the number of order-key buckets."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

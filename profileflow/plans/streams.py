@@ -58,6 +58,7 @@ def ingested_rows(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def run_ingest_stream(spark: SparkSession, responses: DataFrame, work_dir: str) -> None:
+    """Run the ingest stream once over ``responses`` with its tables and checkpoint under ``work_dir``."""
     jobs.ingest_stream(responses, os.path.join(work_dir, "users"), os.path.join(work_dir, "quarantine"),
                        os.path.join(work_dir, "ledger"), os.path.join(work_dir, "checkpoint"))
 

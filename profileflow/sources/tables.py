@@ -16,6 +16,7 @@ from profileflow.schemas import USER_COLUMNS, USERS_SCHEMA
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of the landed table ``name`` under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -25,22 +26,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def fetch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduled API calls."""
     return read_table(spark, base_dir, "fetch_requests")
 
 
 def api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch attempts as landed, repeated landings included."""
     return read_table(spark, base_dir, "api_responses")
 
 
 def user_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored users table."""
     return read_table(spark, base_dir, "user_rows")
 
 
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change log, in the message-record shape."""
     return read_table(spark, base_dir, "topic_records")
 
 
 def console_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines typed into a console producer."""
     return read_table(spark, base_dir, "console_lines")
 
 
@@ -85,6 +91,7 @@ def scan_incremental(table: DataFrame, id_col: str, after: int | None) -> DataFr
 
 
 def scan_users_after(spark: SparkSession, path: str, after: int | None) -> DataFrame:
+    """Users rows in table layout with id above ``after`` from the Parquet table at ``path``."""
     users = spark.read.parquet(path).select(*USER_COLUMNS)
     return scan_after(users, after)
 
