@@ -12,7 +12,7 @@ from profileflow.functions.envelope import decode_records, encode_envelope
 from profileflow.functions.profile import accepted_profiles
 from profileflow.functions.text import digits, email_norm, offset_minutes, trim_white
 from profileflow.operators.clusters import connected_components
-from profileflow.operators.ordered import missing_runs
+from profileflow.operators.ordered import assign_ids, missing_runs
 from profileflow.schemas import DECLARED_LENGTHS, PROFILE_COLUMNS, USER_COLUMNS, USERS_SCHEMA
 from profileflow.session import checkpoint, scratch_dir
 from profileflow.sources import tables
@@ -23,9 +23,17 @@ def _users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lower_median_id(users: DataFrame) -> int | None:
-    """The lower median of ``id`` (a single number computed by the cluster)."""
-    row = users.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY id)").alias("m")).first()
-    return None if row is None or row["m"] is None else int(row["m"])
+    """The lower median of ``id``: the ceil(n/2)-th smallest, as ``percentile_disc(0.5)`` gives.
+
+    Found by the bucketed rank operator rather than an exact percentile aggregate,
+    which would hold every id in one buffer; only the one number reaches the driver.
+    """
+    ids = users.select("id").where(F.col("id").isNotNull()).distinct()
+    n = ids.count()
+    if n == 0:
+        return None
+    ranked = assign_ids(ids, "id", id_col="_rank")
+    return int(ranked.where(F.col("_rank") == (n + 1) // 2).first()["id"])
 
 
 def scan_users_after(spark: SparkSession, base_dir: str, after: int | None = None) -> DataFrame:
