@@ -21,7 +21,7 @@ from profileflow import session
 from profileflow.functions.envelope import decode_records, encode_envelope
 from profileflow.functions.profile import classify_answers
 from profileflow.functions.text import utc_minute
-from profileflow.operators.ingest import number_accepted
+from profileflow.operators.ingest import classified_answers, number_accepted
 from profileflow.schemas import USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
 from profileflow.sources import topics
 from profileflow.sources.csv import write_csv
@@ -177,11 +177,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, users_path: str, quarantine_pa
     """
     spark = batch.sparkSession
     commits_path = ledger_path.rstrip("/") + "-commits"
-    fresh = batch.where(F.col("status") == 200).dropDuplicates(["resp_id"])
-    seen = _seen(_committed(spark, ledger_path, batch_id), fresh, "resp_id")
+    # Only keys are probed and bodies are never shuffled raw: repeated landings are
+    # dropped after parsing, on the much smaller classified rows.
+    fresh = batch.where(F.col("status") == 200)
+    seen = _seen(_committed(spark, ledger_path, batch_id), fresh.select("resp_id"), "resp_id")
     if seen is not None:
         fresh = fresh.join(seen, "resp_id", "left_anti")
-    classified = session.checkpoint(classify_answers(fresh, ["resp_id"], compat=compat))
+    classified = session.checkpoint(classified_answers(fresh, compat))
     after = _last_id(spark, commits_path, batch_id)
     numbered = session.checkpoint(number_accepted(classified, after))
     target = f"batch={batch_id}"
@@ -304,11 +306,15 @@ def latest_counts(spark: SparkSession, output: str, keys: list[str], count_col:
 
 
 def accepted_answers_stream(responses: DataFrame, lateness: str = "49 hours") -> DataFrame:
-    """Accepted status-200 answers from a landed-answer stream, a repeated landing dropped."""
-    once = (responses.where(F.col("status") == 200).withWatermark("fetched_at", lateness)
+    """Accepted status-200 answers from a landed-answer stream, a repeated landing dropped.
+
+    Bodies are parsed first and only the small classified rows (resp_id, fetch
+    time, reason) are kept in the deduplication state, for ``lateness``.
+    """
+    classified = classify_answers(responses, ["resp_id", "fetched_at"], columns=False)
+    once = (classified.withWatermark("fetched_at", lateness)
             .dropDuplicatesWithinWatermark(["resp_id"]))
-    classified = classify_answers(once, ["resp_id", "fetched_at"], columns=False)
-    return classified.where(F.col("reject_reason").isNull())
+    return once.where(F.col("reject_reason").isNull())
 
 
 def unanswered_requests(requests: DataFrame, responses: DataFrame, window_s: int = 600) -> DataFrame:
