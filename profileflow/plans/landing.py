@@ -41,11 +41,16 @@ def flatten_all_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether each landed body is one complete JSON object and how many results it holds."""
-    answers = spread(_once(_answers(spark, base_dir).select("resp_id", "status", "body")))
+    """Whether each landed body is one complete JSON object and how many results it holds.
+
+    Bodies are parsed where they lie; only the small per-answer results are
+    deduplicated, so no body is shuffled.
+    """
+    answers = spread(_answers(spark, base_dir).select("resp_id", "status", "body"))
     parsed = answers.select("resp_id", "status", parsed_body(F.col("body")).alias("_doc"))
-    return parsed.select("resp_id", "status", F.col("_doc").isNotNull().alias("is_json"),
-                         results_count(F.col("_doc")).cast("int").alias("results"))
+    judged = parsed.select("resp_id", "status", F.col("_doc").isNotNull().alias("is_json"),
+                           results_count(F.col("_doc")).cast("int").alias("results"))
+    return _once(judged)
 
 
 def multi_result_responses(spark: SparkSession, base_dir: str) -> DataFrame:
