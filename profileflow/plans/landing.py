@@ -48,9 +48,9 @@ def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     answers = spread(_answers(spark, base_dir).select("resp_id", "status", "body"))
     parsed = answers.select("resp_id", "status", parsed_body(F.col("body")).alias("_doc"))
-    judged = parsed.select("resp_id", "status", F.col("_doc").isNotNull().alias("is_json"),
+    summary = parsed.select("resp_id", "status", F.col("_doc").isNotNull().alias("is_json"),
                            results_count(F.col("_doc")).cast("int").alias("results"))
-    return _once(judged)
+    return _once(summary)
 
 
 def multi_result_responses(spark: SparkSession, base_dir: str) -> DataFrame:
