@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profileflow.functions.json import (
-    as_text, complete_json_object, is_json_int32, is_json_integer, is_json_null, is_json_string,
+    as_text, is_json_int32, is_json_integer, is_json_null, is_json_string, with_complete_object,
 )
 from profileflow.operators.spread import spread
 
@@ -99,8 +99,8 @@ def envelope_reject_reason(value: Column, doc: Column, payload: Column,
 
 
 def _parsed(records: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
-    parsed = spread(records).select(*keep, F.col("value").alias("_value"),
-                            complete_json_object(value_text(F.col("value"))).alias("_doc"))
+    values = spread(records).select(*keep, F.col("value").alias("_value"))
+    parsed = with_complete_object(values, value_text(F.col("_value")), [*keep, "_value"])
     return parsed.select(*keep, "_value", "_doc",
                          payload_members(F.col("_doc"), schema).alias("_payload"))
 

@@ -10,16 +10,20 @@ No trailing text can begin with both, so together they are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON allows only these four white-space characters around a value.
 _LEADING_OBJECT = r"^[ \t\r\n]*\{"
 
 
-def complete_json_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one complete JSON object, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def wrapped_parse(text: Column) -> Column:
+    """VARIANT of ``[text]``: the array that the completeness check inspects."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def complete_from_wrapped(text: Column, wrapped: Column) -> Column:
+    """VARIANT of ``text`` when it is one complete JSON object, given ``wrapped_parse(text)``."""
     keys = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))
     single = (
         text.rlike(_LEADING_OBJECT)
@@ -30,6 +34,25 @@ def complete_json_object(text: Column) -> Column:
     return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def complete_json_object(text: Column) -> Column:
+    """VARIANT of ``text`` when it is one complete JSON object, else NULL.
+
+    A single column expression; within a job prefer ``with_complete_object``,
+    which parses each value exactly once.
+    """
+    return complete_from_wrapped(text, wrapped_parse(text))
+
+
+def with_complete_object(df: DataFrame, text: Column, keep: list[str], out: str = "_doc") -> DataFrame:
+    """``keep`` columns plus ``out``: the parsed object of ``text`` (NULL unless one complete object).
+
+    The wrapped parse is materialized as its own column first, so the checks and
+    the extraction all read one parse per value.
+    """
+    step = df.select(*keep, text.alias("_text"), wrapped_parse(text).alias("_wrapped"))
+    return step.select(*keep, complete_from_wrapped(F.col("_text"), F.col("_wrapped")).alias(out))
+
+
 def member(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``); SQL NULL when absent, VARIANT null when JSON null."""
     return F.try_variant_get(v, path, "variant")

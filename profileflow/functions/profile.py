@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions.json import (
     array_length, as_text, complete_json_object, is_json_string, json_int, member,
+    with_complete_object,
 )
 from profileflow.operators.spread import spread
 
@@ -139,8 +140,8 @@ def classify_answers(responses: DataFrame, keep: list[str] | None = None, compat
     re-run the JSON parse underneath.
     """
     keep = keep or ["resp_id"]
-    parsed = spread(responses.where(F.col("status") == 200)).select(
-        *keep, parsed_body(F.col("body")).alias("_doc"))
+    parsed = with_complete_object(spread(responses.where(F.col("status") == 200)),
+                                  F.col("body"), keep)
     doc = F.col("_doc")
     profiled = parsed.select(*keep, "_doc", first_profile(doc).alias("_p"))
     p = F.col("_p")

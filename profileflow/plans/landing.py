@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profileflow.functions.profile import (
-    accepted_profiles, classify_answers, every_result, once_per_answer, parsed_body, results_count,
-    validated,
+    accepted_profiles, classify_answers, every_result, once_per_answer, results_count, validated,
 )
+from profileflow.functions.json import with_complete_object
 from profileflow.functions.text import email_norm, utc_day, utc_hour, utc_minute
 from profileflow.operators.ordered import assign_ids, missing_runs
 from profileflow.operators.spread import spread
@@ -47,7 +47,7 @@ def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     deduplicated, so no body is shuffled.
     """
     answers = spread(_answers(spark, base_dir).select("resp_id", "status", "body"))
-    parsed = answers.select("resp_id", "status", parsed_body(F.col("body")).alias("_doc"))
+    parsed = with_complete_object(answers, F.col("body"), ["resp_id", "status"])
     summary = parsed.select("resp_id", "status", F.col("_doc").isNotNull().alias("is_json"),
                            results_count(F.col("_doc")).cast("int").alias("results"))
     return _once(summary)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.functions.envelope import decode_records, decode_records_legacy, encode_envelope
-from profileflow.functions.json import complete_json_object, is_json_integer
+from profileflow.functions.json import is_json_integer, with_complete_object
 from profileflow.operators.ordered import assign_ids, missing_runs, with_prior_max
 from profileflow.schemas import (
     DEVICES_SCHEMA, DEVICES_TOPIC, LEGACY_INTEGER_COLUMNS, LEGACY_USERS_SCHEMA, TOPIC_PREFIX, USER_COLUMNS, USERS_SCHEMA,
@@ -60,8 +60,7 @@ def replay_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _published_ids(records: DataFrame, keep: list[str]) -> DataFrame:
     """Records whose value is a JSON object with an object payload holding an integer id."""
-    doc = complete_json_object(F.col("value").cast("string"))
-    parsed = records.select(*keep, doc.alias("_doc"))
+    parsed = with_complete_object(records, F.col("value").cast("string"), keep)
     with_id = parsed.select(*keep, F.try_variant_get("_doc", "$.payload", "struct<id: variant>")
                             .getField("id").alias("_id"))
     return (with_id.select(*keep, F.inline(F.array(F.struct(
