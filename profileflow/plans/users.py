@@ -201,7 +201,7 @@ def latest_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def latest_profile_per_email(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Profile table keyed by normalized email: stored rows merged with accepted answers.
+    """Profile table keyed by normalized email: stored rows and accepted answers, upserted.
 
     The merge is upserted into the profile table at ``table_path`` (a fresh one under
     the checkpoint folder by default), which is returned.
