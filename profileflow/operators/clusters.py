@@ -1,13 +1,10 @@
-"""Connected components of rows linked by shared keys.
+"""Connected components of linked rows, in a number of rounds that grows with the logarithm.
 
-Rows that share a key value are linked. Instead of emitting every pair within a
-key group, each row is linked to its key groups (a star per group), and labels
-are propagated to a fixed point: every round, each key group takes the smallest
-label of its rows and each row the smallest label of its groups. Per-group
-minima are partial aggregations. Returning a group's minimum to its rows is a
-join on the key, so groups with many rows (one email shared by a large share of
-rows) are salted: their rows are spread over ``salts`` sub-groups and only their
-minima are replicated. Labels are checkpointed every round to cut lineage.
+Each round draws every row to the smallest row that it or its neighbours know, in
+two steps: a row hands its larger neighbours to its smallest one, then hands its
+smaller neighbours on in the same way. Links turn into stars around the smallest
+row of each component. A chain of a thousand rows takes about ten rounds, and each
+round keeps at most as many links as there were. Links are checkpointed per round.
 """
 
 from __future__ import annotations
@@ -20,55 +17,53 @@ from pyspark.sql import functions as F
 from profileflow.session import checkpoint
 
 
-def connected_components(df: DataFrame, id_col: str, key_cols: list[str],
-                         max_rounds: int | None = None, hot_key_rows: int | None = None,
-                         salts: int = 32) -> DataFrame:
+def _rewire(links: DataFrame) -> DataFrame:
+    """One round over links (a, b) with a > b."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    drawn = (both.where("b > a").join(least, "a")
+             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+    least = drawn.groupBy("a").agg(F.min("b").alias("m"))
+    return (drawn.join(least, "a")
+            .select(F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")),
+                                      F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
+            .select("x.a", "x.b").where("a > b").distinct())
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Rows (``node``, ``root``): the smallest node that each linked node reaches.
+
+    ``links`` has two integer columns, in any order and with any repeats. Links with
+    a NULL end or between a node and itself are ignored. A node that is its own root
+    is not returned.
+    """
+    one, two = links.columns
+    links = checkpoint(links.select(F.greatest(one, two).alias("a"), F.least(one, two).alias("b"))
+                       .where(F.col(one).isNotNull() & F.col(two).isNotNull() & (F.col(one) != F.col(two)))
+                       .distinct())
+    state = None
+    while True:
+        # The same number of links with the same checksum: nothing has moved.
+        now = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or not now[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = now
+        links = checkpoint(_rewire(links))
+
+
+def connected_components(df: DataFrame, id_col: str, key_cols: list[str]) -> DataFrame:
     """Add ``cluster_id`` (smallest ``id_col`` of the component) to each row of ``df``.
 
     ``df`` holds one row per ``id_col`` with the linking keys; a NULL key never
-    links, and each key column only links to the same column. A key with more
-    than ``hot_key_rows`` rows (by default a quarter of an even shuffle
-    partition's share) is salted. Rounds continue until no label changes;
-    ``max_rounds`` exists only as a guard for callers and is unset by default.
+    links, and each key column only links to the same column. Rows that share a key
+    value are linked to the value's smallest row, never pair by pair.
     """
-    spark = df.sparkSession
-    # The rows and their keys are read every round: evaluate them once.
     nodes = checkpoint(df.select(id_col, *key_cols))
-    members = reduce(DataFrame.unionByName, [
-        nodes.where(F.col(key).isNotNull())
-        .select(id_col, F.concat(F.lit(f"{i}:"), F.col(key).cast("string")).alias("_key"))
-        for i, key in enumerate(key_cols)])
-    sizes = checkpoint(members.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows")))
-    if hot_key_rows is None:
-        total = sizes.agg(F.sum("_rows")).first()[0] or 0
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hot_key_rows = max(1000, total // (4 * partitions))
-    # At most total / hot_key_rows keys can be hot, so this list has a known bound.
-    hot = sizes.where(F.col("_rows") > hot_key_rows).select("_key", F.lit(True).alias("_hot"))
-    members = checkpoint(members.join(F.broadcast(hot), "_key", "left")
-                         .select(id_col, "_key", F.when(F.col("_hot"), F.pmod(F.hash(id_col), F.lit(salts)))
-                                 .otherwise(F.lit(0)).alias("_salt")))
-    salt_range = F.array(*[F.lit(i) for i in range(salts)])
-    labels = nodes.select(id_col, F.col(id_col).alias("label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        group_min = (members.join(labels, id_col).groupBy("_key")
-                     .agg(F.min("label").alias("_group_label")))
-        fanned = (group_min.join(F.broadcast(hot), "_key", "left")
-                  .select("_key", "_group_label",
-                          F.explode(F.when(F.col("_hot"), salt_range).otherwise(F.array(F.lit(0))))
-                          .alias("_salt")))
-        offered = (members.join(fanned, ["_key", "_salt"]).groupBy(id_col)
-                   .agg(F.min("_group_label").alias("_offered")))
-        updated = checkpoint(labels.join(offered, id_col, "left").select(
-            id_col,
-            F.least("label", F.coalesce("_offered", "label")).alias("label"),
-            (F.coalesce("_offered", "label") < F.col("label")).alias("_changed"),
-        ))
-        labels = updated.select(id_col, "label")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            break
-    return df.join(labels.withColumnRenamed("label", "cluster_id"), id_col)
+    links = []
+    for key in key_cols:
+        held = nodes.where(F.col(key).isNotNull()).select(id_col, key)
+        least = held.groupBy(key).agg(F.min(id_col).alias("_least"), F.count(F.lit(1)).alias("_rows"))
+        links.append(held.join(least.where("_rows > 1"), key).select(id_col, "_least"))
+    roots = component_roots(reduce(DataFrame.unionByName, links))
+    return (df.join(roots, F.col(id_col) == F.col("node"), "left")
+            .withColumn("cluster_id", F.coalesce("root", id_col)).drop("node", "root"))

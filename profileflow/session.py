@@ -40,8 +40,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only if none is set.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``; that is used
-    as it is. A session without one (a laptop or a unit test) gets a fresh local
-    folder through ``SparkContext.setCheckpointDir``.
+    as it is. A local session without one (a laptop or a unit test) gets a fresh local
+    folder through ``SparkContext.setCheckpointDir``; on a cluster such a folder
+    would be seen by one machine only, so its absence is an error.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="profileflow-checkpoints-"))
     return sc.getCheckpointDir()
 
@@ -72,3 +75,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    For intermediates of which later steps read some columns only. The written size
+    is what Spark then goes by when it chooses between a broadcast and a shuffle.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/profileflow-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
