@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profileflow.llm.batches import few_at_once
 from profileflow.sources.tables import read_table
 
 #: Labelled documents that the model is trained on, at most.
@@ -65,7 +66,7 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = PASSES, rate: float
     share = (toxic.sum() + 1) / (len(toxic) + 2)
     constant = float(np.log(share / (1 - share)))
     speed, output_speed = np.full(1 << BUCKET_BITS, 1e-8, np.float32), np.full(DIMENSIONS, 1e-8)
-    for _ in range(passes):
+    for _ in range(passes if texts else 0):
         order = rng.permutation(len(texts))
         for rows in np.array_split(order, max(1, len(order) // 32)):
             grams = [ngrams(texts[i]) for i in rows]
@@ -105,7 +106,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Only the text counts for the score. Empty and NULL texts get the base rate, and so
     do all texts if nothing is labelled.
     """
-    adds, constant = fit(docs, labels)
+    adds, constant = fit(few_at_once(docs), labels)
     model = docs.sparkSession.sparkContext.broadcast(adds)
 
     @F.pandas_udf("double")
