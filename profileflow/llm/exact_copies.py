@@ -22,11 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profileflow.llm.batches import few_at_once
 from profileflow.session import stored
 from profileflow.sources.tables import read_table
 
 #: Bytes of rows that one table compares at once.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 #: Spill files at each level take so many bits of the hash.
 SPILL_BITS = 4
 
@@ -123,7 +124,7 @@ def keep_one_copy(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     The row with the largest doc_id stays; one without a doc_id stays only if no copy
     has one, and of fully equal rows any one stays.
     """
-    rows = docs.select(F.struct("*").alias("row"), _text_hash(F.coalesce("text", F.lit(""))))
+    rows = few_at_once(docs).select(F.struct("*").alias("row"), _text_hash(F.coalesce("text", F.lit(""))))
 
     def thin(tables):
         for table in tables:
@@ -146,7 +147,7 @@ def find_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     rows with it. Exactly one row of each text is kept, also where doc_ids repeat or
     are NULL.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+    texts = few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
 
     def gather(batches):

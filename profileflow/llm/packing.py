@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profileflow.llm.batches import few_at_once
 from profileflow.llm.tokens import default_tokenizer, encoder
 from profileflow.sources.tables import read_table
 
@@ -53,10 +54,11 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = 1024) ->
                         start += length
                 columns = zip(*rows)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+        encoder(path).recent.clear()
 
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    pieces = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    pieces = (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
               .mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary"))
     bucket = F.log2("length").cast("bigint")
     return pieces.withColumns({

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profileflow.llm.batches import few_at_once
 from profileflow.session import stored
 from profileflow.sources.tables import read_table
 
@@ -104,7 +105,7 @@ def score(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     expected share of good documents on its path, and ``quality`` the chance that the
     document is good. NULL hosts and paths form groups of their own.
     """
-    weights, prior = train(docs, labels)
+    weights, prior = train(few_at_once(docs), labels)
 
     @F.pandas_udf("double")
     def judge(texts: pd.Series) -> pd.Series:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profileflow.llm.batches import few_at_once
 from profileflow.operators.clusters import component_roots
 from profileflow.session import stored
 from profileflow.sources.tables import read_table
@@ -54,7 +55,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array(np.array(found, np.uint64).view(np.int64))],
                                   ["doc_id", "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
             .mapInArrow(run, "doc_id long, fingerprint long"))
 
 
@@ -198,5 +199,6 @@ def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_near_copy(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``docs`` without those that have a near duplicate with a smaller doc_id."""
-    drop = near_components(docs, words, distance).where("doc_id > component_id").select("doc_id").distinct()
+    drop = stored(near_components(docs, words, distance).where("doc_id > component_id").select("doc_id").distinct(),
+                  "simhash-drop")
     return docs.join(drop, "doc_id", "left_anti").select(*docs.columns)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profileflow.llm.batches import few_at_once
 from profileflow.llm.tokens import default_tokenizer, encoder
 from profileflow.session import ensure_checkpoint_dir
 from profileflow.sources.tables import read_table
@@ -80,8 +81,9 @@ def _tokenized(docs: DataFrame, path: str) -> DataFrame:
                     number, doc_ids, ids, held = number + 1, [], [], 0
         if ids:
             yield segment()
+        encoder(path).recent.clear()
 
-    ordered = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    ordered = (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     return (ordered.mapInArrow(run, "segment long, doc_ids array<long>, lengths array<long>, ids binary")
             .select(F.spark_partition_id().alias("part"), "*"))

@@ -17,8 +17,9 @@ import numpy as np
 OTHER_SPACE = re.compile(r"[^\S \n]")
 #: Letters, alone or before punctuation that the tokenizer always cuts off.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([,.;:!?&$%#*|][^A-Za-z]*)?")
-#: Words remembered by one worker; past this number it starts afresh.
-REMEMBERED = 1_000_000
+#: Words that a worker has met more than once, and words met once lately; past these
+#: numbers it starts afresh.
+REMEMBERED, RECENT = 400_000, 300_000
 
 
 def default_tokenizer() -> str:
@@ -44,12 +45,22 @@ class Encoder:
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    def _new(self, word: str) -> bytes:
+        """Most words never come back, so one is remembered for good at its second sight."""
+        ids = self.recent.pop(word, None)
+        if ids is None:
+            ids = self.recent[word] = self._word(word)
+        else:
+            self.known[word] = ids
+        return ids
+
     def _word(self, word: str) -> bytes:
         """Ids of a new word that follows a blank, or that begins with a line feed."""
         plain = PLAIN.fullmatch(word)
@@ -77,9 +88,11 @@ class Encoder:
         if None in ids:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
+            if len(self.recent) > RECENT:
+                self.recent.clear()
             for i, found in enumerate(ids):
                 if found is None:
-                    ids[i] = self.known[words[i]] = self._word(words[i])
+                    ids[i] = self._new(words[i])
         return b"".join(ids)
 
 
