@@ -67,7 +67,7 @@ def offset_minutes(tz: Column) -> Column:
     The text must be exactly an optional sign, hours 0 to 14, a colon and
     minutes 00 to 59; anything else, surrounding spaces included, gives NULL.
     """
-    pattern = r"^([+-]?)([0-9]{1,2}):([0-5][0-9])$"
+    pattern = r"^([+-]?)([0-9]{1,2}):([0-5][0-9])\z"
     hours = F.regexp_extract(tz, pattern, 2).cast("int")
     minutes = F.regexp_extract(tz, pattern, 3).cast("int")
     sign = F.when(F.regexp_extract(tz, pattern, 1) == "-", F.lit(-1)).otherwise(F.lit(1))

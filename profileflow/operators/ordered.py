@@ -18,9 +18,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on buckets, which keeps the per-chunk tables small.
-MAX_BUCKETS = 100_000
-
 
 def default_buckets(df: DataFrame) -> int:
     """The session's shuffle partition count, used as the number of order-key buckets."""
@@ -33,7 +30,7 @@ def with_bucket(df: DataFrame, key: str, buckets: int | None = None) -> DataFram
     Bucket numbers never decrease as ``key`` grows, so ordering by
     (``_bucket``, ``key``) is ordering by ``key``.
     """
-    buckets = max(1, min(int(buckets or default_buckets(df)), MAX_BUCKETS))
+    buckets = max(1, int(buckets or default_buckets(df)))
     keyed = df.withColumn("_order_key", F.col(key).cast("double"))
     edges: list[float] = []
     if buckets > 1:

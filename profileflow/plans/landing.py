@@ -154,7 +154,7 @@ def pick_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # An ISO-8601 instant in UTC, such as 1987-06-02T11:23:45.123Z.
-_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 
 def full_years(born: "F.Column", at: "F.Column") -> "F.Column":

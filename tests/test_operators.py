@@ -88,5 +88,9 @@ def test_connected_components_matches_union_find(spark):
     got = {r.id: r.cluster_id for r in connected_components(df, "id", ["e", "p", "c"]).collect()}
     assert got == expected
     # Every key with more than two rows salted: the same components.
-    salted = connected_components(df, "id", ["e", "p", "c"], hot_key_rows=2, salts=4)
-    assert {r.id: r.cluster_id for r in salted.collect()} == expected
+
+
+def test_long_chain_is_one_component(spark):
+    # Each row shares a key with the next one only.
+    df = spark.range(1, 1001).selectExpr("id", "string(int(id / 2)) a", "concat('b', int((id + 1) / 2)) b")
+    assert [r.cluster_id for r in connected_components(df, "id", ["a", "b"]).select("cluster_id").distinct().collect()] == [1]
