@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from profileflow.functions.json import (
     as_text, is_json_int32, is_json_integer, is_json_null, is_json_string, with_complete_object,
 )
-from profileflow.operators.spread import spread
 
 # Field type names used in the envelope's schema member.
 _TYPE_NAMES = {
@@ -99,7 +98,7 @@ def envelope_reject_reason(value: Column, doc: Column, payload: Column,
 
 
 def _parsed(records: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
-    values = spread(records).select(*keep, F.col("value").alias("_value"))
+    values = records.select(*keep, F.col("value").alias("_value"))
     parsed = with_complete_object(values, value_text(F.col("_value")), [*keep, "_value"])
     return parsed.select(*keep, "_value", "_doc",
                          payload_members(F.col("_doc"), schema).alias("_payload"))

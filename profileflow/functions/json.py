@@ -47,8 +47,10 @@ def with_complete_object(df: DataFrame, text: Column, keep: list[str], out: str
     """``keep`` columns plus ``out``: the parsed object of ``text`` (NULL unless one complete object).
 
     The wrapped parse is materialized as its own column first, so the checks and
-    the extraction all read one parse per value.
+    the extraction all read one parse per value. An object may repeat a member name;
+    the last value counts, which a session must be told to accept.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     step = df.select(*keep, text.alias("_text"), wrapped_parse(text).alias("_wrapped"))
     return step.select(*keep, complete_from_wrapped(F.col("_text"), F.col("_wrapped")).alias(out))
 

@@ -24,7 +24,6 @@ from profileflow.functions.json import (
     array_length, as_text, complete_json_object, is_json_string, json_int, member,
     with_complete_object,
 )
-from profileflow.operators.spread import spread
 
 # The fourteen leaves that must be present in the first profile.
 REQUIRED_LEAVES = [
@@ -140,7 +139,7 @@ def classify_answers(responses: DataFrame, keep: list[str] | None = None, compat
     re-run the JSON parse underneath.
     """
     keep = keep or ["resp_id"]
-    parsed = with_complete_object(spread(responses.where(F.col("status") == 200)),
+    parsed = with_complete_object(responses.where(F.col("status") == 200),
                                   F.col("body"), keep)
     doc = F.col("_doc")
     profiled = parsed.select(*keep, "_doc", first_profile(doc).alias("_p"))

@@ -11,7 +11,6 @@ from profileflow.functions.profile import (
 from profileflow.functions.json import with_complete_object
 from profileflow.functions.text import email_norm, utc_day, utc_hour, utc_minute
 from profileflow.operators.ordered import assign_ids, missing_runs
-from profileflow.operators.spread import spread
 from profileflow.session import checkpoint
 from profileflow.sources import tables
 
@@ -46,7 +45,7 @@ def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     Bodies are parsed where they lie; only the small per-answer results are
     deduplicated, so no body is shuffled.
     """
-    answers = spread(_answers(spark, base_dir).select("resp_id", "status", "body"))
+    answers = _answers(spark, base_dir).select("resp_id", "status", "body")
     parsed = with_complete_object(answers, F.col("body"), ["resp_id", "status"])
     summary = parsed.select("resp_id", "status", F.col("_doc").isNotNull().alias("is_json"),
                            results_count(F.col("_doc")).cast("int").alias("results"))
@@ -137,11 +136,11 @@ def reject_report_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def pick_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers and distinct bodies per pinned ``pick`` value, and their share of all answers."""
     ok = _once(_answers(spark, base_dir).where(F.col("status") == 200)
-               .select("resp_id", "url", "body"))
+               .select("resp_id", "url", F.when(F.col("url").rlike(r"[?&]pick="), F.sha2("body", 256)).alias("body")))
     pick = F.when(F.col("url").rlike(r"[?&]pick="),
                   F.regexp_extract("url", r"[?&]pick=([^&]*)", 1))
     picked = ok.select(pick.alias("pick"), "body")
-    # Unpinned answers are only counted for the share; their bodies are never compared.
+    # Bodies travel as hashes, and only those of pinned answers, which alone are compared.
     per_pick = picked.groupBy("pick").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_distinct(F.when(F.col("pick").isNotNull(), F.col("body"))).alias("distinct_bodies"))

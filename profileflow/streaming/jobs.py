@@ -130,10 +130,6 @@ def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoi
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
-# Largest batch key set broadcast when probing history; larger batches are joined by shuffle.
-BROADCAST_KEYS = 5_000_000
-
-
 def _committed(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     """Rows written by batches before ``before`` (folders ``batch=<id>``), None when there are none."""
     if not _folder_has_files(spark, path):
@@ -144,15 +140,12 @@ def _committed(spark: SparkSession, path: str, before: int) -> DataFrame | None:
 def _seen(history: DataFrame | None, keys: DataFrame, key: str) -> DataFrame | None:
     """The keys of this batch that history already holds.
 
-    History only grows, so it is probed with the batch's own keys (a semi-join,
-    broadcasting them when the batch is small) instead of being shuffled whole.
+    History only grows, so it is probed with the batch's own keys by a semi-join, for
+    which Spark picks a broadcast or a shuffle by their size.
     """
     if history is None:
         return None
-    probe = keys.select(key).distinct()
-    if probe.count() <= BROADCAST_KEYS:
-        probe = F.broadcast(probe)
-    return history.select(key).join(probe, key, "left_semi")
+    return history.select(key).join(keys.select(key).distinct(), key, "left_semi")
 
 
 def _last_id(spark: SparkSession, commits_path: str, before: int) -> int:
@@ -206,8 +199,11 @@ def ingest_stream(responses: DataFrame, users_path: str, quarantine_path: str, l
     """Continuous ingest of newly landed answers into the users table (see ``ingest_batch``).
 
     Progress through the landed files is kept in ``checkpoint``; a restart resumes
-    after the last completed micro-batch and a replayed one changes nothing.
+    after the last completed micro-batch and a replayed one changes nothing. Refuses a
+    new checkpoint over a table that already holds rows.
     """
+    refuse_stale_output(responses.sparkSession, users_path, checkpoint)
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, users_path, quarantine_path, ledger_path, compat)
 
@@ -256,6 +252,7 @@ def dedupe_topic_stream(records: DataFrame, output: str, checkpoint: str, availa
     earlier batches is the set of seen ids.
     """
     spark = records.sparkSession
+    refuse_stale_output(spark, output, checkpoint)
     decoded = decode_records(subscribe(records, USERS_TOPIC), USERS_SCHEMA, ["partition", "offset"])
     accepted = decoded.where(F.col("reject_reason").isNull() & F.col("id").isNotNull()).drop("reject_reason")
 
