@@ -90,7 +90,7 @@ def test_envelope_decoding_rules(spark):
         '{"payload":{"id":3000000000,"age":30}}',
         '{"payload":{"id":1,"age":"30"}}',
         '{"payload":null}',
-        '{"id": 1, "full_name": "John Doe", "gender": "male", "country": "USA"}',
+        '{"id": 4, "full_name": "Mira Sol", "gender": "female", "country": "Peru"}',
         '{"payload":{"id":1,',
         "plain text",
         None,
