@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm.batches import few_at_once
+from profileflow.llm.batches import few_at_once, returning_memory
 from profileflow.session import stored
 from profileflow.sources.tables import read_table
 
@@ -135,8 +135,8 @@ def keep_one_copy(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
             order, first = _winners(holder, rows.field("doc_id"), np.zeros(len(hashes)))
             yield from table.take(pa.array(np.sort(order[first]))).to_batches(max_chunksize=2000)
 
-    once = rows.mapInArrow(lambda b: thin(_chunks(b, table_bytes // 2)), rows.schema)
-    return (once.repartition("hash").mapInArrow(lambda b: thin(buckets(b, table_bytes)), rows.schema)
+    once = rows.mapInArrow(returning_memory(lambda b: thin(_chunks(b, table_bytes // 2))), rows.schema)
+    return (once.repartition("hash").mapInArrow(returning_memory(lambda b: thin(buckets(b, table_bytes))), rows.schema)
             .select("row.*"))
 
 
@@ -166,7 +166,7 @@ def find_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     # Copies within a batch, written once: texts for the comparison, doc_ids for the answer.
     local = stored(
         texts.withColumn("hash", F.xxhash64("text"))
-        .mapInArrow(gather, "local long, hash long, text string, ids array<long>")
+        .mapInArrow(returning_memory(gather), "local long, hash long, text string, ids array<long>")
         .withColumn("sha", F.sha2("text", 256)), "copies")
 
     def compare(batches):
@@ -183,7 +183,7 @@ def find_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     groups = (local.select("local", "hash", "text", F.get("ids", F.lit(0)).alias("top"),
                            F.size("ids").cast("long").alias("rows"))
               .repartition("hash")
-              .mapInArrow(compare, "local long, best long, keep_id long, group_size long"))
+              .mapInArrow(returning_memory(compare), "local long, best long, keep_id long, group_size long"))
     return (local.select("local", "ids", "sha").join(groups, "local")
             .select(F.posexplode("ids").alias("place", "doc_id"), "keep_id", "group_size",
                     (F.col("local") == F.col("best")).alias("best"), "sha")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm.batches import few_at_once
+from profileflow.llm.batches import few_at_once, returning_memory
 from profileflow.llm.tokens import default_tokenizer, encoder
 from profileflow.sources.tables import read_table
 
@@ -59,7 +59,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = 1024) ->
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     pieces = (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-              .mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary"))
+              .mapInArrow(returning_memory(cut), "doc_id long, start long, length long, doc_tokens long, ids binary"))
     bucket = F.log2("length").cast("bigint")
     return pieces.withColumns({
         "sequence_id": F.shiftleft(bucket, 59).bitwiseOR(F.monotonically_increasing_id()),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm.batches import few_at_once
+from profileflow.llm.batches import few_at_once, returning_memory
 from profileflow.operators.clusters import component_roots
 from profileflow.session import stored
 from profileflow.sources.tables import read_table
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                                   ["doc_id", "fingerprint"])
 
     return (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id long, fingerprint long"))
+            .mapInArrow(returning_memory(run), "doc_id long, fingerprint long"))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -172,7 +172,7 @@ def near_links(points: DataFrame, distance: int = DISTANCE) -> DataFrame:
     keyed = points.select("node", "fingerprint", block.alias("x")).select(
         "node", "fingerprint", (F.col("x.value") * blocks + F.col("x.block")).alias("key"))
     return (keyed.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(search, "node long, other long").where("node <> other"))
+            .mapInArrow(returning_memory(search), "node long, other long").where("node <> other"))
 
 
 def near_components(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
