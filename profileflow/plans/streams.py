@@ -17,7 +17,7 @@ from profileflow.schemas import (
     USERS_TOPIC,
 )
 from profileflow.session import scratch_dir
-from profileflow.sources import csv
+from profileflow.sources import csv, tables
 from profileflow.streaming import jobs
 
 
@@ -112,9 +112,6 @@ def unanswered_requests_stream(spark: SparkSession, base_dir: str, work_dir: str
     jobs.unanswered_requests_stream(_landed(spark, base_dir, "fetch_requests", FETCH_REQUEST_SCHEMA),
                                     _landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA),
                                     out, os.path.join(work_dir, "checkpoint"))
-    jobs.drain_unanswered(spark.read.parquet(os.path.join(base_dir, "fetch_requests.parquet")),
-                          spark.read.parquet(os.path.join(base_dir, "api_responses.parquet")), out)
-    cols = ["req_id", "url", "scheduled_at"]
-    streamed = spark.read.schema(FETCH_REQUEST_SCHEMA).parquet(out).select(*cols)
-    drained = spark.read.schema(FETCH_REQUEST_SCHEMA).parquet(out + "-drained").select(*cols)
-    return streamed.unionByName(drained)
+    requests, responses = tables.fetch_requests(spark, base_dir), tables.api_responses(spark, base_dir)
+    jobs.drain_unanswered(requests, responses, out)
+    return jobs.read_unanswered(responses, out)

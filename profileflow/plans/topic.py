@@ -14,7 +14,7 @@ from profileflow.schemas import (
     DEVICES_SCHEMA, DEVICES_TOPIC, LEGACY_INTEGER_COLUMNS, LEGACY_USERS_SCHEMA, TOPIC_PREFIX, USER_COLUMNS, USERS_SCHEMA,
     USERS_TOPIC,
 )
-from profileflow.session import scratch_dir
+from profileflow.session import checkpoint, scratch_dir
 from profileflow.sources import tables, topics
 
 POSITION = ["partition", "offset"]
@@ -233,19 +233,21 @@ def route_tables_to_topics(spark: SparkSession, base_dir: str, allow: tuple[str,
     return out
 
 
-def capture_once(users: DataFrame, after: int | None, log_path: str, state_path: str) -> DataFrame:
+def capture_once(users: DataFrame, after: int | None, log_path: str | None, state_path: str,
+                 servers: str | None = None) -> DataFrame:
     """One capture poll: publish rows with id above ``after`` and store the new last id.
 
-    Records go out in id order as envelopes on the users topic. The greatest
-    published id is written to ``state_path`` so the next poll resumes after it.
+    Records go out in id order as envelopes on the users topic, to the Kafka ``servers``
+    or to the file log at ``log_path``. The greatest published id is written to
+    ``state_path`` so the next poll resumes after it. ``users`` is read once, so it can
+    be a database table that grows meanwhile (``tables.read_jdbc_after``).
     """
-    spark = users.sparkSession
-    fresh = tables.scan_after(users, after)
+    fresh = checkpoint(tables.scan_after(users, after))
     records = fresh.select("id", F.lit(USERS_TOPIC).alias("topic"),
                            F.lit(None).cast("binary").alias("key"),
                            encode_envelope("users", USERS_SCHEMA).alias("value"))
     topics.write_topic(records.select("topic", "key", F.col("value").cast("binary").alias("value"), "id"),
-                       log_path=log_path, order_by="id")
+                       log_path=log_path, servers=servers, order_by="id")
     last = fresh.agg(F.max("id").alias("last_id"))
     last.select(F.coalesce("last_id", F.lit(after).cast("bigint")).alias("last_id")) \
         .write.mode("overwrite").parquet(state_path)
@@ -254,12 +256,18 @@ def capture_once(users: DataFrame, after: int | None, log_path: str, state_path:
 
 def last_captured_id(spark: SparkSession, state_path: str) -> int | None:
     """The last id stored by ``capture_once``, or None before the first poll."""
-    if not os.path.exists(state_path.replace("file:", "")):
+    if not tables.path_exists(spark, state_path):
         return None
     row = spark.read.parquet(state_path).first()
     return None if row is None else row["last_id"]
 
 
+def capture_next(users: DataFrame, log_path: str | None, state_path: str,
+                 servers: str | None = None) -> DataFrame:
+    """The next capture poll: ``capture_once`` from the last id stored at ``state_path``."""
+    return capture_once(users, last_captured_id(users.sparkSession, state_path), log_path, state_path, servers)
+
+
 def capture_users_once(spark: SparkSession, base_dir: str, after: int | None = None,
                        work_dir: str | None = None) -> DataFrame:
     """A first capture poll of the users table onto the users topic."""

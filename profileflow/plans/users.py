@@ -319,16 +319,15 @@ def upsert_latest_profiles(spark: SparkSession, table_path: str, users: DataFram
                            answers: DataFrame) -> DataFrame:
     """Merge accepted answers into the profile table at ``table_path``, keyed by email_norm.
 
-    Existing keys take the newer version, new keys are inserted, and the table is
-    replaced in one commit. A rerun with the same input writes the same rows.
-    When the table does not exist yet it is built from ``users`` (the stored rows).
+    Existing keys take the newer version, new keys are inserted, and the whole table is
+    replaced. A rerun with the same input writes the same rows.
+    ``users`` (the stored rows) are merged every time, so rows added since count too.
     """
-    if _table_exists(spark, table_path):
-        old = spark.read.parquet(table_path).select(
-            F.col("source_id").alias("id"), *PROFILE_COLUMNS, "source", F.col("_at").alias("fetched_at"))
-    else:
-        old = users.select("id", *PROFILE_COLUMNS, F.lit("table").alias("source"),
-                           F.lit(None).cast("timestamp").alias("fetched_at"))
+    old = users.select("id", *PROFILE_COLUMNS, F.lit("table").alias("source"),
+                       F.lit(None).cast("timestamp").alias("fetched_at"))
+    if tables.path_exists(spark, table_path):
+        old = old.unionByName(spark.read.parquet(table_path).select(
+            F.col("source_id").alias("id"), *PROFILE_COLUMNS, "source", F.col("_at").alias("fetched_at")))
     merged = _merge_versions(old, answers)
     return tables.replace_table(spark, checkpoint(merged), table_path)
 
@@ -351,11 +350,6 @@ def _merge_versions(stored: DataFrame, answers: DataFrame) -> DataFrame:
     return newest.select("email_norm", "v.*")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 # Normalized email in DuckDB: surrounding white space removed, NFC, lower case.
 _EMAIL_NORM_SQL = "lower(nfc_normalize(regexp_replace(email, '^\\s+|\\s+$', '', 'g')))"
 

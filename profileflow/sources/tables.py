@@ -20,6 +20,12 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whichever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table by name from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
@@ -110,15 +116,14 @@ def read_jdbc_after(spark: SparkSession, url: str, table: str, after: int | None
     return scan_after(reader.load(), after, id_col)
 
 
-
-
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the rows of the Parquet table at ``path`` with ``df`` in one commit.
+    """Replace the rows of the Parquet table at ``path`` with ``df``.
 
     The new rows are written next to the table first; only after that write
     succeeds is the old folder swapped for the new one by two renames, so
-    readers see either the old or the new table, never a partly written one.
-    The previous rows are kept in a ``<path>.replaced-<id>`` folder.
+    readers never see a partly written table. Between the renames there is none at
+    ``path``: after a crash right there, rename ``<path>.replacing`` by hand. The
+    previous rows are kept in a ``<path>.replaced-<id>`` folder.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

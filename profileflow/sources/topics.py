@@ -23,30 +23,41 @@ from pyspark.sql import functions as F
 from profileflow.operators.ordered import assign_ids
 from profileflow.schemas import TOPIC_RECORD_SCHEMA
 from profileflow.session import checkpoint
+from profileflow.sources.tables import path_exists
 
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
 
 
 def kafka_read_options(servers: str, topics: str | list[str], starting: str = "earliest",
-                       fail_on_data_loss: bool = False, ending: str | None = None) -> dict:
+                       fail_on_data_loss: bool = False, ending: str | None = None,
+                       max_per_batch: int | None = None) -> dict:
     """Options for ``spark.read``/``readStream.format('kafka')`` subscribed to ``topics``."""
     topics = topics if isinstance(topics, str) else ",".join(topics)
     options = {"kafka.bootstrap.servers": servers, "subscribe": topics,
                "startingOffsets": starting, "failOnDataLoss": str(fail_on_data_loss).lower()}
     if ending is not None:
         options["endingOffsets"] = ending
+    if max_per_batch is not None:
+        options["maxOffsetsPerTrigger"] = str(max_per_batch)
     return options
 
 
 def read_topic(spark: SparkSession, topics: str | list[str], *, log_path: str | None = None,
                servers: str | None = None, streaming: bool = False,
-               fail_on_data_loss: bool = False) -> DataFrame:
-    """All retained records of ``topics`` from the earliest offset, batch or streaming."""
+               fail_on_data_loss: bool = False, starting: str = "earliest",
+               max_per_batch: int | None = None) -> DataFrame:
+    """All retained records of ``topics``, batch or streaming.
+
+    From Kafka, ``starting`` names where a first read begins (``earliest``, ``latest`` or
+    offsets per partition as JSON) and ``max_per_batch`` bounds a stream's micro-batches,
+    the first one over a long topic included.
+    """
     wanted = [topics] if isinstance(topics, str) else list(topics)
     if servers is not None:
         reader = spark.readStream if streaming else spark.read
-        options = kafka_read_options(servers, wanted, fail_on_data_loss=fail_on_data_loss,
-                                     ending=None if streaming else "latest")
+        options = kafka_read_options(servers, wanted, starting, fail_on_data_loss,
+                                     ending=None if streaming else "latest",
+                                     max_per_batch=max_per_batch if streaming else None)
         return reader.format("kafka").options(**options).load()
     if log_path is None:
         raise ValueError("read_topic needs either servers (Kafka) or log_path (files)")
@@ -58,20 +69,15 @@ def read_topic(spark: SparkSession, topics: str | list[str], *, log_path: str |
 OFFSETS_FOLDER = "_offsets"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _next_offsets(spark: SparkSession, log_path: str) -> DataFrame | None:
     """Next free offset per (topic, partition): from the small offsets table, else from the log.
 
     None for a log that does not exist yet.
     """
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return None
     offsets = os.path.join(log_path, OFFSETS_FOLDER)
-    if _exists(spark, offsets):
+    if path_exists(spark, offsets):
         return spark.read.parquet(offsets)
     existing = spark.read.schema(TOPIC_RECORD_SCHEMA).option("basePath", log_path).parquet(log_path)
     return existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_start"))
@@ -95,7 +101,8 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
     and get dense offsets in ``order_by`` order after the partition's last offset.
     The next offset of every partition is kept in a small table inside the log
     (one row per topic partition, hidden from readers), so a write never scans
-    the log itself. A single writer per log is assumed.
+    the log itself. It is written before the records: a crash in between skips offsets,
+    as brokers do too, and never uses one twice. A single writer per log is assumed.
     """
     if servers is not None:
         (records.select("topic", "key", "value").write.format("kafka")
@@ -123,7 +130,6 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
     out = numbered.select("key", "value", "topic", "partition", "offset",
                           F.current_timestamp().alias("timestamp"),
                           F.lit(1).alias("timestampType"))
-    out.write.mode("append").partitionBy("topic").parquet(log_path)
     counts = keyed.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n"))
     nexts = counts.join(starts, ["topic", "partition"], "full_outer").select(
         "topic", "partition",
@@ -132,6 +138,7 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
     rows = nexts.collect()
     (spark.createDataFrame(rows, "topic string, partition int, _start bigint").coalesce(1)
      .write.mode("overwrite").parquet(os.path.join(log_path, OFFSETS_FOLDER)))
+    out.write.mode("append").partitionBy("topic").parquet(log_path)
 
 
 def lines_as_records(lines: DataFrame, topic: str, line_col: str = "line") -> DataFrame:

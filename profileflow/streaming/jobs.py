@@ -22,7 +22,7 @@ from profileflow.functions.envelope import decode_records, encode_envelope
 from profileflow.functions.profile import classify_answers
 from profileflow.functions.text import utc_minute
 from profileflow.operators.ingest import classified_answers, number_accepted
-from profileflow.schemas import USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
+from profileflow.schemas import FETCH_REQUEST_SCHEMA, USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
 from profileflow.sources import topics
 from profileflow.sources.csv import write_csv
 
@@ -216,12 +216,13 @@ def read_users_table(spark: SparkSession, users_path: str) -> DataFrame:
     return spark.read.parquet(users_path).select(*USER_COLUMNS)
 
 
-def capture_stream(users: DataFrame, log_path: str, state_path: str, checkpoint: str,
-                   available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
+def capture_stream(users: DataFrame, log_path: str | None, state_path: str, checkpoint: str,
+                   available_now: bool = True, interval: str = "1 second",
+                   servers: str | None = None) -> StreamingQuery:
     """Keep the users topic fed from a growing users table.
 
     Every poll publishes rows whose id is above the stored last id, in id order,
-    as envelopes, then stores the greatest published id. Rows at or below it are
+    as envelopes to the Kafka ``servers`` or the file log, then stores the greatest published id. Rows at or below it are
     never sent again, so edits or deletes of captured rows are not published.
     Delivery is at least once: a poll that fails after publishing is repeated.
     """
@@ -235,7 +236,7 @@ def capture_stream(users: DataFrame, log_path: str, state_path: str, checkpoint:
         fresh = session.checkpoint(fresh)
         records = fresh.select(F.lit(USERS_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
                                encode_envelope("users", USERS_SCHEMA).cast("binary").alias("value"), "id")
-        topics.write_topic(records, log_path=log_path, order_by="id")
+        topics.write_topic(records, log_path=log_path, servers=servers, order_by="id")
         top = fresh.agg(F.max("id").alias("last_id")).where(F.col("last_id").isNotNull())
         top.write.mode("append").parquet(state_path)
 
@@ -324,20 +325,39 @@ def unanswered_requests(requests: DataFrame, responses: DataFrame, window_s: int
     return r.join(a, cond, "left_anti").select("req_id", "url", "scheduled_at")
 
 
+def _not_among(requests: DataFrame, others: DataFrame) -> DataFrame:
+    """``requests`` that ``others`` does not hold, NULLs being equal."""
+    r, o = requests.alias("r"), others.alias("o")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ("req_id", "url", "scheduled_at")]
+    return r.join(o, same, "left_anti")
+
+
 def drain_unanswered(requests: DataFrame, responses: DataFrame, output: str, window_s: int = 600) -> None:
     """At the end of a bounded input, emit the unanswered requests the watermark still holds.
 
     The streaming join only emits a request once the watermark has passed its
     window plus the allowed lateness; when the input is known to be complete,
     the remaining ones are found in one batch pass and written to
-    ``<output>-drained``, each once.
+    ``<output>-drained``, each once however often this runs. The stream may still
+    emit them later, when more input moves its watermark: see ``read_unanswered``.
     """
     spark = requests.sparkSession
     missing = unanswered_requests(requests, responses, window_s)
-    if _folder_has_files(spark, output):
-        emitted = spark.read.parquet(output).select("req_id")
-        missing = missing.join(emitted, "req_id", "left_anti")
-    missing.write.mode("append").parquet(output.rstrip("/") + "-drained")
+    drained = output.rstrip("/") + "-drained"
+    for written in (output, drained):
+        if _folder_has_files(spark, written):
+            missing = _not_among(missing, spark.read.schema(missing.schema).parquet(written))
+    session.checkpoint(missing).write.mode("append").parquet(drained)
+
+
+def read_unanswered(responses: DataFrame, output: str, window_s: int = 600) -> DataFrame:
+    """Reported requests, streamed or drained, each once.
+
+    A report is withdrawn when an answer fetched in time has landed since.
+    """
+    read = responses.sparkSession.read.schema(FETCH_REQUEST_SCHEMA)
+    streamed, drained = read.parquet(output), read.parquet(output.rstrip("/") + "-drained")
+    return unanswered_requests(streamed.unionByName(_not_among(drained, streamed)), responses, window_s)
 
 
 def unanswered_requests_stream(requests: DataFrame, responses: DataFrame, output: str, checkpoint: str,
