@@ -91,8 +91,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     doc_id, n_words, n_base (places of a phrase), first_word and last_word (their first
     and last start), base_labels (of phrases), labels (of phrases and notices), score
-    (the best coverage, 0 without a span). Rows that repeat a doc_id share their spans.
+    (the best coverage, 0 without a span). Rows that repeat a doc_id, or have none, are
+    judged by their own text.
     """
+    # Fields of a struct are compared with NULL equal to NULL.
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
     found = notice_spans(docs).groupBy("doc_id").agg(
         F.count(F.when(F.col("exact"), 1)).alias("n_base"),
         F.min(F.when(F.col("exact"), F.col("first"))).alias("first_word"),
@@ -102,7 +105,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.max("coverage").alias("score"))
     counted = docs.select("doc_id", F.size(words()).cast("long").alias("n_words"))
     return counted.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
+        "doc_id.doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         F.col("first_word").cast("long").alias("first_word"), F.col("last_word").cast("long").alias("last_word"),
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -112,7 +112,7 @@ def plan_mix(sized: DataFrame, shards: int, weights: tuple = WEIGHTS,
 
 def _drawn(rows: DataFrame, sources: DataFrame, blocks: DataFrame) -> DataFrame:
     """``rows`` (doc_id, source, size, ...) with passes, extra (words of the last, cut pass) and shards."""
-    order = (Window.partitionBy("number", "block").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = (Window.partitionBy("number", "block").orderBy(F.xxhash64("doc_id"), "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (rows.join(sources.drop("passes", "rest").withColumnRenamed("source", "_source"),
                       rows.source.eqNullSafe(F.col("_source"))).drop("_source")

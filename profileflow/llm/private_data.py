@@ -123,9 +123,11 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     Both are arrays of (start, order, end, kind, found) by start, in code points with
     the end exclusive: ``base`` has the known forms, ``spans`` also what contexts
     revealed. A corpus without repeated contexts reveals nothing. NULL counts as an
-    empty text.
+    empty text. Rows that repeat a doc_id, or have none, are told apart by their text.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Fields of a struct are compared with NULL equal to NULL.
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"),
+                        F.coalesce("text", F.lit("")).alias("text"))
     base = known_forms(F.col("text"))
     numbers = _matches(F.col("text"), NUMBER, KINDS[0], lambda found: F.lit(True))
 
@@ -145,7 +147,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
                     "found")).alias("more")))
     plain = F.transform("base", lambda s: s.dropFields("context"))
     return marked.select("doc_id", plain.alias("base")).join(revealed, "doc_id", "left").select(
-        "doc_id", "base", F.array_sort(F.when(F.col("more").isNull(), F.col("base")).otherwise(
+        "doc_id.doc_id", "base", F.array_sort(F.when(F.col("more").isNull(), F.col("base")).otherwise(
             F.concat("base", "more"))).alias("spans"))
 
 

@@ -48,15 +48,17 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) for each row of ``docs``, the fingerprint as a signed long."""
+    """(doc_id, text_hash, fingerprint) for each row of ``docs``, the fingerprint as a signed long."""
     def run(batches):
         for batch in batches:
             found = [fingerprint(t.as_py() or "", words) for t in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], pa.array(np.array(found, np.uint64).view(np.int64))],
-                                  ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"],
+                                   pa.array(np.array(found, np.uint64).view(np.int64))],
+                                  ["doc_id", "text_hash", "fingerprint"])
 
-    return (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-            .mapInArrow(returning_memory(run), "doc_id long, fingerprint long"))
+    return (few_at_once(docs)
+            .select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(returning_memory(run), "doc_id long, text_hash long, fingerprint long"))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -176,7 +178,7 @@ def near_links(points: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 
 def near_components(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """One row per row of ``docs``: doc_id, fingerprint (signed), component_id.
+    """One row per row of ``docs``: doc_id, fingerprint (signed), component_id, text_hash.
 
     ``component_id`` is the smallest doc_id that links of at most ``distance`` bits
     lead to. Texts without words have fingerprint 0 and link like any other. Rows that
@@ -188,7 +190,8 @@ def near_components(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
                     .where("node is not null"), "simhash-points")
     roots = component_roots(near_links(points, distance))
     labels = points.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return marks.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return marks.join(labels, "fingerprint", "left").select(
+        "doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,7 +201,14 @@ def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one_near_copy(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` without those that have a near duplicate with a smaller doc_id."""
-    drop = stored(near_components(docs, words, distance).where("doc_id > component_id").select("doc_id").distinct(),
-                  "simhash-drop")
-    return docs.join(drop, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that have a near duplicate with a smaller doc_id.
+
+    A row without a doc_id goes if a near duplicate has one. Rows that repeat a doc_id
+    with other texts are judged one by one.
+    """
+    drop = stored(near_components(docs, words, distance)
+                  .where("component_id < doc_id or doc_id is null and component_id is not null")
+                  .select(F.struct("doc_id", "text_hash").alias("dropped")).distinct(), "simhash-drop")
+    # Fields of a struct are compared with NULL equal to NULL.
+    row = F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    return docs.join(drop, row == drop["dropped"], "left_anti")

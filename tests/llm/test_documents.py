@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from profileflow.llm import (exact_copies, licenses, mixing, packing, private_data, quality, simhash, sketches,
@@ -130,6 +131,22 @@ def test_classifiers_on_held_out_texts(spark):
     assert sum(r.predicted == int(r.doc_id % 3 == 0) for r in judged) > 0.95 * len(judged)
 
 
+def test_repeated_and_missing_ids(spark):
+    # Invented texts under ids that repeat or are missing: each row is judged by its own text.
+    long = "some rather long story about a boat on a lake with many quiet words in it"
+    ring = [(i, f"please ring me: +1 (136) 555-74{i:02}") for i in range(10, 30)]
+    rows = [(1, long), (5, long), (5, "cc by and nothing else of note"), (None, long), (None, "all rights reserved"),
+            (7, "please ring me: 555 0123"), (7, "a calm day"), *ring]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("dropped", F.lit(1))
+    kept = simhash.keep_one_near_copy(docs.where("doc_id is null or doc_id < 7"))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[0], rows[2], rows[4]}
+    found = [(r.doc_id, r.n_words, r.n_base) for r in licenses.scan_licenses(docs).where("n_base > 0").collect()]
+    assert sorted(found, key=str) == [(5, 7, 1), (None, 3, 1)]
+    spans = [len(r.spans) for r in private_data.find_private_data(docs).where("doc_id = 7").collect()]
+    assert sorted(spans) == [0, 1]
+
+
 def test_empty_table(docs):
     none = docs.where("doc_id is null")
     labels = none.selectExpr("doc_id", "1 quality", "0 toxic")
