@@ -97,7 +97,7 @@ def dedupe_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | None
     records = _landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA)
     out = os.path.join(work_dir, "rows")
     jobs.dedupe_topic_stream(records, out, os.path.join(work_dir, "checkpoint"))
-    return spark.read.parquet(out).select("partition", "offset", *USER_COLUMNS)
+    return jobs.read_deduplicated(spark, out)
 
 
 def unanswered_requests_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

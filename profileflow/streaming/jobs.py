@@ -4,8 +4,9 @@ Every job keeps its progress in a checkpoint folder and can run continuously
 (``trigger='1 minute'`` style processing-time triggers) or once over what is
 available (``available_now=True``), resuming where it stopped. Jobs whose
 output must not repeat after a replayed micro-batch write each batch to its own
-``batch=<id>`` folder with overwrite, computing it only from batches before it,
-so a replay rewrites the same rows.
+``batch=<id>`` folder with overwrite, so a replay rewrites the same rows. Keys seen
+before are kept in the stream's own state, never looked up in what was written; for
+many keys, sessions should use the RocksDB state store, as ``build_session`` does.
 """
 
 from __future__ import annotations
@@ -130,66 +131,35 @@ def export_stream(records: DataFrame, csv_path: str, rejects_path: str, checkpoi
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
-def _committed(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """Rows written by batches before ``before`` (folders ``batch=<id>``), None when there are none."""
-    if not _folder_has_files(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch") < before)
-
-
-def _seen(history: DataFrame | None, keys: DataFrame, key: str) -> DataFrame | None:
-    """The keys of this batch that history already holds.
-
-    History only grows, so it is probed with the batch's own keys by a semi-join, for
-    which Spark picks a broadcast or a shuffle by their size.
-    """
-    if history is None:
-        return None
-    return history.select(key).join(keys.select(key).distinct(), key, "left_semi")
-
-
-def _last_id(spark: SparkSession, commits_path: str, before: int) -> int:
-    """The largest id handed out by batches before ``before``, from one row per batch."""
-    commits = _committed(spark, commits_path, before)
-    if commits is None:
+def _last_id(spark: SparkSession, commits_path: str, batch_id: int) -> int:
+    """The largest id handed out before ``batch_id``, as the batch before it wrote it down."""
+    if batch_id == 0:
         return 0
-    row = commits.agg(F.max("last_id").alias("m")).first()
-    return 0 if row["m"] is None else int(row["m"])
+    return spark.read.parquet(os.path.join(commits_path, f"batch={batch_id - 1}")).first()["last_id"]
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, users_path: str, quarantine_path: str,
-                 ledger_path: str, compat: bool = False) -> None:
-    """Ingest one micro-batch of landed answers; running it again rewrites the same rows.
+def ingest_batch(classified: DataFrame, batch_id: int, users_path: str, quarantine_path: str,
+                 ledger_path: str) -> None:
+    """Store one micro-batch of classified answers; running it again rewrites the same rows.
 
-    Status-200 answers once per resp_id, minus those already ingested by earlier
-    batches (the ledger of resp_id and id), are validated, flattened and numbered
-    after the largest id of earlier batches, which a one-row-per-batch commit table
-    keeps. Rows, rejects, ledger entries and the commit row are written to
-    ``batch=<id>`` folders with overwrite, computed only from batches before this
-    one, so a replay gives the same rows with the same ids.
+    Accepted answers are numbered after the largest id of earlier batches, which each
+    batch writes down for the next. Rows, rejects, ledger entries (resp_id and id) and
+    that id go to ``batch=<id>`` folders with overwrite, so a replay gives the same
+    rows with the same ids. Repeated answers must be gone already: see ``ingest_stream``.
     """
-    spark = batch.sparkSession
     commits_path = ledger_path.rstrip("/") + "-commits"
-    # Only keys are probed and bodies are never shuffled raw: repeated landings are
-    # dropped after parsing, on the much smaller classified rows.
-    fresh = batch.where(F.col("status") == 200)
-    seen = _seen(_committed(spark, ledger_path, batch_id), fresh.select("resp_id"), "resp_id")
-    if seen is not None:
-        fresh = fresh.join(seen, "resp_id", "left_anti")
-    classified = session.checkpoint(classified_answers(fresh, compat))
-    after = _last_id(spark, commits_path, batch_id)
+    after = _last_id(classified.sparkSession, commits_path, batch_id)
+    classified = session.checkpoint(classified)
     numbered = session.checkpoint(number_accepted(classified, after))
     target = f"batch={batch_id}"
     numbered.select(*USER_COLUMNS).write.mode("overwrite").parquet(os.path.join(users_path, target))
     (classified.where(F.col("reject_reason").isNotNull()).select("resp_id", "reject_reason")
      .write.mode("overwrite").parquet(os.path.join(quarantine_path, target)))
-    # The ledger and the commit row go last: a batch counts as done once they exist.
     entries = numbered.select("resp_id", "id").unionByName(
         classified.where(F.col("reject_reason").isNotNull())
         .select("resp_id", F.lit(None).cast("bigint").alias("id")))
     entries.write.mode("overwrite").parquet(os.path.join(ledger_path, target))
-    (numbered.agg(F.max("id").alias("last_id"))
-     .select(F.coalesce("last_id", F.lit(after).cast("bigint")).alias("last_id"))
+    (numbered.agg(F.coalesce(F.max("id"), F.lit(after).cast("bigint")).alias("last_id"))
      .write.mode("overwrite").parquet(os.path.join(commits_path, target)))
 
 
@@ -198,16 +168,17 @@ def ingest_stream(responses: DataFrame, users_path: str, quarantine_path: str, l
                   compat: bool = False) -> StreamingQuery:
     """Continuous ingest of newly landed answers into the users table (see ``ingest_batch``).
 
-    Progress through the landed files is kept in ``checkpoint``; a restart resumes
+    Answers are parsed as they arrive, and those whose resp_id came before are dropped:
+    the ids seen are kept in the stream's checkpointed state. Progress through the landed files is kept in ``checkpoint``; a restart resumes
     after the last completed micro-batch and a replayed one changes nothing. Refuses a
     new checkpoint over a table that already holds rows.
     """
     refuse_stale_output(responses.sparkSession, users_path, checkpoint)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, users_path, quarantine_path, ledger_path, compat)
+        ingest_batch(batch, batch_id, users_path, quarantine_path, ledger_path)
 
-    writer = responses.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = classified_answers(responses, compat).writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
@@ -222,23 +193,25 @@ def capture_stream(users: DataFrame, log_path: str | None, state_path: str, chec
     """Keep the users topic fed from a growing users table.
 
     Every poll publishes rows whose id is above the stored last id, in id order,
-    as envelopes to the Kafka ``servers`` or the file log, then stores the greatest published id. Rows at or below it are
-    never sent again, so edits or deletes of captured rows are not published.
-    Delivery is at least once: a poll that fails after publishing is repeated.
+    as envelopes to the Kafka ``servers`` or the file log, then stores the greatest
+    published id. Rows at or below it are never sent again, so edits or deletes of
+    captured rows are not published. Delivery is at least once: a poll that fails after
+    publishing is repeated. The id is written to two places in turn, so that one is
+    whole at any time.
     """
     spark = users.sparkSession
+    places = [os.path.join(state_path, name) for name in ("even", "odd")]
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        last = None
-        if _folder_has_files(spark, state_path):
-            last = spark.read.parquet(state_path).agg(F.max("last_id")).first()[0]
+        stored = [path for path in places if _folder_has_files(spark, path)]
+        last = spark.read.parquet(*stored).agg(F.max("last_id")).first()[0] if stored else None
         fresh = batch if last is None else batch.where(F.col("id") > F.lit(last))
         fresh = session.checkpoint(fresh)
         records = fresh.select(F.lit(USERS_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
                                encode_envelope("users", USERS_SCHEMA).cast("binary").alias("value"), "id")
         topics.write_topic(records, log_path=log_path, servers=servers, order_by="id")
-        top = fresh.agg(F.max("id").alias("last_id")).where(F.col("last_id").isNotNull())
-        top.write.mode("append").parquet(state_path)
+        top = fresh.agg(F.coalesce(F.max("id"), F.lit(last).cast("bigint")).alias("last_id"))
+        top.write.mode("overwrite").parquet(places[batch_id % 2])
 
     writer = users.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
@@ -248,29 +221,37 @@ def dedupe_topic_stream(records: DataFrame, output: str, checkpoint: str, availa
                         interval: str = "10 seconds") -> StreamingQuery:
     """Exactly-once view of the users topic: each decoded row id emitted once.
 
-    Per batch, the accepted record with the smallest (partition, offset) per id is
-    kept unless an earlier batch already emitted that id. The output table of
-    earlier batches is the set of seen ids.
+    The accepted record with the smallest (partition, offset) per id is kept in the
+    stream's checkpointed state, and written when it arrives. Should a copy at a smaller
+    position arrive in a later batch, it is written too and ``read_deduplicated``
+    prefers it. Any other copy adds nothing.
     """
     spark = records.sparkSession
     refuse_stale_output(spark, output, checkpoint)
     decoded = decode_records(subscribe(records, USERS_TOPIC), USERS_SCHEMA, ["partition", "offset"])
-    accepted = decoded.where(F.col("reject_reason").isNull() & F.col("id").isNotNull()).drop("reject_reason")
+    accepted = decoded.where(F.col("reject_reason").isNull() & F.col("id").isNotNull())
+    # All rows of a micro-batch have the same arrival time.
+    row = F.struct("partition", "offset", *USER_COLUMNS[1:], "arrived")
+    first = (accepted.withColumn("arrived", F.current_timestamp()).groupBy("id")
+             .agg(F.min_by(row, F.struct("partition", "offset")).alias("r"), F.max("arrived").alias("latest")))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        cols = ["partition", "offset", *USER_COLUMNS[1:]]
-        first = (batch.groupBy("id").agg(F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("r"))
-                 .select("id", "r.*"))
-        seen = _seen(_committed(spark, output, batch_id), first, "id")
-        if seen is not None:
-            first = first.join(seen, "id", "left_anti")
-        first.select("partition", "offset", *USER_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(output, f"batch={batch_id}"))
-
-    writer = accepted.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+        (batch.where("r.arrived = latest").select("id", "r.*").select("partition", "offset", *USER_COLUMNS)
+         .write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}")))
+
+    writer = (first.writeStream.outputMode("update").foreachBatch(run_batch)
+              .option("checkpointLocation", checkpoint))
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
+def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
+    """The rows written by ``dedupe_topic_stream``: per id, the one at the smallest position."""
+    columns = ["partition", "offset", *USER_COLUMNS]
+    return (spark.read.parquet(output).groupBy("id")
+            .agg(F.min_by(F.struct(*columns), F.struct("partition", "offset")).alias("r"))
+            .select("r.*"))
+
+
 def count_per_minute(events: DataFrame, time_col: str, keys: list[str], lateness: str | None,
                      output: str, checkpoint: str, count_col: str, available_now: bool = True,
                      interval: str = "1 minute") -> StreamingQuery:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from profileflow.operators.ingest import classified_answers
 from profileflow.plans import paths, topic
 from profileflow.schemas import API_RESPONSE_SCHEMA, TOPIC_RECORD_SCHEMA, USER_COLUMNS
 from profileflow.streaming import jobs
@@ -53,20 +54,26 @@ def test_ingest_stream_over_batches_and_restart(spark, tiny):
     want = paths.ingest_landed_responses(spark, tiny)
     assert sorted(spark.read.parquet(args[0]).select("batch").distinct().toPandas()["batch"]) == [0, 1, 2]
     assert canon(spark_rows(got)) == canon(spark_rows(want))
+    # A later file carrying copies of answers already ingested adds nothing.
+    before = canon(spark_rows(jobs.read_users_table(spark, args[0])))
+    pq.write_table(table, os.path.join(landing, "part-3.parquet"))
+    jobs.ingest_stream(jobs.stream_files(spark, landing, API_RESPONSE_SCHEMA, max_files=1), *args)
+    assert canon(spark_rows(jobs.read_users_table(spark, args[0]))) == before
 
 
 def test_dedupe_topic_stream_over_batches(spark, tiny):
     table = pq.read_table(os.path.join(tiny, "topic_records.parquet"))
     offsets = sorted(table["offset"].to_pylist())
-    parts = _split(table, "offset", [offsets[len(offsets) // 2]])
+    # Later offsets first, so that copies at smaller positions arrive last.
+    parts = _split(table, "offset", [offsets[len(offsets) // 2]])[::-1]
     work = tempfile.mkdtemp(prefix="dedupe-stream-")
     folder = os.path.join(work, "records")
     os.makedirs(folder)
-    for k, part in enumerate(parts):
-        pq.write_table(part, os.path.join(folder, f"part-{k}.parquet"))
     out, cp = os.path.join(work, "rows"), os.path.join(work, "checkpoint")
-    jobs.dedupe_topic_stream(jobs.stream_files(spark, folder, TOPIC_RECORD_SCHEMA, max_files=1), out, cp)
-    got = spark.read.parquet(out).select("partition", "offset", *USER_COLUMNS)
+    for k, part in enumerate([*parts, parts[1]]):
+        pq.write_table(part, os.path.join(folder, f"part-{k}.parquet"))
+        jobs.dedupe_topic_stream(jobs.stream_files(spark, folder, TOPIC_RECORD_SCHEMA, max_files=1), out, cp)
+    got = jobs.read_deduplicated(spark, out)
     decoded = topic.decode_topic_records(spark, tiny).where(
         F.col("reject_reason").isNull() & F.col("id").isNotNull())
     first = (decoded.groupBy("id").agg(F.min(F.struct("partition", "offset")).alias("p"))
@@ -103,6 +110,7 @@ def test_replayed_ingest_batches_change_nothing(spark, tiny):
     def table():
         return canon(spark_rows(spark.read.parquet(paths_[0]).select(*USER_COLUMNS)))
 
+    first, second = classified_answers(first), classified_answers(second)
     jobs.ingest_batch(first, 0, *paths_)
     jobs.ingest_batch(second, 1, *paths_)
     before = table()
@@ -110,9 +118,6 @@ def test_replayed_ingest_batches_change_nothing(spark, tiny):
     assert table() == before
     jobs.ingest_batch(first, 0, *paths_)
     assert table() == before
-    # A later batch carrying copies of answers already ingested adds nothing.
-    jobs.ingest_batch(first, 2, *paths_)
-    assert table() == before
     assert sorted(r[0] for r in before) == list(range(1, len(before) + 1))
 
 
