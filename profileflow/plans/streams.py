@@ -21,7 +21,7 @@ from profileflow.sources import csv, tables
 from profileflow.streaming import jobs
 
 
-def _landed(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+def landed(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
     """A landed table as a file stream: its folder of part files, or a single file by name."""
     path = os.path.join(base_dir, f"{name}.parquet")
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,7 +34,7 @@ def _landed(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
 def read_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every users-topic record exactly once, all seven columns, read offsets checkpointed."""
     work_dir = work_dir or scratch_dir(spark, "read-topic")
-    records = jobs.subscribe(_landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA), USERS_TOPIC)
+    records = jobs.subscribe(landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA), USERS_TOPIC)
     out = os.path.join(work_dir, "records")
     jobs.mirror_topic(records, out, os.path.join(work_dir, "checkpoint"))
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(out)
@@ -43,7 +43,7 @@ def read_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
 def export_topic_csv_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """The export job over the users topic; the CSV rows read back."""
     work_dir = work_dir or scratch_dir(spark, "export")
-    records = _landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA)
+    records = landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA)
     csv_path = os.path.join(work_dir, "csv")
     jobs.export_stream(records, csv_path, os.path.join(work_dir, "rejects"),
                        os.path.join(work_dir, "checkpoint"))
@@ -66,14 +66,14 @@ def run_ingest_stream(spark: SparkSession, responses: DataFrame, work_dir: str)
 def ingest_responses_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Continuous ingest run once over the landed answers; the appended rows with resp_id."""
     work_dir = work_dir or scratch_dir(spark, "ingest-stream")
-    run_ingest_stream(spark, _landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA), work_dir)
+    run_ingest_stream(spark, landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA), work_dir)
     return ingested_rows(spark, work_dir)
 
 
 def ingest_rate_per_minute_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Accepted answers per UTC minute of fetch time, late landings counted in their minute."""
     work_dir = work_dir or scratch_dir(spark, "ingest-rate")
-    accepted = jobs.accepted_answers_stream(_landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA))
+    accepted = jobs.accepted_answers_stream(landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA))
     out = os.path.join(work_dir, "counts")
     jobs.count_per_minute(accepted, "fetched_at", [], None, out,
                           os.path.join(work_dir, "checkpoint"), "accepted")
@@ -84,7 +84,7 @@ def topic_records_per_minute_stream(spark: SparkSession, base_dir: str,
                                     work_dir: str | None = None) -> DataFrame:
     """Records per topic and UTC minute of record time, records up to two hours late included."""
     work_dir = work_dir or scratch_dir(spark, "topic-rate")
-    records = _landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA)
+    records = landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA)
     out = os.path.join(work_dir, "counts")
     jobs.count_per_minute(records, "timestamp", ["topic"], "3 hours", out,
                           os.path.join(work_dir, "checkpoint"), "records")
@@ -94,7 +94,7 @@ def topic_records_per_minute_stream(spark: SparkSession, base_dir: str,
 def dedupe_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Users-topic rows with redelivered copies dropped, each id once."""
     work_dir = work_dir or scratch_dir(spark, "dedupe-topic")
-    records = _landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA)
+    records = landed(spark, base_dir, "topic_records", TOPIC_RECORD_SCHEMA)
     out = os.path.join(work_dir, "rows")
     jobs.dedupe_topic_stream(records, out, os.path.join(work_dir, "checkpoint"))
     return jobs.read_deduplicated(spark, out)
@@ -109,8 +109,8 @@ def unanswered_requests_stream(spark: SparkSession, base_dir: str, work_dir: str
     """
     work_dir = work_dir or scratch_dir(spark, "unanswered")
     out = os.path.join(work_dir, "alerts")
-    jobs.unanswered_requests_stream(_landed(spark, base_dir, "fetch_requests", FETCH_REQUEST_SCHEMA),
-                                    _landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA),
+    jobs.unanswered_requests_stream(landed(spark, base_dir, "fetch_requests", FETCH_REQUEST_SCHEMA),
+                                    landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA),
                                     out, os.path.join(work_dir, "checkpoint"))
     requests, responses = tables.fetch_requests(spark, base_dir), tables.api_responses(spark, base_dir)
     jobs.drain_unanswered(requests, responses, out)

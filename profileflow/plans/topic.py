@@ -58,7 +58,7 @@ def replay_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return _records(spark, base_dir).select(*POSITION, F.col("value").cast("string").alias("line"))
 
 
-def _published_ids(records: DataFrame, keep: list[str]) -> DataFrame:
+def published_ids(records: DataFrame, keep: list[str]) -> DataFrame:
     """Records whose value is a JSON object with an object payload holding an integer id."""
     parsed = with_complete_object(records, F.col("value").cast("string"), keep)
     with_id = parsed.select(*keep, F.try_variant_get("_doc", "$.payload", "struct<id: variant>")
@@ -71,7 +71,7 @@ def _published_ids(records: DataFrame, keep: list[str]) -> DataFrame:
 def capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many stored rows the topic has never carried, and the largest ids on each side."""
     users = tables.user_rows(spark, base_dir).select("id")
-    captured = _published_ids(_records(spark, base_dir), []).distinct().select(
+    captured = published_ids(_records(spark, base_dir), []).distinct().select(
         "id", F.lit(True).alias("_captured"))
     joined = users.join(captured, "id", "left")
     return joined.agg(
@@ -84,7 +84,7 @@ def capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capture_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row ids carried by two or more records, with copies, distinct values and time span."""
-    published = _published_ids(_records(spark, base_dir), ["value", "timestamp"])
+    published = published_ids(_records(spark, base_dir), ["value", "timestamp"])
     per_id = published.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("value").alias("distinct_values"),
@@ -399,7 +399,7 @@ FROM ({DECODE_TOPIC_RECORDS_COMPAT_SQL}) d LEFT JOIN user_rows u ON u.id = CAST(
 WHERE d.id IS NOT NULL
 """
 
-_PUBLISHED_IDS_SQL = f"""
+PUBLISHED_IDS_SQL = f"""
 SELECT "offset", value, timestamp, TRY_CAST(json_extract_string(j, '$.payload.id') AS BIGINT) AS id
 FROM (SELECT "offset", value, timestamp,
         CASE WHEN coalesce(try(json_valid({_VALUE_TEXT})), false) THEN {_VALUE_TEXT} END AS jv
@@ -411,7 +411,7 @@ WHERE json_type(j, '$.payload') = 'OBJECT'
 """
 
 CAPTURE_LAG_SQL = f"""
-WITH c AS (SELECT DISTINCT id FROM ({_PUBLISHED_IDS_SQL})),
+WITH c AS (SELECT DISTINCT id FROM ({PUBLISHED_IDS_SQL})),
 j AS (SELECT u.id, c.id IS NOT NULL AS captured FROM user_rows u LEFT JOIN c ON u.id = c.id)
 SELECT count(*) AS users, count(*) FILTER (WHERE captured) AS captured,
        count(*) - count(*) FILTER (WHERE captured) AS missing, max(id) AS max_user_id,
@@ -421,7 +421,7 @@ SELECT count(*) AS users, count(*) FILTER (WHERE captured) AS captured,
 CAPTURE_REDELIVERIES_SQL = f"""
 SELECT id, count(*) AS copies, count(DISTINCT value) AS distinct_values,
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
-FROM ({_PUBLISHED_IDS_SQL}) GROUP BY id HAVING count(*) >= 2
+FROM ({PUBLISHED_IDS_SQL}) GROUP BY id HAVING count(*) >= 2
 """
 
 RECONCILE_USERS_TOPIC_SQL = f"""

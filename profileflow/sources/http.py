@@ -39,7 +39,7 @@ def http_transport(timeout: float = 10.0) -> Transport:
 
 def fetch_json(requests: DataFrame, transport: Transport | None = None,
                partitions: int | None = None) -> DataFrame:
-    """One API call per request row (``req_id``, ``url``).
+    """One API call per request row (``req_id``, ``url``, and ``attempt`` if it is not the first).
 
     Output: ``req_id, url, attempt, fetched_at, status, body, error``. A failed
     call gives a row with NULL status and body and the error text, never a
@@ -50,17 +50,18 @@ def fetch_json(requests: DataFrame, transport: Transport | None = None,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for req_id, url in zip(pdf["req_id"], pdf["url"]):
+            for req_id, url, attempt in zip(pdf["req_id"], pdf["url"], pdf["attempt"]):
                 status = body = error = None
                 try:
                     status, body = call(url)
                 except Exception as exc:  # transport failure is data, not a job failure
                     error = f"{type(exc).__name__}: {exc}"
-                out.append((req_id, url, 1, dt.datetime.now(dt.timezone.utc), status, body, error))
+                out.append((req_id, url, attempt, dt.datetime.now(dt.timezone.utc), status, body, error))
             yield pd.DataFrame(out, columns=["req_id", "url", "attempt", "fetched_at",
                                              "status", "body", "error"])
 
-    spread = requests.select("req_id", "url")
+    attempt = F.col("attempt") if "attempt" in requests.columns else F.lit(1).alias("attempt")
+    spread = requests.select("req_id", "url", attempt)
     if partitions:
         spread = spread.repartition(partitions, "req_id")
     return spread.mapInPandas(run, FETCH_SCHEMA)

@@ -21,9 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from profileflow import session
 from profileflow.functions.envelope import decode_records, encode_envelope
 from profileflow.functions.profile import classify_answers
-from profileflow.functions.text import utc_minute
+from profileflow.functions.text import utc_day, utc_minute
 from profileflow.operators.ingest import classified_answers, number_accepted
-from profileflow.schemas import FETCH_REQUEST_SCHEMA, USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
+from profileflow.schemas import FETCH_REQUEST_SCHEMA, TOPIC_RECORD_SCHEMA, USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
 from profileflow.sources import topics
 from profileflow.sources.csv import write_csv
 
@@ -84,6 +84,34 @@ def mirror_topic(records: DataFrame, output: str, checkpoint: str, available_now
     return _finish(_trigger(writer, available_now, interval).start(output), available_now)
 
 
+def archive_topics(records: DataFrame, archive: str, checkpoint: str, available_now: bool = True,
+                   interval: str = "1 minute") -> StreamingQuery:
+    """Copy a record stream to a Parquet archive stored by topic and UTC day of the record.
+
+    A replayed micro-batch, or a log read again with a new checkpoint, stores records a
+    second time; ``read_archive`` gives each position once.
+    """
+    dated = records.withColumn("day", utc_day(F.col("timestamp")))
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").partitionBy("topic", "day").parquet(archive)
+
+    writer = dated.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    return _finish(_trigger(writer, available_now, interval).start(), available_now)
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Archived records with their ``day``, one per topic, partition and offset.
+
+    Filters on ``topic`` and ``day`` read the folders of that topic and day alone.
+    """
+    columns = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "day"]
+    schema = T.StructType([*TOPIC_RECORD_SCHEMA.fields, T.StructField("day", T.DateType())])
+    # Copies are identical, so day may be part of the key and is pruned before the shuffle.
+    return (spark.read.schema(schema).parquet(archive).select(*columns)
+            .dropDuplicates(["topic", "day", "partition", "offset"]))
+
+
 def write_csv_stream(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                      interval: str = "10 seconds", wait: bool = True) -> StreamingQuery:
     """Append each micro-batch of ``rows`` as headerless CSV part files under ``path``.
@@ -169,7 +197,8 @@ def ingest_stream(responses: DataFrame, users_path: str, quarantine_path: str, l
     """Continuous ingest of newly landed answers into the users table (see ``ingest_batch``).
 
     Answers are parsed as they arrive, and those whose resp_id came before are dropped:
-    the ids seen are kept in the stream's checkpointed state. Progress through the landed files is kept in ``checkpoint``; a restart resumes
+    the ids seen are kept in the stream's checkpointed state. Progress through the landed
+    files is kept in ``checkpoint``; a restart resumes
     after the last completed micro-batch and a replayed one changes nothing. Refuses a
     new checkpoint over a table that already holds rows.
     """
@@ -178,7 +207,8 @@ def ingest_stream(responses: DataFrame, users_path: str, quarantine_path: str, l
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, users_path, quarantine_path, ledger_path)
 
-    writer = classified_answers(responses, compat).writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = (classified_answers(responses, compat).writeStream.foreachBatch(run_batch)
+              .option("checkpointLocation", checkpoint))
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 

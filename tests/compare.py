@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["fetch_requests", "api_responses", "user_rows", "topic_records", "console_lines"]
+TABLES = ["fetch_requests", "api_responses", "user_rows", "topic_records", "console_lines", "user_inserts"]
 
 
 def duck(base_dir: str, sql: str) -> list[tuple]:
