@@ -20,7 +20,7 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-#: Labels of notices that may be quoted with small changes.
+#: Labels of notices that may be quoted with small changes: long forms, then short ones.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
@@ -31,6 +31,28 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2.0",
+    "apache license version 2 0": "apache-2.0",
+    "apache license 2 0": "apache-2.0",
+    "apache 2 0 license": "apache-2.0",
+    "cc by nc 4 0": "cc-by-nc-4.0",
+    "cc by sa 4 0": "cc-by-sa-4.0",
+    "cc by 4 0": "cc-by-4.0",
+    "gnu general public license version 3": "gpl-3.0",
+    "gnu general public license v3": "gpl-3.0",
+    "gnu gpl version 3": "gpl-3.0",
+    "gnu gpl v3": "gpl-3.0",
+    "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license v2": "gpl-2.0",
+    "gnu gpl version 2": "gpl-2.0",
+    "gnu gpl v2": "gpl-2.0",
+    "released under the mit license": "mit",
+    "mit license": "mit",
+    "bsd license": "bsd",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "mozilla public license version 2 0": "mpl-2.0",
+    "mozilla public license v 2 0": "mpl-2.0",
+    "mozilla public license 2 0": "mpl-2.0",
 }
 #: Share of a notice's word pairs that a span must hold.
 ENOUGH = 0.8

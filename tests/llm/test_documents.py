@@ -107,6 +107,28 @@ def test_licenses(docs, rows):
     assert {r.labels for r in found} >= {"cc-by,cc-by-nc-4.0,reserved"}
 
 
+def license_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    return {text: labels[i] for i, text in enumerate(texts)}
+
+
+def test_license_lines(spark):
+    notices = {
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "Released under the MIT License.": "mit",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "All rights reserved.": "reserved",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0",
+        "Terms: BSD License": "bsd",
+        "Mozilla Public License 2.0": "mpl-2.0",
+        "See CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "See CC BY 4.0": "cc-by,cc-by-4.0",
+        "GNU GPL v2": "gpl-2.0",
+    }
+    assert license_labels(spark, notices) == notices
+
+
 def test_packing_and_token_files(spark, docs, rows, tmp_path):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     pieces: dict = {}
