@@ -4,7 +4,9 @@ Every pair of neighbouring words is joined with the pairs of the notices. A matc
 votes for its diagonal: its position in the text less that in the notice. A notice
 quoted whole has all its votes on one diagonal; an added or lost word moves the rest to
 a neighbouring one, so near diagonals are merged. A span counts once enough of the
-notice's own words stand in it. Phrases must stand word for word.
+notice's own words stand in it and its deciding words, such as a license's name,
+variant or version, are those of the notice: none missing, none inserted. Phrases must
+stand word for word.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profileflow.session import stored
 from profileflow.sources.tables import read_table
 
 #: Labels of phrases that must stand exactly.
@@ -54,6 +57,11 @@ NOTICES = {
     "mozilla public license v 2 0": "mpl-2.0",
     "mozilla public license 2 0": "mpl-2.0",
 }
+#: Words that tell one license from another, besides those that begin with a digit.
+DECIDING = (
+    "apache", "cc", "by", "nc", "sa", "nd", "gnu", "gpl", "general", "lesser", "library", "affero", "v2", "v3",
+    "mit", "bsd", "mozilla", "person", "organization", "font", "software", "redistribution", "permitted", "not", "non",
+)
 #: Share of a notice's word pairs that a span must hold.
 ENOUGH = 0.8
 #: Diagonals so close belong to one quotation.
@@ -70,38 +78,64 @@ def _pairs(list_of_words: Column) -> Column:
                       lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
 
 
+def _decides(word: Column) -> Column:
+    return word.isin(*DECIDING) | ((word >= "0") & (word < ":"))
+
+
+def _deciding_words(docs: DataFrame) -> DataFrame:
+    """The deciding words (place, word) of the documents in which a changed notice may stand."""
+    # Only long notices may be changed; each keeps its first deciding word.
+    notices = [[word for word in text.split() if word in DECIDING] for text in NOTICES
+               if text.count(" ") * (1 - ENOUGH) >= 0.999]
+    names = "|".join(sorted({deciding[0] for deciding in notices}))
+    marks = F.filter(F.transform(words(), lambda word, place: F.when(
+        _decides(word), F.struct(place.alias("place"), word.alias("word")))), lambda mark: mark.isNotNull())
+    return (docs.where(F.lower("text").rlike(f"(?<![a-z0-9])(?:{names})(?![a-z0-9])"))
+            .select("doc_id", marks.alias("marks")))
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     rows = [(text, label, exact, text.split()) for source, exact in ((PHRASES, True), (NOTICES, False))
             for text, label in source.items()]
     known = spark.createDataFrame(rows, "template string, label string, exact boolean, words array<string>")
     return (known.withColumn("of", F.size("words") - 1)
-            .select("template", "label", "exact", "of", "words", F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
-            .where("pair is not null")
-            .withColumns({"one": F.get("words", F.col("at")), "two": F.get("words", F.col("at") + 1)}).drop("words"))
+            .select("template", "label", "exact", "of", F.filter("words", _decides).alias("deciding"),
+                    F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
+            .where("pair is not null"))
 
 
 def notice_spans(docs: DataFrame) -> DataFrame:
     """Spans (doc_id, label, exact, first, last, coverage), positions in words from 0.
 
     ``coverage`` is the share of the template's word pairs that the span holds: 1 for
-    phrases, at least 0.8 for notices.
+    phrases, at least 0.8 for notices, whose deciding words must agree as well.
     """
     templates = F.broadcast(_templates(docs.sparkSession))
-    votes = (docs.select("doc_id", F.posexplode(_pairs(words())).alias("place", "pair"))
+    # Inside a lambda the text is split once, not at every mention of its words.
+    pairs = F.flatten(F.transform(F.array(words()), _pairs))
+    votes = (docs.select("doc_id", F.posexplode(pairs).alias("place", "pair"))
              .join(templates, "pair")
-             .groupBy("doc_id", "template", "label", "exact", "of", (F.col("place") - F.col("at")).alias("diagonal"))
+             .groupBy("doc_id", "template", "label", "exact", "of", "deciding", (F.col("place") - F.col("at")).alias("diagonal"))
              .agg(F.collect_set("at").alias("ats"), F.min("place").alias("first"), F.max("place").alias("last")))
+    votes = stored(votes, "license-votes")
     phrases = votes.where(F.col("exact") & (F.size("ats") == F.col("of"))).select(
         "doc_id", "label", "exact", "first", (F.col("last") + 1).alias("last"), F.lit(1.0).alias("coverage"))
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     near = (votes.where(~F.col("exact"))
             .withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1).over(along) <= SHIFT).cast("int"))
             .withColumn("quotation", F.sum(1 - F.coalesce("new", F.lit(0))).over(along))
-            .groupBy("doc_id", "template", "label", "exact", "of", "quotation")
+            .groupBy("doc_id", "template", "label", "exact", "of", "deciding", "quotation")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("votes"),
-                 F.min("first").alias("first"), F.max("last").alias("last"))
+                 F.max(F.size("ats")).alias("straight"), F.min("first").alias("first"), F.max("last").alias("last"),
+                 # Where the notice would begin and end, should its outer words differ.
+                 F.min_by("diagonal", "first").alias("begin"),
+                 (F.max_by("diagonal", "last") + F.col("of")).alias("end"))
             .withColumn("coverage", F.col("votes") / F.col("of")).where(F.col("coverage") >= ENOUGH)
             .withColumn("last", F.col("last") + 1))
+    stand = F.transform(F.filter("marks", lambda mark: mark["place"].between(F.col("begin"), F.col("end"))),
+                        lambda mark: mark["word"])
+    near = (near.join(_deciding_words(docs), "doc_id", "left")
+            .where((F.col("straight") == F.col("of")) | (stand == F.col("deciding"))))
     # Notices that begin alike match the same place; the best covered one names it.
     best = near.groupBy("doc_id", "first").agg(F.max(F.struct(
         "coverage", "of", "label", "exact", "last")).alias("best")).select("doc_id", "first", "best.*")

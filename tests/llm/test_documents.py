@@ -129,6 +129,26 @@ def test_license_lines(spark):
     assert license_labels(spark, notices) == notices
 
 
+def test_deciding_words_of_licenses(spark):
+    notices = {
+        "licensed under CC BY-ND 4.0": "cc-by",
+        "licensed under the GNU Lesser General Public License version 3": "gpl",
+        "licensed under the GNU Affero General Public License, version 3": "gpl",
+        "licensed under the GNU General Public License version 1": "gpl",
+        "licensed under the Apache License, Version 2.1": "",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "",
+        "Redistribution and use in source and binary forms, with or without modification, are not permitted": "",
+        # Small changes elsewhere keep the label.
+        "2024: licensed under Apache License, Version 2.0": "apache-2.0",
+        "licensed under the terms of the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the software": "mit",
+        "MIT License, MIT License": "mit",
+        "CC BY, CC BY 4.0": "cc-by,cc-by-4.0",
+    }
+    assert license_labels(spark, notices) == notices
+
+
 def test_packing_and_token_files(spark, docs, rows, tmp_path):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     pieces: dict = {}
