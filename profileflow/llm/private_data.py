@@ -4,8 +4,9 @@ Addresses, IP numbers, card and phone numbers that follow a known form are found
 pattern. They seed a search by context: the two words before a seed are a lexical
 pattern, such as "call me". A pattern is trusted by the share of its occurrences in the
 whole corpus that introduce an identifier, an identifier by the patterns it follows, and
-each round scores both sides of that graph anew. Number-like strings after a trusted
-pattern are then personal data of the same kind, whatever their form.
+each round scores both sides of that graph anew. What follows a trusted pattern and
+resembles its kind, such as "ann at example dot org" for addresses, is then personal
+data of that kind too.
 """
 
 from __future__ import annotations
@@ -25,10 +26,22 @@ FORMS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: What a trusted pattern may introduce: at least six digits in a row or in groups.
+#: At least six digits in a row or in groups.
 NUMBER = r"(?<![A-Za-z0-9.@+-])[0-9](?:[\x20./-]?[0-9]){5,}+(?![A-Za-z0-9@])"
+AT = r"\x20?(?:[\[({<]\x20?(?i:at)\x20?[\])}>]|(?<=\x20)(?i:at)(?=\x20))\x20?"
+DOT = r"(?:\.|\x20?[\[({<]\x20?(?i:dot)\x20?[\])}>]\x20?|\x20(?i:dot)\x20)"
+NAME = r"[^\x00-\x20@<>()\[\]{},;:\x22]"
+#: What a trusted pattern of each kind may introduce.
+LOOSE = {
+    "email": rf"(?<!{NAME}){NAME}++(?:@{NAME}+(?<![.!?])|{AT}[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)++)",
+    "ip": r"(?<![A-Za-z0-9.:])(?:[0-9]{1,3}(?:\x20?(?:[.,-]|[\[(]\.[\])]|(?<=\x20)dot(?=\x20))\x20?[0-9]{1,3}){3}"
+          rf"|[0-9A-Fa-f]{{1,4}}(?::[0-9A-Fa-f]{{0,4}}){{3,7}})(?![A-Za-z0-9])|{NUMBER}",
+    "card": NUMBER,
+    "phone": r"(?<![A-Za-z0-9.@+-])\(?[0-9](?:[\x20()./-]{0,3}[0-9]){5,}+(?![A-Za-z0-9@])",
+}
 #: The last two words of the text before a span.
 BEFORE = r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
+#: Where these words are looked for first; longer ones take a search from the beginning.
 BEFORE_CHARS = 80
 #: Different seeds that a pattern needs, the share of its occurrences that must
 #: introduce identifiers, and rounds of scoring.
@@ -81,13 +94,18 @@ def _context(text: Column, start: Column) -> Column:
     """Hash of the two lower-case words before a span, NULL at the beginning of a text."""
     before = F.lower(F.substring(text, F.greatest(F.lit(1), start - BEFORE_CHARS + 1), F.least(start, F.lit(BEFORE_CHARS))))
     one, two = F.regexp_extract(before, BEFORE, 1), F.regexp_extract(before, BEFORE, 2)
-    return F.when(two != "", F.xxhash64(one, two))
+    # The words may begin before the part looked at.
+    parts = F.split(F.lower(F.substring(text, F.lit(1), start)), r"[\x20\x09-\x0D]+")
+    far = F.when(F.get(parts, F.size(parts) - 1) == "", F.xxhash64(
+        F.get(parts, F.size(parts) - 3), F.get(parts, F.size(parts) - 2)))
+    whole = (start <= BEFORE_CHARS) | before.rlike(r"[\x20\x09-\x0D]" + BEFORE) | ~before.rlike(r"[\x20\x09-\x0D]$")
+    return F.when(whole, F.when(two != "", F.xxhash64(one, two))).otherwise(far)
 
 
 def trusted_patterns(seeds: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
     """Patterns (context, order, trust) worth following.
 
-    ``seeds`` and ``others`` hold (context, found), seeds with their kind's ``order``;
+    ``seeds`` and ``others`` hold (context, order, found), with the order of the kind;
     ``texts`` holds all texts, to count how often a pattern occurs at all.
     """
     held = stored(seeds.where("context is not null").groupBy("context", "order", "found")
@@ -103,8 +121,8 @@ def trusted_patterns(seeds: DataFrame, others: DataFrame, texts: DataFrame) -> D
             .groupBy("context").agg(F.count(F.lit(1)).alias("seen")))
     patterns = stored(rich.join(seen, "context"), "private-patterns")
     edges = stored(held.withColumn("seed", F.lit(1.0)).unionByName(
-        others.where("context is not null").groupBy("context", "found").agg(F.count(F.lit(1)).alias("n"))
-        .join(rich.select("context", "order"), "context").withColumn("seed", F.lit(0.0)))
+        others.where("context is not null").groupBy("context", "order", "found").agg(F.count(F.lit(1)).alias("n"))
+        .join(rich.select("context", "order"), ["context", "order"]).withColumn("seed", F.lit(0.0)))
         .join(patterns.select("context", "order", "seen"), ["context", "order"]), "private-graph")
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
@@ -129,22 +147,21 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
     base = known_forms(F.col("text"))
-    numbers = _matches(F.col("text"), NUMBER, KINDS[0], lambda found: F.lit(True))
+    loose = F.concat(*[_matches(F.col("text"), LOOSE[kind], kind, lambda found: F.lit(True)) for kind in KINDS])
 
     def placed(spans: Column) -> Column:
         return F.transform(spans, lambda s: s.withField("context", _context(F.col("text"), s["start"])))
 
-    marked = stored(texts.select("doc_id", placed(base).alias("base"), placed(numbers).alias("numbers")), "private")
-    marked = marked.withColumn("numbers", F.filter("numbers", lambda n: ~F.exists(
+    marked = stored(texts.select("doc_id", placed(base).alias("base"), placed(loose).alias("loose")), "private")
+    marked = marked.withColumn("loose", F.filter("loose", lambda n: ~F.exists(
         "base", lambda b: (b["start"] < n["end"]) & (n["start"] < b["end"]))))
-    one, other = (marked.select(F.explode(c).alias("x")).select("x.*") for c in ("base", "numbers"))
-    patterns = trusted_patterns(one, other.drop("order"), texts)
-    best = patterns.groupBy("context").agg(F.max_by("order", "trust").alias("order"))
+    one, other = (marked.select(F.explode(c).alias("x")).select("x.*") for c in ("base", "loose"))
+    patterns = trusted_patterns(one, other, texts)
     # A bounded vocabulary of trusted phrases in practice; Spark decides how to join it.
-    revealed = (marked.select("doc_id", F.explode("numbers").alias("x")).select("doc_id", "x.*").drop("order", "kind")
-                .join(best, "context").groupBy("doc_id").agg(F.collect_set(F.struct(
-                    "start", "order", "end", F.get(F.array(*map(F.lit, KINDS)), F.col("order")).alias("kind"),
-                    "found")).alias("more")))
+    revealed = (marked.select("doc_id", F.explode("loose").alias("x")).select("doc_id", "x.*")
+                .join(patterns, ["context", "order"]).groupBy("doc_id", "start")
+                .agg(F.max_by(F.struct("start", "order", "end", "kind", "found"), F.struct("trust", "order")).alias("span"))
+                .groupBy("doc_id").agg(F.collect_set("span").alias("more")))
     plain = F.transform("base", lambda s: s.dropFields("context"))
     return marked.select("doc_id", plain.alias("base")).join(revealed, "doc_id", "left").select(
         "doc_id.doc_id", "base", F.array_sort(F.when(F.col("more").isNull(), F.col("base")).otherwise(

@@ -92,6 +92,24 @@ def test_contexts_reveal_other_forms(spark):
     assert found[20] == ["phone"] and found[21] == []
 
 
+def test_contexts_reveal_each_kind(spark):
+    # Invented identifiers: twenty of a known form for each context, then one of another form.
+    far = "x" * 90
+    known = [text for i in range(20) for text in (
+        f"please write to: ann{i}@mail.example.com", f"the server at: 10.0.0.{i}", f"now ring me: +1 (136) 555-74{i:02}",
+        f"{far} mobile: +1 (136) 555-75{i:02}")]
+    known += [f"charge my card: {card}" for card in (
+        4111111111111111, 5555555555554444, 4012888888881881, 378282246310005, 6011111111111117, 5105105105105100)]
+    other = {"please write to: ann at mail dot example dot com": "email:17:48", "the server at: 10[.]0[.]0[.]77": "ip:15:30",
+             "now ring me: (136) 555-7479": "phone:13:27", f"and {far} mobile: (136) 555-7479": "phone:103:117",
+             "charge my card: 4111/1111/1111/1112": "card:16:35", "please write to: ann@localhost.": "email:17:30",
+             "please write to: 5550 1234": "", "we met at noon.": ""}
+    docs = spark.createDataFrame(list(enumerate([*other, *known])), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in private_data.find_private_data(docs).select(
+        "doc_id", private_data.as_text("spans").alias("spans")).collect()}
+    assert {text: found[i] for i, text in enumerate(other)} == other
+
+
 def test_fingerprints(docs, rows):
     edited = plain.edited(rows)
     found = {r.doc_id: r for r in sketches.edited_fingerprints(docs).collect()}
