@@ -98,3 +98,20 @@ def token_ids(tokenizer, text, end):
 
 def checksum(ids):
     return zlib.crc32(ids.tobytes())
+
+
+def leaks(text, items):
+    """(words, hit words, ids of the items found) by comparing every place with every run."""
+    def split(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t or ""))
+
+    words, hit, ids = split(text), set(), set()
+    for item_id, item in items:
+        item = split(item)
+        size = min(10, len(item))
+        for run in [item[i:i + size] for i in range(len(item) - size + 1)] if item else []:
+            for at in range(len(words) - size + 1):
+                if words[at:at + size] == run:
+                    hit.update(range(at, at + size))
+                    ids.add(item_id)
+    return len(words), len(hit), sorted(ids)
