@@ -115,3 +115,54 @@ def leaks(text, items):
                     hit.update(range(at, at + size))
                     ids.add(item_id)
     return len(words), len(hit), sorted(ids)
+
+
+def prefix_nodes(conversations):
+    """Rows of every distinct beginning, from {conv_id: [(role, text), ...]}."""
+    members = defaultdict(list)
+    for conv_id, turns in conversations.items():
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append(conv_id)
+    out = set()
+    for path, ids in members.items():
+        below = [p for p in members if p[:len(path)] == path]
+        ends = ",".join(map(str, sorted(i for i in ids if len(conversations[i]) == len(path))))
+        out.add((min(ids), len(path), min(members[path[:-1]]) if path else None, len(ids),
+                 sum(len(p) == len(path) + 1 for p in below),
+                 sum(not any(len(q) == len(p) + 1 and q[:len(p)] == p for q in below) for p in below),
+                 sum((len(members[p]) - 1) * len(p[-1][1].encode()) for p in below if p),
+                 hashlib.sha256(ends.encode()).hexdigest()))
+    return out
+
+
+def repaired(turns):
+    """Figures of one conversation, [(turn, role, text), ...], by trying edits of rising cost."""
+    turns = sorted(turns, key=lambda t: (t[0] is not None, t[0] or 0, t[1], t[2]))
+    faults, seen = [], set()
+    for _, role, text in turns:
+        end = text.rstrip(SPACE)[-1:]
+        faults.append("blank" if not end else "duplicate" if (role, text) in seen else "truncated" if end not in ".!?"
+                      else None)
+        seen.add((role, text))
+    queue, best = [(0, "", 0, ())], None
+    while queue:
+        queue.sort()
+        cost, audit, i, lines = queue.pop(0)
+        if i == len(turns) and re.fullmatch("(s?(ua)+)?", "".join(role[:1] or "-" for role, _ in lines)):
+            best = cost, audit, lines
+            break
+        if i < len(turns):
+            _, role, text = turns[i]
+            queue.append((cost + 4, audit + "D", i + 1, lines))
+            if faults[i] not in ("blank", "duplicate"):
+                late = 3 if faults[i] else 0
+                queue.append((cost + late, audit + "K", i + 1, (*lines, (role, text))))
+                queue.extend((cost + late + 3, audit + "R", i + 1, (*lines, (r, text))) for r in ("user", "assistant"))
+        queue.extend((cost + 3, audit + "I", i, (*lines, (r, ""))) for r in ("user", "assistant"))
+        queue = [q for q in queue if re.fullmatch("s?(ua)*u?", "".join(role[:1] or "-" for role, _ in q[3]))]
+    known = {t for t, *_ in turns if t is not None}
+    initials = [role[:1] for _, role, _ in turns]
+    return (max(known) - min(known) + 1 - len(known) if known else 0,
+            *(faults.count(f) for f in ("blank", "duplicate", "truncated")),
+            sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:])), best[0], best[1],
+            hashlib.sha256("\n".join(f"{r}:{t}" for r, t in best[2]).encode()).hexdigest())
