@@ -215,7 +215,8 @@ def _by_conversation(turns: DataFrame) -> DataFrame:
         F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"),
         role.alias("role"), text.alias("text"))
     return (rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .withColumns({"initial": F.substring("role", 1, 1), "last": F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1)),
+            .withColumns({"initial": F.substring("role", 1, 1),
+                          "last": F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1)),
                           "digest": F.md5(F.concat_ws(":", F.length("role"), "role", "text"))}))
 
 
@@ -233,14 +234,16 @@ def repair(turns: DataFrame) -> DataFrame:
             held, size = [], 0
             for figures, lines in repaired(block):
                 for place, (edit, role, text) in enumerate(lines):
-                    held.append({"conv_id": figures["conv_id"], "place": place, "edit": edit, "role": role, "text": text})
+                    held.append({"conv_id": figures["conv_id"], "place": place, "edit": edit, "role": role,
+                                 "text": text})
                     size += len(text or "")
                     if len(held) == 1000 or size > BYTES_AT_ONCE:
                         yield pa.RecordBatch.from_pylist(held, EDITS)
                         held, size = [], 0
             yield pa.RecordBatch.from_pylist(held, EDITS)
 
-    return _by_conversation(turns).mapInArrow(returning_memory(run), "conv_id long, place long, edit string, role string, text string")
+    return _by_conversation(turns).mapInArrow(
+        returning_memory(run), "conv_id long, place long, edit string, role string, text string")
 
 
 EDITS = pa.schema({"conv_id": pa.int64(), "place": pa.int64(), "edit": pa.string(), "role": pa.string(),
@@ -273,8 +276,8 @@ def repair_report(turns: DataFrame, conversations: DataFrame | None = None) -> D
                 rows.append({**figures, "repaired_sha256": digest.hexdigest()})
             yield pa.RecordBatch.from_pylist(rows, REPORT)
 
-    found = _by_conversation(turns).mapInArrow(
-        returning_memory(run), f"conv_id long, {', '.join(f'{c} long' for c in FIGURES)}, audit string, repaired_sha256 string")
+    columns = [*(f"{c} long" for c in ("conv_id", *FIGURES)), "audit string", "repaired_sha256 string"]
+    found = _by_conversation(turns).mapInArrow(returning_memory(run), ", ".join(columns))
     if conversations is None:
         return found
     ids = conversations.where("conv_id is not null").select(F.col("conv_id").cast("bigint").alias("conv_id")).distinct()

@@ -297,8 +297,10 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> Da
     names = upper.select(F.col("node").alias("parent"), F.col("conv_id").alias("above"))
     columns = shards.columns[:len(NODE)]
     inner = shards.where("path is null")
-    below = merged.where("edge is not null").select("edge", (F.col("depth") + 1).alias("depth"), F.col("node").alias("parent"))
+    below = merged.where("edge is not null").select("edge", (F.col("depth") + 1).alias("depth"),
+                                                    F.col("node").alias("parent"))
     return (inner.where("edge is null").select(columns)
             .unionByName(inner.where("edge is not null").join(below.join(names, "parent"), ["edge", "depth"])
                          .withColumn("parent_conv_id", F.col("above")).select(columns))
-            .unionByName(upper.join(names, "parent", "left").withColumn("parent_conv_id", F.col("above")).select(columns)))
+            .unionByName(upper.join(names, "parent", "left").withColumn("parent_conv_id", F.col("above"))
+                         .select(columns)))
