@@ -38,23 +38,21 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = 1024) ->
     one by one. ``longest`` is a power of two.
     """
     path = tokenizer or default_tokenizer()
-    end = END_ID.to_bytes(4, "little")
-
     def cut(batches):
-        encode = encoder(path).encode
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_A_BATCH):
                 part = batch.slice(at, DOCUMENTS_A_BATCH)
-                rows = []
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    ids = encode(text or "") + end
-                    total, start = len(ids) // 4, 0
+                ids, totals = encoder(path).encode(part["text"], END_ID)
+                ids, before, rows = ids.tobytes(), 0, []
+                for doc_id, total in zip(part["doc_id"].to_pylist(), totals.tolist()):
+                    start = 0
                     for length in piece_lengths(total, longest):
-                        rows.append((doc_id, start, length, total, ids[4 * start:4 * (start + length)]))
+                        at_id = before + start
+                        rows.append((doc_id, start, length, total, ids[4 * at_id:4 * (at_id + length)]))
                         start += length
+                    before += total
                 columns = zip(*rows)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
-        encoder(path).recent.clear()
 
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]

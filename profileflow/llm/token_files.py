@@ -27,7 +27,7 @@ from profileflow.session import ensure_checkpoint_dir
 from profileflow.sources.tables import read_table
 
 END_ID = 2
-#: A segment is closed once it holds so many ids.
+#: A segment is closed after the batch of documents with which it holds so many ids.
 SEGMENT_IDS = 1 << 18
 #: Byte counts of the four ids that a control byte describes.
 COUNTS = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], np.uint8)
@@ -58,30 +58,27 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 def _tokenized(docs: DataFrame, path: str) -> DataFrame:
     """Segments of plain ids over documents in ascending doc_id order."""
-    end = END_ID.to_bytes(4, "little")
-
     def run(batches):
-        encode, number, doc_ids, ids, held = encoder(path).encode, 0, [], [], 0
+        number, doc_ids, sizes, ids, held = 0, [], [], [], 0
 
         def segment():
-            sizes = [len(x) // 4 for x in ids]
-            plain = np.frombuffer(b"".join(ids), "<u4")
+            plain = np.concatenate(ids)
             packed = plain.astype("<u2") if plain.max() < 1 << 16 else plain
             return pa.record_batch([pa.array([number], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
                                     pa.array([sizes], pa.list_(pa.int64())), pa.array([packed.tobytes()])],
                                    ["segment", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                doc_ids.append(doc_id.as_py())
-                ids.append(encode(text.as_py() or "") + end)
-                held += len(ids[-1]) // 4
-                if held >= SEGMENT_IDS:
-                    yield segment()
-                    number, doc_ids, ids, held = number + 1, [], [], 0
-        if ids:
+            some, counts = encoder(path).encode(batch["text"], END_ID)
+            doc_ids += batch["doc_id"].to_pylist()
+            sizes += counts.tolist()
+            ids.append(some)
+            held += len(some)
+            if held >= SEGMENT_IDS:
+                yield segment()
+                number, doc_ids, sizes, ids, held = number + 1, [], [], [], 0
+        if held:
             yield segment()
-        encoder(path).recent.clear()
 
     ordered = (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))

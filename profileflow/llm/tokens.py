@@ -1,8 +1,8 @@
 """Fast exact tokenization of many texts with one public tokenizer file.
 
 A byte-level BPE tokenizer first cuts a text into words and never merges across
-them. Words repeat, so each worker remembers the ids of the words it has met and
-asks the tokenizer only for new ones. Texts in which white space does not come as
+them. Words repeat, so each different word of a batch is looked up once among those
+that the worker remembers, and only new ones go to the tokenizer. Texts in which white space does not come as
 single blanks or line feeds go to the tokenizer whole.
 """
 
@@ -13,13 +13,16 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-OTHER_SPACE = re.compile(r"[^\S \n]")
+#: White space that is not a single blank or line feed between words.
+OTHER_SPACE = (r"[\t\x0b\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+               r"|[ \n][ \n]")
 #: Letters, alone or before punctuation that the tokenizer always cuts off.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([,.;:!?&$%#*|][^A-Za-z]*)?")
-#: Words that a worker has met more than once, and words met once lately; past these
-#: numbers it starts afresh.
-REMEMBERED, RECENT = 400_000, 300_000
+#: Words looked up since the last turnover; the worker also keeps those from the turn before.
+REMEMBERED = 350_000
 
 
 def default_tokenizer() -> str:
@@ -35,7 +38,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 class Encoder:
-    """Texts to token ids, as little-endian unsigned 32-bit integers in bytes."""
+    """Texts to token ids, batch by batch."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -45,55 +48,63 @@ class Encoder:
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
-        self.recent: dict[str, bytes] = {}
+        self.former: dict[str, bytes] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
+    @lru_cache(maxsize=10_000)
     def _whole(self, text: str) -> bytes:
+        return self._long(text)
+
+    def _long(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def _new(self, word: str) -> bytes:
-        """Most words never come back, so one is remembered for good at its second sight."""
-        ids = self.recent.pop(word, None)
+    def _ids(self, word: str) -> bytes:
+        """Ids of a word that follows a blank, or that begins with a line feed."""
+        ids = self.known.get(word)
         if ids is None:
-            ids = self.recent[word] = self._word(word)
-        else:
-            self.known[word] = ids
+            ids = self.known[word] = self.former.get(word) or self._word(word)
         return ids
 
     def _word(self, word: str) -> bytes:
-        """Ids of a new word that follows a blank, or that begins with a line feed."""
         plain = PLAIN.fullmatch(word)
         if plain is None:
-            return self._whole(word if word[:1] == "\n" else " " + word)
+            return self._long(word if word[:1] == "\n" else " " + word)
         letters, rest = plain.groups()
         if rest:
-            ids = self.known.get(letters)
-            return (ids or self._word(letters)) + self._rest(rest)
+            return self._ids(letters) + self._whole(rest)
         spelled = (" " + letters).encode().decode("latin-1").translate(self.letters)
         return b"".join([self.packed[t.id] for t in self.model.tokenize(spelled)])
 
-    @lru_cache(maxsize=10_000)
-    def _rest(self, rest: str) -> bytes:
-        return self._whole(rest)
-
-    def encode(self, text: str) -> bytes:
-        """The ids that the tokenizer gives for the whole text."""
-        if OTHER_SPACE.search(text) or any(x in text for x in ("  ", "\n\n", " \n", "\n ")):
-            return self._whole(text)
-        words = text.replace("\n", " \n").split(" ")
-        first = self._whole(words[0])
-        ids = list(map(self.known.get, words))
-        ids[0] = first
-        if None in ids:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            if len(self.recent) > RECENT:
-                self.recent.clear()
-            for i, found in enumerate(ids):
-                if found is None:
-                    ids[i] = self._new(words[i])
-        return b"".join(ids)
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that the tokenizer gives for whole texts, each with ``end`` after it, and their numbers.
+
+        NULL counts as an empty text.
+        """
+        texts = pc.fill_null(texts, "")
+        odd = pc.match_substring_regex(texts, OTHER_SPACE).to_numpy(zero_copy_only=False)
+        # One word stands for each odd text.
+        plain = pc.replace_substring(pc.if_else(pa.array(odd), "", texts), "\n", " \n")
+        lists = pc.split_pattern(plain, " ")
+        words = lists.values.dictionary_encode()
+        first = lists.offsets.to_numpy()[:-1]
+        found = list(map(self._ids, words.dictionary.to_pylist()))
+        codes = words.indices.to_numpy().astype(np.int64)
+        # No blank stands before the first word.
+        begun = pc.list_element(lists, 0).to_pylist()
+        for i in np.flatnonzero(odd).tolist():
+            begun[i] = None
+        codes[first] = np.arange(len(found), len(found) + len(first))
+        found += [self._long(texts[i].as_py()) if word is None else self._whole(word) for i, word in enumerate(begun)]
+        if len(self.known) > REMEMBERED:
+            self.known, self.former = {}, self.known
+
+        sizes = np.array([len(ids) for ids in found], np.int64) // 4
+        pool, starts, counts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, sizes[codes]
+        ends = np.cumsum(counts)
+        ids = pool[np.repeat(starts[codes] - ends + counts, counts) + np.arange(counts.sum())]
+        last = ends[np.append(first[1:], len(codes)) - 1] if len(first) else first
+        return np.insert(ids, last, end), np.diff(last, prepend=0) + 1
 
 
 @lru_cache(maxsize=2)
