@@ -17,8 +17,8 @@ from profileflow.schemas import (
     USERS_TOPIC,
 )
 from profileflow.session import scratch_dir
-from profileflow.sources import csv, tables
-from profileflow.streaming import jobs
+from profileflow.sources import csv
+from profileflow.streaming import alerts, jobs
 
 
 def landed(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
@@ -103,15 +103,12 @@ def dedupe_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | None
 def unanswered_requests_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Requests without a good answer within ten minutes of their tick.
 
-    The streaming join emits alerts as the watermark passes; since the landed
-    tables are a bounded input, the requests still held back at its end are
-    drained once afterwards.
+    Another run with the same ``work_dir`` reads what has landed since, and withdraws
+    reports that turn out to be answered.
     """
     work_dir = work_dir or scratch_dir(spark, "unanswered")
     out = os.path.join(work_dir, "alerts")
-    jobs.unanswered_requests_stream(landed(spark, base_dir, "fetch_requests", FETCH_REQUEST_SCHEMA),
-                                    landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA),
-                                    out, os.path.join(work_dir, "checkpoint"))
-    requests, responses = tables.fetch_requests(spark, base_dir), tables.api_responses(spark, base_dir)
-    jobs.drain_unanswered(requests, responses, out)
-    return jobs.read_unanswered(responses, out)
+    alerts.alert_unanswered(landed(spark, base_dir, "fetch_requests", FETCH_REQUEST_SCHEMA),
+                            landed(spark, base_dir, "api_responses", API_RESPONSE_SCHEMA),
+                            out, os.path.join(work_dir, "checkpoint"))
+    return alerts.unanswered(spark, out)

@@ -23,7 +23,7 @@ from profileflow.functions.envelope import decode_records, encode_envelope
 from profileflow.functions.profile import classify_answers
 from profileflow.functions.text import utc_day, utc_minute
 from profileflow.operators.ingest import classified_answers, number_accepted
-from profileflow.schemas import FETCH_REQUEST_SCHEMA, TOPIC_RECORD_SCHEMA, USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
+from profileflow.schemas import TOPIC_RECORD_SCHEMA, USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
 from profileflow.sources import topics
 from profileflow.sources.csv import write_csv
 
@@ -334,59 +334,3 @@ def unanswered_requests(requests: DataFrame, responses: DataFrame, window_s: int
             & (F.col("a.fetched_at") >= F.col("r.scheduled_at"))
             & (F.col("a.fetched_at") <= F.col("r.scheduled_at") + F.expr(f"INTERVAL {window_s} SECONDS")))
     return r.join(a, cond, "left_anti").select("req_id", "url", "scheduled_at")
-
-
-def _not_among(requests: DataFrame, others: DataFrame) -> DataFrame:
-    """``requests`` that ``others`` does not hold, NULLs being equal."""
-    r, o = requests.alias("r"), others.alias("o")
-    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ("req_id", "url", "scheduled_at")]
-    return r.join(o, same, "left_anti")
-
-
-def drain_unanswered(requests: DataFrame, responses: DataFrame, output: str, window_s: int = 600) -> None:
-    """At the end of a bounded input, emit the unanswered requests the watermark still holds.
-
-    The streaming join only emits a request once the watermark has passed its
-    window plus the allowed lateness; when the input is known to be complete,
-    the remaining ones are found in one batch pass and written to
-    ``<output>-drained``, each once however often this runs. The stream may still
-    emit them later, when more input moves its watermark: see ``read_unanswered``.
-    """
-    spark = requests.sparkSession
-    missing = unanswered_requests(requests, responses, window_s)
-    drained = output.rstrip("/") + "-drained"
-    for written in (output, drained):
-        if _folder_has_files(spark, written):
-            missing = _not_among(missing, spark.read.schema(missing.schema).parquet(written))
-    session.checkpoint(missing).write.mode("append").parquet(drained)
-
-
-def read_unanswered(responses: DataFrame, output: str, window_s: int = 600) -> DataFrame:
-    """Reported requests, streamed or drained, each once.
-
-    A report is withdrawn when an answer fetched in time has landed since.
-    """
-    read = responses.sparkSession.read.schema(FETCH_REQUEST_SCHEMA)
-    streamed, drained = read.parquet(output), read.parquet(output.rstrip("/") + "-drained")
-    return unanswered_requests(streamed.unionByName(_not_among(drained, streamed)), responses, window_s)
-
-
-def unanswered_requests_stream(requests: DataFrame, responses: DataFrame, output: str, checkpoint: str,
-                               window_s: int = 600, lateness: str = "49 hours",
-                               available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Requests with no good answer within ``window_s`` seconds of their tick, as answers land.
-
-    A stream-stream left outer join on req_id and the time range; a request is
-    emitted once the watermark has passed its window with no match.
-    """
-    req = requests.withWatermark("scheduled_at", lateness).alias("r")
-    ans = (responses.where(F.col("status") == 200).select("req_id", "fetched_at")
-           .withWatermark("fetched_at", lateness).alias("a"))
-    cond = ((F.col("r.req_id") == F.col("a.req_id"))
-            & (F.col("a.fetched_at") >= F.col("r.scheduled_at"))
-            & (F.col("a.fetched_at") <= F.col("r.scheduled_at") + F.expr(f"INTERVAL {window_s} SECONDS")))
-    joined = req.join(ans, cond, "left_outer")
-    missing = joined.where(F.col("a.req_id").isNull()).select("r.req_id", "r.url", "r.scheduled_at")
-    writer = (missing.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return _finish(_trigger(writer, available_now, interval).start(output), available_now)
