@@ -46,6 +46,8 @@ BEFORE_CHARS = 80
 #: Different seeds that a pattern needs, the share of its occurrences that must
 #: introduce identifiers, and rounds of scoring.
 LEAST_SEEDS, TRUSTED, ROUNDS = 5, 0.5, 3
+#: Size of the table that marks word pairs which may be patterns.
+MARKS = 1 << 16
 
 
 def _digits(text: Column) -> Column:
@@ -112,12 +114,17 @@ def trusted_patterns(seeds: DataFrame, others: DataFrame, texts: DataFrame) -> D
                   .agg(F.count(F.lit(1)).alias("n")), "private-seeds")
     rich = stored(held.groupBy("context", "order").agg(F.count(F.lit(1)).alias("seeds"))
                   .where(F.col("seeds") >= LEAST_SEEDS), "private-contexts")
-    if rich.isEmpty():
-        return rich.select("context", "order", F.lit(0.0).alias("trust"))
     word = F.array_remove(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), "")
     pairs = F.zip_with(word, F.slice(word, F.lit(2), F.greatest(F.lit(0), F.size(word) - 1)),
                        lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    seen = (texts.select(F.explode(pairs).alias("context")).join(rich.select("context").distinct(), "context")
+    # Most pairs are no pattern, and a table of marks, one for many pairs, tells so at once. Those
+    # left are counted before the join: a common pair then meets its patterns once.
+    slot = F.pmod("context", F.lit(MARKS)).cast("int")
+    marks = bytearray(MARKS)
+    for row in rich.select(slot.alias("slot")).distinct().collect():
+        marks[row.slot] = 1
+    marked = F.substring(F.lit(bytes(marks)), slot + 1, F.lit(1)) == F.lit(b"\x01")
+    seen = (texts.select(F.explode(pairs).alias("context")).where(marked)
             .groupBy("context").agg(F.count(F.lit(1)).alias("seen")))
     patterns = stored(rich.join(seen, "context"), "private-patterns")
     edges = stored(held.withColumn("seed", F.lit(1.0)).unionByName(
