@@ -3,7 +3,7 @@
 Each source's documents are grouped into blocks of about a million words and the
 blocks put in a fixed random order. The mix draws a source's blocks in that order,
 starting over when it needs more words than the source has, until the target is met to
-the word. The number of draws from each source is split among the output shards by a
+within half a document. The number of draws from each source is split among the output shards by a
 tree of multivariate hypergeometric draws: each node divides what it was given between
 its halves as a random deal of the blocks would, and the sums stay exact. Shards then
 hold disjoint draws, which are shuffled within the shard.
@@ -111,14 +111,17 @@ def plan_mix(sized: DataFrame, shards: int, weights: tuple = WEIGHTS,
 
 
 def _drawn(rows: DataFrame, sources: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``rows`` (doc_id, source, size, ...) with passes, extra (words of the last, cut pass) and shards."""
+    """``rows`` (doc_id, source, size, ...) with passes, extra (whether the last, partial pass takes it) and shards."""
     order = (Window.partitionBy("number", "block").orderBy(F.xxhash64("doc_id"), "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (rows.join(sources.drop("passes", "rest").withColumnRenamed("source", "_source"),
                       rows.source.eqNullSafe(F.col("_source"))).drop("_source")
             .withColumn("block", _block()).join(blocks, ["number", "block"])
-            .withColumn("extra", F.greatest(F.lit(0), F.least(
-                "size", F.col("part") - F.sum("size").over(order) + F.col("size")))))
+            # The document in which the pass ends is taken whole if at least half of it is wanted.
+            .withColumn("extra", 2 * (F.sum("size").over(order) - F.col("part")) <= F.col("size"))
+            .withColumn("shards", F.when(F.col("size") > 0, F.slice("shards", F.lit(1), (
+                F.col("passes") + (F.col("extra") & (F.col("part") > 0)).cast("long")).cast("int")))
+                .otherwise(F.array().cast("array<int>"))))
 
 
 def _shards(spark: SparkSession, shards: int | None) -> int:
@@ -126,44 +129,29 @@ def _shards(spark: SparkSession, shards: int | None) -> int:
 
 
 def words_taken(docs: DataFrame, shards: int | None = None) -> DataFrame:
-    """One row per row of ``docs``: doc_id, size, source_size, target, taken.
+    """One row per row of ``docs``: doc_id, size, source_size, target, taken and shards.
 
-    ``taken`` counts the words that the mix uses, repeats included: between 0 and
-    three times ``size``. Over a source they sum to its target, rounded.
+    ``shards`` are those that the document is dealt to, once for each copy, and ``taken``
+    counts the words of all copies: at most three times ``size``. Over a source they come
+    within half a document of its target.
     """
     sized = stored(docs.select("doc_id", "source", document_words().alias("size")), "mix-sizes")
     return _drawn(sized, *plan_mix(sized, _shards(docs.sparkSession, shards))).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("passes") * F.col("size") + F.col("extra")).alias("taken"))
-
-
-def _first_words(text: Column, n: Column) -> Column:
-    """The first ``n`` words with the white space around them."""
-    pieces = F.split(F.ltrim(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
+        "doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"), "shards")
 
 
 def mix(docs: DataFrame, shards: int | None = None) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, as often as drawn, shard by shard in random order.
+    """The mixed corpus: whole rows of ``docs``, as often as drawn, shard by shard in random order.
 
-    The last document drawn from a source is cut to the words still wanted, and its
-    n_chars follows. Documents without words are never drawn.
+    Each shard is a partition of its own. Documents without words are never drawn.
     """
     sized = stored(docs.select("doc_id", "source", document_words().alias("size")), "mix-sizes")
     shards = _shards(docs.sparkSession, shards)
     plan = plan_mix(sized, shards)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", document_words().alias("size"))
-    copies = _drawn(rows, *plan).where("size > 0").select(
-        "row", "size", "extra", "passes", F.posexplode("shards").alias("turn", "shard"))
-    words = F.when(F.col("turn") < F.col("passes"), F.col("size")).otherwise(F.col("extra"))
-    cut = words < F.col("size")
-    text = F.when(cut, _first_words(F.col("row.text"), words)).otherwise(F.col("row.text"))
-    row = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(cut, F.length(text).cast("long")).otherwise(F.col("row.n_chars")))
-    return (copies.where(words > 0).select(row.alias("row"), "shard", "turn")
-            .repartition(shards, "shard")
-            .sortWithinPartitions("shard", F.xxhash64("row.doc_id", "turn")).select("row.*"))
+    return (_drawn(rows, *plan).select("row", F.posexplode("shards").alias("turn", "shard"))
+            .repartitionById(shards, F.col("shard"))
+            .sortWithinPartitions(F.xxhash64("row.doc_id", "turn")).select("row.*"))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,14 +68,20 @@ def test_near_groups_match_all_pairs():
     assert len(set(zip(found, groups.of))) == len(set(found)) == len(set(groups.of))
 
 
-def test_mix_meets_targets(docs):
-    taken = mixing.words_taken(docs, 4)
-    by_source = taken.join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(
-        {"taken": "sum", "target": "max"}).collect()
-    assert all(abs(r["sum(taken)"] - r["max(target)"]) <= 0.5 for r in by_source)
-    assert taken.where("taken < 0 or taken > 3 * size").count() == 0
-    words = mixing.mix(docs, 4).select(mixing.document_words().alias("n")).groupBy().sum("n").first()[0]
-    assert words == taken.groupBy().sum("taken").first()[0]
+def test_mix_takes_whole_documents_near_the_targets(docs, rows):
+    taken = mixing.words_taken(docs, 4).join(docs.select("doc_id", "source", "text"), "doc_id").collect()
+    sizes = {d: len((t or "").translate(dict.fromkeys(map(ord, plain.SPACE), " ")).split(" ")) -
+             (t or " ").translate(dict.fromkeys(map(ord, plain.SPACE), " ")).split(" ").count("") for d, t in rows if t}
+    assert all(r.size == sizes.get(r.doc_id, 0) and r.taken in (0, r.size, 2 * r.size, 3 * r.size) for r in taken)
+    for source in {r.source for r in taken}:
+        own = [r for r in taken if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2 + 0.5
+    mixed = mixing.mix(docs, 4)
+    assert mixed.columns == docs.columns
+    texts = dict(rows)
+    drawn = [(r.doc_id, r.shard) for r in mixed.withColumn("shard", F.spark_partition_id()).collect()
+             if r.text == texts[r.doc_id]]
+    assert sorted(drawn) == sorted((r.doc_id, s) for r in taken for s in r.shards)
 
 
 def test_private_data(docs, rows):
