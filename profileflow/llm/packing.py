@@ -53,6 +53,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = 1024) ->
                     before += total
                 columns = zip(*rows)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+        encoder(path).rest()
 
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]

@@ -79,6 +79,7 @@ def _tokenized(docs: DataFrame, path: str) -> DataFrame:
                 number, doc_ids, sizes, ids, held = number + 1, [], [], [], 0
         if held:
             yield segment()
+        encoder(path).rest()
 
     ordered = (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))

@@ -22,7 +22,7 @@ OTHER_SPACE = (r"[\t\x0b\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{202
 #: Letters, alone or before punctuation that the tokenizer always cuts off.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([,.;:!?&$%#*|][^A-Za-z]*)?")
 #: Words looked up since the last turnover; the worker also keeps those from the turn before.
-REMEMBERED = 350_000
+REMEMBERED = 250_000
 
 
 def default_tokenizer() -> str:
@@ -89,7 +89,7 @@ class Encoder:
         words = lists.values.dictionary_encode()
         first = lists.offsets.to_numpy()[:-1]
         found = list(map(self._ids, words.dictionary.to_pylist()))
-        codes = words.indices.to_numpy().astype(np.int64)
+        codes = words.indices.to_numpy().copy()
         # No blank stands before the first word.
         begun = pc.list_element(lists, 0).to_pylist()
         for i in np.flatnonzero(odd).tolist():
@@ -99,13 +99,21 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known, self.former = {}, self.known
 
-        sizes = np.array([len(ids) for ids in found], np.int64) // 4
-        pool, starts, counts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, sizes[codes]
-        ends = np.cumsum(counts)
-        ids = pool[np.repeat(starts[codes] - ends + counts, counts) + np.arange(counts.sum())]
+        # A batch has far fewer ids than 32 bits can count.
+        sizes = np.array([len(ids) // 4 for ids in found], np.int32)
+        pool, starts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes, dtype=np.int32) - sizes
+        counts = sizes[codes]
+        ends = np.cumsum(counts, dtype=np.int32)
+        places = np.repeat(starts[codes] - ends + counts, counts)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = pool[places]
         last = ends[np.append(first[1:], len(codes)) - 1] if len(first) else first
         return np.insert(ids, last, end), np.diff(last, prepend=0) + 1
 
+    def rest(self) -> None:
+        """Between tasks, keep only words met lately: other tasks need the memory."""
+        self.former = {}
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
