@@ -122,6 +122,32 @@ def decode_records(records: DataFrame, schema: T.StructType, keep: list[str]) ->
     return classified.select(*keep, F.inline(F.array(F.struct(*cols, "reject_reason"))))
 
 
+def recover_records(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """What can be used of the records that ``decode_records`` rejects as ``type_mismatch``.
+
+    Members of the right type are taken unchanged. An integer sent as text, of ASCII
+    digits after at most one minus sign, becomes that number if it fits its column. Any
+    other value gives NULL. ``lost`` counts the columns that are NULL although the record
+    has a value for them. Other records give no row.
+    """
+    parsed = _parsed(records, keep, schema)
+    payload = F.col("_payload")
+    reason = envelope_reject_reason(F.col("_value"), F.col("_doc"), payload, schema)
+    cols, given = [], F.lit(0)
+    for f in schema.fields:
+        m = payload.getField(f.name)
+        value = F.when(_fits(m, f.dataType), _typed(m, f.dataType))
+        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            value = value.when(is_json_string(m) & as_text(m).rlike(r"\A-?[0-9]+\z"), as_text(m).try_cast(f.dataType))
+        cols.append(value.alias(f.name))
+        given = given + (m.isNotNull() & ~is_json_null(m)).cast("int")
+    rows = (parsed.select(*keep, "_payload", reason.alias("_reason"))
+            .select(*keep, F.inline(F.array(F.struct(*cols, given.alias("_given"), "_reason")))))
+    taken = sum((F.col(f.name).isNotNull().cast("int") for f in schema.fields), F.lit(0))
+    return (rows.where(F.col("_reason") == "type_mismatch")
+            .select(*keep, *schema.fieldNames(), (F.col("_given") - taken).alias("lost")))
+
+
 def decode_records_legacy(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """Decode like the legacy export reader: nothing is rejected.
 

@@ -459,6 +459,8 @@ EXPORT_TOPIC_CSV_STREAM_SQL = "SELECT id, " + ", ".join(
 FROM ({DECODE_TOPIC_RECORDS_SQL}) WHERE reject_reason IS NULL
 """
 
+COMPACT_CSV_EXPORT_SQL = f"SELECT DISTINCT * FROM ({EXPORT_TOPIC_CSV_STREAM_SQL})"
+
 TOPIC_RECORDS_PER_MINUTE_SQL = """
 SELECT topic, date_trunc('minute', timestamp) AS minute, count(*) AS records FROM topic_records GROUP BY ALL
 """

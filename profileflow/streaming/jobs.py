@@ -25,7 +25,7 @@ from profileflow.functions.text import utc_day, utc_minute
 from profileflow.operators.ingest import classified_answers, number_accepted
 from profileflow.schemas import TOPIC_RECORD_SCHEMA, USER_COLUMNS, USERS_SCHEMA, USERS_TOPIC
 from profileflow.sources import topics
-from profileflow.sources.csv import write_csv
+from profileflow.sources.csv import EXPORT_OPTIONS, trimmed, write_csv
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, name_glob: str | None = None,
@@ -116,12 +116,12 @@ def write_csv_stream(rows: DataFrame, path: str, checkpoint: str, available_now:
                      interval: str = "10 seconds", wait: bool = True) -> StreamingQuery:
     """Append each micro-batch of ``rows`` as headerless CSV part files under ``path``.
 
-    The export dialect is Spark's CSV default. Refuses a new checkpoint over a
+    The dialect is that of ``csv.write_csv``. Refuses a new checkpoint over a
     folder that already holds output. With ``wait`` off the query is returned
     running, so several sinks can progress together.
     """
     refuse_stale_output(rows.sparkSession, path, checkpoint)
-    writer = (rows.writeStream.format("csv").option("checkpointLocation", checkpoint)
+    writer = (trimmed(rows).writeStream.format("csv").options(**EXPORT_OPTIONS).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     query = _trigger(writer, available_now, interval).start(path)
     return _finish(query, available_now) if wait else query

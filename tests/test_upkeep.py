@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from profileflow.plans import upkeep
 from profileflow.schemas import TOPIC_RECORD_SCHEMA, USERS_TOPIC
 from profileflow.sources import tables
@@ -30,11 +33,26 @@ def test_windows_that_adjoin_split_the_topic(spark, tiny, tmp_path):
     assert canon(spark_rows(parts[0].unionByName(parts[1]))) == canon(spark_rows(whole))
 
 
-def test_applying_records_again_changes_nothing(spark, tiny, tmp_path):
-    copy = upkeep.replicate_users_table(spark, tiny, work_dir=str(tmp_path))
-    before = canon(spark_rows(copy))
-    records = upkeep.topics.read_topic(spark, USERS_TOPIC, log_path=str(tmp_path / "log"))
-    assert canon(spark_rows(upkeep.apply_records(spark, str(tmp_path / "copy"), records))) == before
+def test_a_used_folder_takes_no_second_export(spark, tiny, tmp_path):
+    records = tables.topic_records(spark, tiny).where(f"topic = '{USERS_TOPIC}'")
+    cuts = [dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (2000, 2100)]
+    upkeep.export_window(records, *cuts, str(tmp_path / "window"))
+    with pytest.raises(AnalysisException):
+        upkeep.export_window(records, *cuts, str(tmp_path / "window"))
+
+
+def test_offsets_missing_from_the_archive_are_reported(spark):
+    kept = spark.createDataFrame([("a", 0, 3), ("a", 0, 4), ("a", 0, 7), ("b", 0, 0), ("b", 1, 0), ("b", 1, 2)],
+                                 "topic string, partition int, offset long")
+    found = sorted(tuple(r) for r in upkeep.dropped_offsets(kept).collect())
+    assert found == [("a", 0, 0, 2, 3), ("a", 0, 5, 6, 2), ("b", 1, 1, 1, 1)]
+
+
+def test_a_second_replication_changes_nothing(spark, tiny, tmp_path):
+    before = canon(spark_rows(upkeep.replicate_users_table(spark, tiny, work_dir=str(tmp_path))))
+    log = upkeep.topics.read_topic(spark, USERS_TOPIC, log_path=str(tmp_path / "log")).count()
+    assert canon(spark_rows(upkeep.replicate_users_table(spark, tiny, work_dir=str(tmp_path)))) == before
+    assert upkeep.topics.read_topic(spark, USERS_TOPIC, log_path=str(tmp_path / "log")).count() == log
 
 
 def test_only_unserved_requests_are_called_again(spark, tmp_path):
@@ -50,3 +68,7 @@ def test_only_unserved_requests_are_called_again(spark, tmp_path):
     again = upkeep.refetch_failed_requests(requests, responses, str(tmp_path), lambda url: (200, good))
     assert sorted((r.req_id, r.attempt, r.status) for r in again.collect()) == [(2, 2, 200), (3, 3, 200), (4, 1, 200)]
     assert spark.read.parquet(str(tmp_path / "users")).count() == 3
+    more = requests.unionByName(spark.createDataFrame([(5, "https://api.invalid/5")], requests.schema))
+    again = upkeep.refetch_failed_requests(more, responses, str(tmp_path), lambda url: (200, good))
+    assert [(r.req_id, r.attempt) for r in again.collect()] == [(5, 1)]
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "users")).collect()) == [1, 2, 3, 4]
