@@ -2,8 +2,8 @@
 
 The ids of a document are cut into pieces whose lengths are powers of two: as many
 of the greatest length as fit, then the binary digits of what is left. Each piece is
-a sequence of its own, so attention never crosses documents, and sequences of equal
-length form batches that need no padding.
+a sequence of its own, so attention never crosses documents. Sequences of equal length
+are brought together in every partition, and form batches that need no padding.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = 1024) ->
 
     Columns: doc_id, start (ids of the document before the piece), length, doc_tokens
     (ids of the whole document, with the end id), ids (little-endian unsigned 32-bit),
-    sequence_id and offset (always 0, as a piece has its sequence to itself). Sequences
-    of equal length have neighbouring ids: ``sequence_id >> 59`` is the length's
-    logarithm. An empty or NULL text is packed as its end id. Repeated rows are packed
+    sequence_id and offset (always 0, as a piece has its sequence to itself). Every
+    partition, and so every file written from it, holds its sequences by length, and
+    ``sequence_id >> 59`` is the length's logarithm. An empty or NULL text is packed as its end id. Repeated rows are packed
     one by one. ``longest`` is a power of two.
     """
     path = tokenizer or default_tokenizer()
@@ -58,7 +58,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = 1024) ->
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     pieces = (few_at_once(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-              .mapInArrow(returning_memory(cut), "doc_id long, start long, length long, doc_tokens long, ids binary"))
+              .mapInArrow(returning_memory(cut), "doc_id long, start long, length long, doc_tokens long, ids binary")
+              .sortWithinPartitions("length"))
     bucket = F.log2("length").cast("bigint")
     return pieces.withColumns({
         "sequence_id": F.shiftleft(bucket, 59).bitwiseOR(F.monotonically_increasing_id()),

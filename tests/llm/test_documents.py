@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -180,6 +181,10 @@ def test_packing_and_token_files(spark, docs, rows, tmp_path):
         assert r.length & (r.length - 1) == 0 and r.length <= 1024
         pieces[r.doc_id] = pieces.get(r.doc_id, b"") + r.ids
     assert pieces == {d: plain.token_ids(tokenizer, t, 0).tobytes() for d, t in rows}
+    packing.pack(docs.repartition(3)).write.parquet(str(tmp_path / "sequences"))
+    for file in (tmp_path / "sequences").glob("*.parquet"):
+        lengths = pq.read_table(file)["length"].to_pylist()
+        assert lengths == sorted(lengths)
     token_files.write_token_files(docs, str(tmp_path / "tokens"))
     read = token_files.read_token_files(spark, str(tmp_path / "tokens")).collect()
     assert {r.doc_id: bytes(r.ids) for r in read} == {d: plain.token_ids(tokenizer, t, 2).tobytes() for d, t in rows}
