@@ -96,7 +96,8 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
                 order_by: str | list[str] | None = None, partitions: int = 1) -> None:
     """Append ``records`` (topic, key, value) to the log, each to the topic its row names.
 
-    With Kafka the broker assigns partitions and offsets. With the file log,
+    A ``partition`` column, if there is one, names each record's partition. Otherwise the
+    broker assigns it with Kafka, and with the file log
     records go to partition ``pmod(hash(key), partitions)`` (0 when the key is NULL)
     and get dense offsets in ``order_by`` order after the partition's last offset.
     The next offset of every partition is kept in a small table inside the log
@@ -104,17 +105,18 @@ def write_topic(records: DataFrame, *, log_path: str | None = None, servers: str
     the log itself. It is written before the records: a crash in between skips offsets,
     as brokers do too, and never uses one twice. A single writer per log is assumed.
     """
+    named = [c for c in records.columns if c == "partition"]
     if servers is not None:
-        (records.select("topic", "key", "value").write.format("kafka")
+        (records.select("topic", "key", "value", *named).write.format("kafka")
          .option("kafka.bootstrap.servers", servers).save())
         return
     if log_path is None:
         raise ValueError("write_topic needs either servers (Kafka) or log_path (files)")
     spark = records.sparkSession
     order = [] if order_by is None else ([order_by] if isinstance(order_by, str) else list(order_by))
-    part = (F.when(F.col("key").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.hash("key"), F.lit(partitions))).cast("int"))
-    keyed = records.select("topic", "key", "value", *order, part.alias("partition"))
+    part = F.col("partition") if named else F.when(F.col("key").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.hash("key"), F.lit(partitions)))
+    keyed = records.select("topic", "key", "value", *order, part.cast("int").alias("partition"))
     if not order:
         keyed = keyed.withColumn("_order", F.monotonically_increasing_id())
         order = ["_order"]
