@@ -177,15 +177,22 @@ def write_topic_records(spark: SparkSession, base_dir: str, log_path: str | None
     return topics.read_topic(spark, written, log_path=log_path).select("topic", "key", "value")
 
 
-def publish_lines(spark: SparkSession, lines: DataFrame, topic: str, log_path: str) -> DataFrame:
+def publish_lines(spark: SparkSession, lines: DataFrame, topic: str, log_path: str | None = None,
+                  servers: str | None = None) -> DataFrame:
     """Publish text lines in ``line_no`` order as bare records; returns them with their offsets.
 
-    The n-th line gets the n-th new offset of the topic, so lines and read-back
-    records are matched by rank; both ranks come from the bucketed id operator,
-    never from a window over the whole input.
+    With Kafka ``servers`` the broker gives out the offsets, so the records come back without;
+    many lines are sent by several tasks at once, each in order.
+    In the file log at ``log_path`` the n-th line gets the n-th new offset of the topic, so
+    lines and read-back records are matched by rank; both ranks come from the bucketed id
+    operator, never from a window over the whole input.
     """
-    starts = topics.next_offsets(spark, log_path, topic)
     records = topics.lines_as_records(lines, topic)
+    if servers is not None:
+        sent = records.select("line_no", "topic", "key", "value")
+        topics.write_topic(sent.sort("line_no"), servers=servers)
+        return sent
+    starts = topics.next_offsets(spark, log_path, topic)
     topics.write_topic(records.select("topic", "key", "value", "line_no"), log_path=log_path,
                        order_by="line_no")
     published = topics.read_topic(spark, topic, log_path=log_path)

@@ -47,3 +47,16 @@ def test_publish_lines_twice_returns_each_runs_records(spark):
     assert first == {1: (0, b"a"), 2: (1, b""), 3: (2, b"a"), 4: (3, b" x\\t")}
     second = {r.line_no: r.offset for r in publish_lines(spark, lines, "t", log).collect()}
     assert second == {1: 4, 2: 5, 3: 6, 4: 7}
+
+
+def test_typed_lines_go_to_the_broker_in_order(spark, monkeypatch):
+    from profileflow.plans.topic import publish_lines
+
+    sent = []
+    monkeypatch.setattr(topics, "write_topic", lambda records, **to: sent.append((records.collect(), to)))
+    # Made up for the test: typed lines out of order, with a column named like one of a record's.
+    lines = spark.createDataFrame([(2, "b", 9), (1, "", 9)], "line_no long, line string, partition int")
+    returned = publish_lines(spark, lines, "t", servers="broker:9092")
+    (records, to), = sent
+    assert to == {"servers": "broker:9092"} and returned.count() == 2
+    assert [tuple(r) for r in records] == [(1, "t", None, b""), (2, "t", None, b"b")]
